@@ -40,6 +40,11 @@ def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
+def _write_tasks(spark: SparkSession, start: dt.date, end: dt.date) -> int:
+    """Writer tasks for a range of day partitions: one day per task at most, all cores busy."""
+    return max(1, min((end - start).days + 1, spark.sparkContext.defaultParallelism))
+
+
 def load_day_range(
     spark: SparkSession, report: DataFrame, job_id: str, schema_name: str, start: dt.date, end: dt.date, root=None
 ) -> DataFrame:
@@ -57,7 +62,10 @@ def load_day_range(
     report = report.select(*_columns(schema_name)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         source_counts = {r.report_date: r.n for r in report.groupBy("report_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-        report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(target)
+        (
+            report.repartition(_write_tasks(spark, start, end), "report_date")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(target)
+        )
         in_range = F.col("report_date").between(F.lit(start), F.lit(end))
         held = {r.report_date for r in read_target(spark, target, ddl).where(in_range).select("report_date").distinct().collect()}
         empty_day_partitions(report, target, "report_date", sorted(held - set(source_counts)))
@@ -69,7 +77,7 @@ def load_day_range(
         (job_id, d + dt.timedelta(days=1), source_counts.get(d, 0), dest_counts.get(d, 0)) for d in _days(start, end)
     ]
     ledger = spark.createDataFrame(rows, OUTPUT_DDL["ledger"])
-    ledger.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("job_id", "run_date").parquet(
+    ledger.repartition(_write_tasks(spark, start, end), "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("job_id", "run_date").parquet(
         store.ledger
     )
     return loaded.select(*_columns(schema_name))
