@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.functions.json import first_element, flatten_fields, is_json_object
@@ -74,7 +74,7 @@ def _reason(parsed: DataFrame, keep_password: bool):
     )
 
 
-def user_profiles(payloads: DataFrame, loaded_at: dt.datetime, keep_password: bool = False):
+def user_profiles(payloads: DataFrame, loaded_at: dt.datetime | Column, keep_password: bool = False):
     """(loaded, rejected): flattened first users of loadable payloads, and the rest with a reason.
 
     Every payload row lands in exactly one of the two. The password is dropped
@@ -85,6 +85,9 @@ def user_profiles(payloads: DataFrame, loaded_at: dt.datetime, keep_password: bo
     loaded = parsed.where(F.col("reason").isNull()).select(
         "payload_id", *flatten_fields("user", _fields(keep_password))
     )
-    loaded = stamp_run(loaded, "loaded_at", loaded_at)
+    if isinstance(loaded_at, Column):
+        loaded = loaded.withColumn("loaded_at", loaded_at)
+    else:
+        loaded = stamp_run(loaded, "loaded_at", loaded_at)
     rejected = parsed.where(F.col("reason").isNotNull()).select("payload_id", "landed_ts", "reason")
     return loaded, rejected
