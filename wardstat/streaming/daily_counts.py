@@ -5,11 +5,10 @@ Two clocks occur in the sources:
 * Tables with late arrivals (episodes, prescriptions, payments) arrive in
   ``recorded_ts`` order. Day D closes when the arrival clock reaches
   D + 1 day + lateness; a row counts only if it was recorded before its day
-  closed. The watermark is taken on the arrival clock over *all* arriving
-  rows, and a keyed state per (day, keys) accumulates the day and emits it
-  from an event-time timeout at the closing instant. Rows are reduced to a
-  count or a sum inside each Arrow batch of a group, so a busy facility never
-  needs its rows in memory at once.
+  closed. Every arriving row ticks the watermark with its arrival time, and
+  Spark's own streaming aggregation keeps one partial count or sum per
+  (day, keys) group, emitting it once when the clock passes the closing
+  instant (see ``closed_day_totals``). No Python runs per row or per group.
 * Logs written at their own event time (lab requisitions, exchange logs) never
   arrive late, so the event time is the arrival clock and Spark's windowed
   aggregation with a watermark of ``lateness`` closes each day exactly on time.
@@ -21,13 +20,10 @@ so day boundaries do not depend on the session time zone.
 from __future__ import annotations
 
 import datetime as dt
-import decimal
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wardstat.functions.dates import ntz
 from wardstat.functions.json import json_text
@@ -52,7 +48,7 @@ def clock_gate(clock: str, keep: Column, until: Column | None = None) -> Column:
     so every arriving row still advances the watermark. Keeps rows where
     ``keep`` holds and the clock is before ``until`` (no bound when None).
     """
-    bound = until if until is not None else F.lit("9999-12-31 00:00:00").cast("timestamp")
+    bound = until if until is not None else F.lit(_FAR_FUTURE).cast("timestamp")
     return F.col(clock) < F.when(keep, bound)
 
 
@@ -60,38 +56,19 @@ def _interval(lateness: dt.timedelta) -> Column:
     return F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
 
 
-def _close_ms(day: Column, lateness: dt.timedelta) -> Column:
-    """Closing instant of a day in epoch milliseconds: D + 1 day + lateness."""
-    return (F.unix_date(day).cast("long") + 1) * _DAY_MS + int(lateness.total_seconds() * 1000)
-
-
-def _emit_when_closed(kind: str, key_names: Sequence[str], value_name: str):
-    """State function: accumulate a count ('count') or exact sum ('sum') per key, emit on timeout."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            total, has_value, _ = state.get
-            state.remove()
-            out = dict(zip(key_names, [[k] for k in key]))
-            out[value_name] = [total if (kind == "count" or has_value) else None]
-            yield pd.DataFrame(out)
-            return
-        if state.exists:
-            total, has_value, close_ms = state.get
-        else:
-            total, has_value, close_ms = (0 if kind == "count" else decimal.Decimal(0)), False, None
-        for pdf in batches:
-            close_ms = int(pdf["_close_ms"].iloc[0])
-            values = pdf["_v"].dropna()
-            if kind == "count":
-                total += int(len(values))
-            elif len(values):
-                total += sum(values, decimal.Decimal(0))
-                has_value = True
-        state.update((total, has_value, close_ms))
-        state.setTimeoutTimestamp(close_ms - 1)
-
-    return step
+# Data rows are keyed this far before their day, so they never run ahead of the arrival clock.
+_KEY_OFFSET = dt.timedelta(days=7)
+_FAR_FUTURE = "9999-12-31 00:00:00"
+
+
+def _day_instant(day: Column, offset: dt.timedelta = dt.timedelta(0)) -> Column:
+    """Midnight of ``day`` shifted by ``offset``, as a wall-clock instant."""
+    micros = F.unix_date(day).cast("long") * 86_400_000_000 + int(offset.total_seconds() * 1_000_000)
+    return F.timestamp_micros(micros)
+
+
+def _day_of_instant(col: Column, offset: dt.timedelta = dt.timedelta(0)) -> Column:
+    return F.date_from_unix_date((F.unix_micros(col) / 86_400_000_000).cast("int") + offset.days)
 
 
 def closed_day_totals(
@@ -104,31 +81,43 @@ def closed_day_totals(
     value: Column,
     kind: str,
     value_name: str,
-    output_ddl: str,
     lateness: dt.timedelta = DEFAULT_LATENESS,
 ) -> DataFrame:
-    """Per (report day, keys): count of non-NULL ``value`` or its exact sum, emitted once closed.
-
-    ``clock`` is the arrival time; a row counts only if it arrived before its
-    day closed. The watermark sees every arriving row, qualifying or not.
+    """Per (report day, keys): count of non-NULL ``value`` (``kind='count'``) or its exact sum,
+    emitted once the day has closed on the arrival clock ``clock``.
+
+    Every arriving row yields a clock tick (event time = its arrival time); a
+    qualifying row that arrived before its day closed also yields a data row
+    keyed by its day, placed ``_KEY_OFFSET`` earlier so it never advances the
+    clock. With the watermark delay raised by the same offset, a data row is
+    accepted exactly while the clock is before D + 1 day + lateness, and its
+    group is emitted exactly when the clock reaches it. Ticks feed the
+    watermark and are dropped before the aggregation, so only (day, keys)
+    groups hold state; the counting itself is Spark's partial/final aggregate.
     """
     day = F.to_date(event_ts)
-    closes_at = F.timestamp_millis(_close_ms(day, lateness))
-    state_ddl = ("total bigint" if kind == "count" else "total decimal(38,2)") + ", has_value boolean, close_ms bigint"
-    rows = (
-        stream.withColumn("_clock", wall_instant(clock))
-        .withWatermark("_clock", "0 seconds")
-        .where(clock_gate("_clock", qualifies, closes_at))
-        .select("_clock", day.alias("report_date"), *keys, value.alias("_v"), _close_ms(day, lateness).alias("_close_ms"))
+    closes_at = F.date_add(day, 1).cast("timestamp_ntz") + _interval(lateness)
+    keep = F.coalesce(qualifies & (F.col(clock) < closes_at), F.lit(False))
+    value_type = "bigint" if kind == "count" else "decimal(18,2)"
+    tick = F.struct(
+        wall_instant(clock).alias("_event"), F.lit(False).alias("_data"),
+        *[F.lit(None).cast(stream.schema[k].dataType).alias(k) for k in keys],
+        F.lit(None).cast(value_type).alias("_v"),
+    )
+    data = F.struct(
+        _day_instant(day, -_KEY_OFFSET).alias("_event"), F.lit(True).alias("_data"), *[F.col(k) for k in keys],
+        value.cast(value_type).alias("_v"),
     )
-    key_names = ["report_date", *keys]
-    return rows.groupBy(*key_names).applyInPandasWithState(
-        _emit_when_closed(kind, key_names, value_name),
-        output_ddl,
-        state_ddl,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    delay = dt.timedelta(days=1) + lateness + _KEY_OFFSET
+    rows = (
+        stream.select(F.explode(F.when(keep, F.array(tick, data)).otherwise(F.array(tick))).alias("_r"))
+        .select("_r.*")
+        .withWatermark("_event", f"{int(delay.total_seconds())} seconds")
+        .where(clock_gate("_event", F.col("_data"), F.lit(_FAR_FUTURE).cast("timestamp")))
     )
+    measure = F.count("_v") if kind == "count" else F.sum("_v").cast("decimal(28,2)")
+    totals = rows.groupBy("_event", *keys).agg(measure.alias(value_name))
+    return totals.select(_day_of_instant(F.col("_event"), _KEY_OFFSET).alias("report_date"), *keys, value_name)
 
 
 def stream_daily_visits(episodes: DataFrame, lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
@@ -137,7 +126,7 @@ def stream_daily_visits(episodes: DataFrame, lateness: dt.timedelta = DEFAULT_LA
         episodes, clock="recorded_ts", event_ts="entry_ts",
         qualifies=(F.col("is_valid") == 1) & F.col("facility_id").isNotNull(),
         keys=["facility_id"], value=F.col("patient_id"), kind="count", value_name="visit_count",
-        output_ddl="report_date date, facility_id bigint, visit_count bigint", lateness=lateness,
+        lateness=lateness,
     )
 
 
@@ -147,7 +136,7 @@ def stream_daily_prescriptions(prescriptions: DataFrame, lateness: dt.timedelta
         prescriptions, clock="recorded_ts", event_ts="entry_ts",
         qualifies=(F.col("is_valid") == 1) & (F.col("is_autosave") == 0) & F.col("facility_id").isNotNull(),
         keys=["facility_id"], value=F.col("patient_id"), kind="count", value_name="prescription_count",
-        output_ddl="report_date date, facility_id bigint, prescription_count bigint", lateness=lateness,
+        lateness=lateness,
     )
 
 
@@ -164,7 +153,6 @@ def stream_billing_by_mode(
         qualifies=(F.col("is_valid") == 1) & (F.col("payment_status") == 1) & F.col("facility_id").isNotNull()
         & F.coalesce(F.col("_paired"), F.lit(False)),
         keys=["facility_id", "mode_name"], value=F.col("amount"), kind="sum", value_name="total_amount",
-        output_ddl="report_date date, facility_id bigint, mode_name string, total_amount decimal(28,2)",
         lateness=lateness,
     )
 
