@@ -87,3 +87,9 @@ def repeated_row_audit(spark, source_dir) -> DataFrame:
     """Total, distinct and repeated rows of every source table."""
     t = Tables(spark, source_dir)
     return quality.repeated_row_audit({name: getattr(t, name) for name in AUDITED_TABLES})
+
+
+def monthly_billing_by_mode(spark, source_dir, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    """Last month's valid paid receipts per facility and valid mode name."""
+    t = Tables(spark, source_dir)
+    return R.monthly_billing_by_mode(t.payments, t.payment_modes, run_date)

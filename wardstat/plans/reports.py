@@ -332,3 +332,13 @@ def care_context_response_quarantine(care_context_log: DataFrame) -> DataFrame:
         .select("log_id", "facility_code", "entry_ts", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def monthly_billing_by_mode(payments: DataFrame, modes: DataFrame, run_date: dt.date, facilities=None) -> DataFrame:
+    """Last month's valid paid receipts summed per facility and valid mode name."""
+    month = previous_month(run_date)
+    facts = _paid(payments, facilities).where(in_day_range("receipt_ts", month, month_end(month)))
+    totals = _by_mode_name(facts, modes, [])
+    return totals.select(
+        F.lit(month.year).alias("year"), F.lit(month.month).alias("month"), "facility_id", "mode_name", "total_amount"
+    )
