@@ -213,3 +213,22 @@ def test_facility_filter(spark, facilities, expected):
         for f in (1, 2)
     ])
     assert {r.facility_id for r in R.daily_prescriptions(rx, RUN, facilities).collect()} == expected
+
+
+def test_repeated_rows_whole_row_and_copy_key_agree(spark):
+    from wardstat.plans.quality import repeated_rows
+
+    # Made-up payload rows: exact repeats, a NULL body, and near-copies differing in case or spaces.
+    rows = [
+        {"payload_id": 1, "landed_ts": ts("2025-01-01 00:00:00"), "body": "a"},
+        {"payload_id": 1, "landed_ts": ts("2025-01-01 00:00:00"), "body": "a"},
+        {"payload_id": 2, "landed_ts": ts("2025-01-01 00:00:00"), "body": None},
+        {"payload_id": 2, "landed_ts": ts("2025-01-01 00:00:00"), "body": None},
+        {"payload_id": 3, "landed_ts": ts("2025-01-01 00:00:00"), "body": "A"},
+        {"payload_id": 4, "landed_ts": ts("2025-01-01 00:00:00"), "body": "a "},
+    ]
+    df = make(spark, "user_payloads", rows)
+    whole = repeated_rows("user_payloads", df).first()
+    keyed = repeated_rows("user_payloads", df, "payload_id").first()
+    assert (whole.total_rows, whole.distinct_rows, whole.repeated_rows) == (6, 4, 2)
+    assert whole == keyed

@@ -17,6 +17,19 @@ AUDITED_TABLES = [
 ]
 
 
+# Source tables whose rows that agree on this never-NULL id are exact copies of each other.
+COPY_KEYS = {
+    "episodes": "episode_no",
+    "prescriptions": "rx_id",
+    "lab_requisitions": "req_no",
+    "payments": "receipt_no",
+    "care_context_log": "log_id",
+    "profile_share_log": "log_id",
+    "user_payloads": "payload_id",
+    "task_runs": "run_id",
+}
+
+
 def _run_ts(run_date: dt.date, run_ts):
     return run_ts or dt.datetime.combine(run_date, dt.time())
 
@@ -86,7 +99,7 @@ def late_rows_missed(spark, source_dir) -> DataFrame:
 def repeated_row_audit(spark, source_dir) -> DataFrame:
     """Total, distinct and repeated rows of every source table."""
     t = Tables(spark, source_dir)
-    return quality.repeated_row_audit({name: getattr(t, name) for name in AUDITED_TABLES})
+    return quality.repeated_row_audit({name: getattr(t, name) for name in AUDITED_TABLES}, COPY_KEYS)
 
 
 def monthly_billing_by_mode(spark, source_dir, run_date=DEFAULT_RUN_DATE) -> DataFrame:

@@ -66,9 +66,15 @@ def late_rows_missed(episodes, prescriptions, payments) -> DataFrame:
     return out.withColumn("missed_rows", F.col("final_rows") - F.col("on_time_rows")).where(F.col("missed_rows") > 0)
 
 
-def repeated_rows(table_name: str, df: DataFrame) -> DataFrame:
-    """total, distinct (NULL equal to NULL, text exact) and repeated row counts of one table."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+def repeated_rows(table_name: str, df: DataFrame, copy_key: str | None = None) -> DataFrame:
+    """total, distinct (NULL equal to NULL, text exact) and repeated row counts of one table.
+
+    When the table guarantees that rows equal in ``copy_key`` (never NULL) are
+    exact copies, distinct rows are distinct keys, and only the key is
+    shuffled instead of whole rows with their long text columns.
+    """
+    columns = [copy_key] if copy_key else df.columns
+    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
@@ -78,8 +84,9 @@ def repeated_rows(table_name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def repeated_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [repeated_rows(n, df) for n, df in tables.items()])
+def repeated_row_audit(tables: dict[str, DataFrame], copy_keys: dict[str, str] | None = None) -> DataFrame:
+    keys = copy_keys or {}
+    return reduce(DataFrame.unionByName, [repeated_rows(n, df, keys.get(n)) for n, df in tables.items()])
 
 
 def data_day_range(df: DataFrame, *ts_cols: str) -> tuple[dt.date | None, dt.date | None]:
