@@ -90,11 +90,15 @@ def repeated_row_audit(tables: dict[str, DataFrame], copy_keys: dict[str, str] |
 
 
 def data_day_range(df: DataFrame, *ts_cols: str) -> tuple[dt.date | None, dt.date | None]:
-    """First and last calendar date found in any of the timestamp columns."""
+    """First and last calendar date found in any of the timestamp columns.
+
+    MIN and MAX of the raw columns (no per-row date conversion), read from
+    one narrow column each.
+    """
     aggs = []
     for c in ts_cols:
-        aggs += [F.min(F.to_date(c)), F.max(F.to_date(c))]
+        aggs += [F.min(c), F.max(c)]
     row = df.agg(*aggs).first()
-    lows = [v for v in row[0::2] if v is not None]
-    highs = [v for v in row[1::2] if v is not None]
+    lows = [v.date() for v in row[0::2] if v is not None]
+    highs = [v.date() for v in row[1::2] if v is not None]
     return (min(lows) if lows else None, max(highs) if highs else None)
