@@ -232,3 +232,19 @@ def test_repeated_rows_whole_row_and_copy_key_agree(spark):
     keyed = repeated_rows("user_payloads", df, "payload_id").first()
     assert (whole.total_rows, whole.distinct_rows, whole.repeated_rows) == (6, 4, 2)
     assert whole == keyed
+
+
+def test_strict_cast_and_strict_json(spark):
+    from pyspark.sql import functions as F
+
+    from wardstat.functions.dates import cast_value
+    from wardstat.functions.json import json_text
+
+    good = spark.createDataFrame([("12",), (None,)], "v string")
+    assert [r[0] for r in good.select(cast_value("v", "int")).collect()] == [12, None]
+    with pytest.raises(Exception):
+        spark.createDataFrame([("1x",)], "v string").select(cast_value("v", "int")).collect()
+    body = spark.createDataFrame([('{"a":{"b":"x"}}',), ('{"a":',)], "v string")
+    assert [r[0] for r in body.select(json_text("v", ["a", "b"])).collect()] == ["x", None]
+    with pytest.raises(Exception):
+        body.select(json_text(F.col("v"), ["a", "b"], strict=True)).collect()

@@ -55,6 +55,23 @@ def day_of_week(ts: Column | str) -> Column:
     return F.dayofweek(ts) - 1
 
 
+def run_clock(run_date: dt.date, loaded_at: dt.datetime | None = None) -> tuple[Column, Column]:
+    """The run's "today" and "now" as literals, so a query never reads the wall clock."""
+    now = loaded_at or dt.datetime(run_date.year, run_date.month, run_date.day)
+    return F.lit(run_date), ntz(now)
+
+
+def cast_value(x: Column | str, type_name: str) -> Column:
+    """Cast that rejects bad input: the query fails instead of the value turning into NULL.
+
+    Spark's ANSI mode (on by default) raises on an invalid cast; the check is
+    repeated here so the rule holds even in a session with ANSI mode off.
+    """
+    col = F.col(x) if isinstance(x, str) else x
+    out = col.try_cast(type_name)
+    return F.when(col.isNotNull() & out.isNull(), F.raise_error(F.lit(f"value does not cast to {type_name}"))).otherwise(out)
+
+
 def round_whole(x: Column) -> Column:
     """Round to a whole number, halves away from zero (2.5 -> 3, -2.5 -> -3)."""
     return F.round(x, 0)

@@ -36,14 +36,17 @@ def is_valid_json(body: Column | str) -> Column:
     )
 
 
-def json_text(body: Column | str, path: list[str]) -> Column:
-    """String at a nested key path (``->`` ... ``->>``); NULL when absent."""
+def json_text(body: Column | str, path: list[str], strict: bool = False) -> Column:
+    """String at a nested key path (``->`` ... ``->>``); NULL when absent.
+
+    Malformed text gives NULL, or fails the query when ``strict``.
+    """
     if not path:
         raise ValueError("path needs at least one key")
     schema = "string"
     for key in reversed(path):
         schema = f"struct<`{key}`: {schema}>"
-    out = F.from_json(_col(body), schema)
+    out = F.from_json(_col(body), schema, {"mode": "FAILFAST"} if strict else {})
     for key in path:
         out = out.getField(key)
     return out

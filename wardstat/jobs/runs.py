@@ -11,7 +11,6 @@ import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardstat.jobs.store import Store
 from wardstat.operators import audit as A
