@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from wardstat.sinks.files import (
     NullConstraintError,
@@ -59,3 +61,16 @@ def test_not_null_check_blocks_the_load(spark):
     with pytest.raises(NullConstraintError):
         not_null_check(df, ["k", "v"])
     assert not_null_check(df, ["k"]) is df
+
+
+# Made-up text for the test: arbitrary Unicode with the characters CSV must escape.
+TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",)) | st.sampled_from(list(',"\\\n\r \t')), max_size=30)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), TEXT.filter(lambda s: s != "\\N")), min_size=1, max_size=8))
+def test_csv_round_trip_of_arbitrary_text(spark, tmp_path_factory, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, s string")
+    path = str(tmp_path_factory.mktemp("csv") / "stage")
+    csv_sink_header(df, path)
+    assert sorted(csv_source(spark, path, "id bigint, s string").collect()) == sorted(df.collect())

@@ -18,14 +18,14 @@ from wardstat.functions.dates import next_month
 from wardstat.jobs.store import Store
 from wardstat.plans import reports as R
 from wardstat.plans.quality import data_day_range
-from wardstat.schemas import OUTPUT_DDL
+from wardstat.schemas import OUTPUT_DDL, output_columns
 from wardstat.sinks.files import create_table_if_absent
 from wardstat.sinks.partitions import empty_day_partitions, read_target
 from wardstat.sources.tables import Tables
 
 
 def _columns(schema_name: str) -> list[str]:
-    return [c.split(" ")[0] for c in OUTPUT_DDL[schema_name].split(", ")]
+    return output_columns(schema_name)
 
 
 def _range(df: DataFrame, start, end, *ts_cols) -> tuple[dt.date, dt.date]:

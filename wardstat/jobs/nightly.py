@@ -19,7 +19,7 @@ from wardstat.functions.dates import previous_month
 from wardstat.jobs.audited import audited_load, log_rejected_run, read_ledger
 from wardstat.jobs.store import Store
 from wardstat.plans import reports as R
-from wardstat.schemas import OUTPUT_DDL
+from wardstat.schemas import OUTPUT_DDL, output_columns
 from wardstat.sinks.partitions import read_partition
 from wardstat.sources.tables import Tables
 
@@ -43,7 +43,7 @@ DAILY_REPORTS: dict[str, tuple[Builder, str]] = {
 
 
 def _ordered(df: DataFrame, schema_name: str) -> DataFrame:
-    return df.select(*[c.split(" ")[0] for c in OUTPUT_DDL[schema_name].split(", ")])
+    return df.select(*output_columns(schema_name))
 
 
 def run_daily_report(

@@ -72,3 +72,8 @@ def source_schema(name: str) -> T.StructType:
 
 def output_schema(name: str) -> T.StructType:
     return struct(OUTPUT_DDL[name])
+
+
+def output_columns(name: str) -> list[str]:
+    """Column names of an output schema, in order."""
+    return output_schema(name).fieldNames()
