@@ -82,12 +82,17 @@ def csv_staging_roundtrip(spark: SparkSession, source_dir: str, run_date=DEFAULT
 def table_count_check(
     spark: SparkSession, source_dir: str, source_table: str = "episodes", run_date=DEFAULT_RUN_DATE, root=None
 ) -> DataFrame:
-    """Copy a source table to the target store, count both, and alert when they differ."""
+    """Copy a source table to the target store, count both, and alert when they differ.
+
+    The source is counted while it is copied (one scan); the copy is counted
+    from its own files.
+    """
     store = Store.of(spark, root)
     source = getattr(Tables(spark, source_dir), source_table)
     copy_path = store.target(f"copy_of_{source_table}")
-    source.write.mode("overwrite").parquet(copy_path)
-    src_rows = source.count()
+    observed = Observation(f"copy-{source_table}-{id(source)}")
+    source.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(copy_path)
+    src_rows = int(observed.get["rows"])
     dst_rows = spark.read.parquet(copy_path).count()
     ctx = RunContext(job_id="table_count_check", run_date=run_date)
     write_outcome_logs(
