@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from hypothesis import given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from wardstat.sinks.files import (
@@ -74,3 +75,28 @@ def test_csv_round_trip_of_arbitrary_text(spark, tmp_path_factory, values):
     path = str(tmp_path_factory.mktemp("csv") / "stage")
     csv_sink_header(df, path)
     assert sorted(csv_source(spark, path, "id bigint, s string").collect()) == sorted(df.collect())
+
+
+def test_landed_json_bodies_feed_the_ingest(spark, tmp_path):
+    from wardstat.plans.ingest import user_profiles
+    from wardstat.sources.files import json_payload_source
+
+    # Made-up response bodies, one per line, the second one cut off.
+    (tmp_path / "landed.jsonl").write_text(
+        '{"results":[{"name":{"first":"A","last":"B"},"location":{"country":"C"},'
+        '"login":{"username":"u","password":"p"},"email":"e@example.org"}]}\n{"results":[{"name":\n'
+    )
+    bodies = json_payload_source(spark, str(tmp_path / "landed.jsonl"))
+    payloads = bodies.select(F.monotonically_increasing_id().alias("payload_id"), F.lit(None).cast("timestamp_ntz").alias("landed_ts"), "body")
+    loaded, rejected = user_profiles(payloads, dt.datetime(2025, 3, 1))
+    assert [r.username for r in loaded.collect()] == ["u"]
+    assert [r.reason for r in rejected.collect()] == ["unparsable"]
+
+
+def test_jdbc_source_needs_exactly_one_of_table_or_query(spark):
+    from wardstat.sources.jdbc import jdbc_source
+
+    with pytest.raises(ValueError):
+        jdbc_source(spark, "jdbc:none", table="t", query="select 1")
+    with pytest.raises(ValueError):
+        jdbc_source(spark, "jdbc:none")
