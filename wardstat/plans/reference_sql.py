@@ -2,12 +2,14 @@
 
 Each file states in plain SQL what its query returns, over the source tables
 registered as views under their own names. Tests run both and compare rows.
-Files starting with ``_`` hold shared WITH blocks.
+Files starting with ``_`` hold shared WITH blocks; ``${q_NAME}`` inside a file
+stands for the whole statement of query NAME.
 """
 
 from __future__ import annotations
 
 import calendar
+import re
 import datetime as dt
 from pathlib import Path
 from string import Template
@@ -51,6 +53,7 @@ def parameters(run_date: dt.date = DEFAULT_RUN_DATE) -> dict[str, str]:
         "month_days": str(last.day),
         "month_working_days": str(working),
         "run_ts": midnight,
+        "run_date": run_date.isoformat(),
         "loaded_at": midnight,
     }
 
@@ -66,7 +69,12 @@ def reference_sql(name: str, run_date: dt.date = DEFAULT_RUN_DATE, **extra: str)
         "latest_counts": _fragment("latest_counts"),
         "parsed_payloads": _fragment("parsed_payloads"),
     }
-    return _fill((SQL_DIR / f"{name}.sql").read_text(), {**params, **fragments})
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    nested = {
+        key: reference_sql(key[2:], run_date, **extra)
+        for key in set(re.findall(r"\$\{(q_[a-z_]+)\}", text))
+    }
+    return _fill(text, {**params, **fragments, **nested})
 
 
 def reference_queries(run_date: dt.date = DEFAULT_RUN_DATE, **extra: str) -> dict[str, str]:
