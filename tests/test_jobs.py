@@ -89,3 +89,21 @@ def test_backfill_replaces_only_its_range(spark, root, tmp_path):
     assert {r.report_date.day: r.total_amount for r in target.collect()} == {26: Decimal("1.00"), 28: Decimal("9.00")}
     ledger = read_ledger(spark, Store.of(spark)).where(F.col("job_id") == "daily_billing_by_mode")
     assert {r.run_date.day: (r.source_rows, r.destination_rows) for r in ledger.collect()} == {27: (1, 1), 28: (0, 0), 1: (1, 1)}
+
+
+def test_failed_write_keeps_the_old_partition(spark, tmp_path):
+    import pytest
+
+    from wardstat.sinks.partitions import read_target, replace_partition
+
+    target = str(tmp_path / "target")
+    ddl = "report_date date, facility_id bigint, n bigint"
+    day = dt.date(2025, 2, 28)
+    good = spark.createDataFrame([(day, 1, 5)], ddl)
+    assert replace_partition(good, target, {"report_date": day}) == 1
+    broken = good.withColumn("n", F.raise_error(F.lit("source went away")).cast("bigint"))
+    with pytest.raises(Exception):
+        replace_partition(broken, target, {"report_date": day})
+    assert [tuple(r) for r in read_target(spark, target, ddl).collect()] == [(day, 1, 5)]
+    assert replace_partition(good.limit(0), target, {"report_date": day}) == 0
+    assert read_target(spark, target, ddl).count() == 0

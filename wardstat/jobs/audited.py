@@ -3,8 +3,9 @@
 The run is recorded as task-run rows (create_table, export_data, load_data,
 compare_counts) and the shared success/failure logs and alert outbox are
 derived from those rows with the same operators that audit any task table.
-The source count is observed while the partition is written, so the report
-is computed once; the destination count is read back from the partition.
+The source count is observed while the partition is written (see
+``replace_partition``), so the report is computed once; the destination count
+is read back from the partition.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ import zoneinfo
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.context import RunContext
 from wardstat.jobs.store import Store
@@ -115,10 +115,7 @@ def audited_load(
         create_table_if_absent(spark, target, ddl, partition_cols)
         tasks.append((step, None, None, None))
         step = "export_data"
-        observed = Observation(f"{ctx.job_id}-{time.time_ns()}")
-        counted = report.observe(observed, F.count(F.lit(1)).alias("rows"))
-        replace_partition(counted, target, partition)
-        outcome.source_rows = int(observed.get["rows"])
+        outcome.source_rows = replace_partition(report, target, partition)
         tasks.append((step, None, outcome.source_rows, None))
         step = "load_data"
         outcome.destination_rows = read_partition(spark, target, ddl, partition).count()
