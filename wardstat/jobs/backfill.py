@@ -50,37 +50,48 @@ def load_day_range(
 ) -> DataFrame:
     """Replace the report_date partitions start..end of the job's target; ledger row per date.
 
-    Days with rows are replaced by one dynamic overwrite. A day of the range
-    that still holds rows from an earlier run but has none now is emptied; a
-    day that never had a partition needs nothing, since it already reads empty.
-    The report is cached once, so its per-day source counts do not recompute it.
+    Days with rows are replaced by one dynamic overwrite (each partition swapped
+    in at commit). A day of the range that still holds rows from an earlier run
+    but has none now is emptied; a day that never had a partition needs
+    nothing, since it already reads empty. The report is cached once, so its
+    per-day source counts do not recompute it. The ledger (source beside loaded
+    rows for every day of the range) is a join of DataFrames written in one job.
     """
     store = Store.of(spark, root)
     ddl = OUTPUT_DDL[schema_name]
     target = store.target(job_id)
     create_table_if_absent(spark, target, ddl, ["report_date"])
+    in_range = F.col("report_date").between(F.lit(start), F.lit(end))
     report = report.select(*_columns(schema_name)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        source_counts = {r.report_date: r.n for r in report.groupBy("report_date").agg(F.count(F.lit(1)).alias("n")).collect()}
         (
             report.repartition(_write_tasks(spark, start, end), "report_date")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(target)
         )
-        in_range = F.col("report_date").between(F.lit(start), F.lit(end))
-        held = {r.report_date for r in read_target(spark, target, ddl).where(in_range).select("report_date").distinct().collect()}
-        empty_day_partitions(report, target, "report_date", sorted(held - set(source_counts)))
+        new_days = report.select("report_date").distinct()
+        held = read_target(spark, target, ddl).where(in_range).select("report_date").distinct()
+        stale = [r.report_date for r in held.join(new_days, "report_date", "left_anti").collect()]
+        empty_day_partitions(report, target, "report_date", sorted(stale))
+        days = spark.range(1).select(
+            F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("report_date")
+        )
+        source_counts = report.groupBy("report_date").agg(F.count(F.lit(1)).alias("source_rows"))
+        loaded = read_target(spark, target, ddl).where(in_range)
+        dest_counts = loaded.groupBy("report_date").agg(F.count(F.lit(1)).alias("destination_rows"))
+        ledger = days.join(source_counts, "report_date", "left").join(dest_counts, "report_date", "left").select(
+            F.lit(job_id).alias("job_id"),
+            F.date_add("report_date", 1).alias("run_date"),
+            F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
+            F.coalesce("destination_rows", F.lit(0)).cast("bigint").alias("destination_rows"),
+        )
+        (
+            ledger.repartition(_write_tasks(spark, start, end), "run_date")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("job_id", "run_date")
+            .parquet(store.ledger)
+        )
     finally:
         report.unpersist()
-    loaded = read_target(spark, target, ddl).where(in_range)
-    dest_counts = {r.report_date: r.n for r in loaded.groupBy("report_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-    rows = [
-        (job_id, d + dt.timedelta(days=1), source_counts.get(d, 0), dest_counts.get(d, 0)) for d in _days(start, end)
-    ]
-    ledger = spark.createDataFrame(rows, OUTPUT_DDL["ledger"])
-    ledger.repartition(_write_tasks(spark, start, end), "run_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("job_id", "run_date").parquet(
-        store.ledger
-    )
-    return loaded.select(*_columns(schema_name))
+    return read_target(spark, target, ddl).where(in_range).select(*_columns(schema_name))
 
 
 def outpatient_visits_backfill(spark, source_dir, start_date=None, end_date=None, root=None) -> DataFrame:
