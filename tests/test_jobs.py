@@ -107,3 +107,16 @@ def test_failed_write_keeps_the_old_partition(spark, tmp_path):
     assert [tuple(r) for r in read_target(spark, target, ddl).collect()] == [(day, 1, 5)]
     assert replace_partition(good.limit(0), target, {"report_date": day}) == 0
     assert read_target(spark, target, ddl).count() == 0
+
+
+def test_loaded_targets_are_queryable_by_sql(spark, root, tmp_path):
+    from wardstat.jobs.views import register_targets
+
+    src = write_sources(spark, tmp_path / "src", {"payments": payments_on("2025-02-28", ["2.50", "1.25"]), "payment_modes": MODES})
+    nightly.load_daily_billing_by_mode(spark, src, RUN)
+    views = register_targets(spark)
+    assert {"daily_billing_by_mode", "ledger", "success_log"} <= set(views)
+    [row] = spark.sql("SELECT mode_name, total_amount FROM daily_billing_by_mode").collect()
+    assert (row.mode_name, row.total_amount) == ("Cash", Decimal("3.75"))
+    [ledger] = spark.sql("SELECT source_rows, destination_rows FROM ledger WHERE job_id = 'daily_billing_by_mode'").collect()
+    assert tuple(ledger) == (1, 1)
