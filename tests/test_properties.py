@@ -69,3 +69,23 @@ def test_one_sided_rows_contain_both_sided_rows(t):
     either = set(rows(R.daily_health_exchange(t.care_context_log, t.profile_share_log, RUN, keep_one_sided=True)))
     assert both <= either
     assert all(r[2] == 0 or r[3] == 0 for r in either - both)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, t):
+    from wardstat.operators.audit import run_time_local_iso, success_log
+
+    def compute():
+        return (
+            rows(R.daily_outpatient_visits(t.episodes, t.facilities, RUN)),
+            rows(run_time_local_iso(t.task_runs)),
+            rows(success_log(t.task_runs)),
+        )
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    baseline = compute()
+    try:
+        for other in ("America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert compute() == baseline
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
