@@ -120,3 +120,17 @@ def test_loaded_targets_are_queryable_by_sql(spark, root, tmp_path):
     assert (row.mode_name, row.total_amount) == ("Cash", Decimal("3.75"))
     [ledger] = spark.sql("SELECT source_rows, destination_rows FROM ledger WHERE job_id = 'daily_billing_by_mode'").collect()
     assert tuple(ledger) == (1, 1)
+
+
+def test_nightly_batch_goes_on_after_a_failing_report(spark, root, tmp_path):
+    src = write_sources(spark, tmp_path / "src", {"payments": payments_on("2025-02-28", ["5.00"]), "payment_modes": MODES})
+    # Replace one source table with one that lacks a column the report needs.
+    spark.createDataFrame([(1, "x")], "log_id bigint, facility_code string").write.mode("overwrite").parquet(
+        f"{src}/care_context_log.parquet"
+    )
+    ledger = {r.job_id: r.matched for r in nightly.nightly_report_batch(spark, src, RUN).collect()}
+    assert set(ledger) == set(nightly.DAILY_REPORTS) - {"daily_health_exchange"}
+    store = Store.of(spark)
+    failures = spark.read.parquet(store.log("failure_log")).collect()
+    assert [f.job_id for f in failures] == ["daily_health_exchange"]
+    assert spark.read.parquet(store.log("alert_outbox")).count() == 1

@@ -87,7 +87,8 @@ def read_ledger(spark: SparkSession, store: Store) -> DataFrame:
     )
 
 
-def _error_text(exc: BaseException) -> str:
+def error_text(exc: BaseException) -> str:
+    """The exception as one log message: its type and text."""
     return "".join(traceback.format_exception_only(type(exc), exc)).strip()
 
 
@@ -124,7 +125,7 @@ def audited_load(
         write_ledger_row(spark, store, outcome)
         tasks.append((step, None, outcome.source_rows, outcome.destination_rows))
     except Exception as exc:  # the failing step is logged, then the error propagates
-        outcome.error = _error_text(exc)
+        outcome.error = error_text(exc)
         tasks.append((step, outcome.error, outcome.source_rows, outcome.destination_rows))
         write_outcome_logs(spark, store, task_rows(spark, ctx, tasks, facility_name))
         if raise_errors:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardstat.context import DEFAULT_RUN_DATE, RunContext
 from wardstat.functions.dates import previous_month
-from wardstat.jobs.audited import audited_load, log_rejected_run, read_ledger
+from wardstat.jobs.audited import audited_load, error_text, log_rejected_run, read_ledger
 from wardstat.jobs.store import Store
 from wardstat.plans import reports as R
 from wardstat.schemas import OUTPUT_DDL, output_columns
@@ -59,7 +59,11 @@ def run_daily_report(
     build, schema_name = DAILY_REPORTS[name]
     store = Store.of(spark, root)
     ctx = RunContext(job_id=name, run_date=run_date)
-    report = _ordered(build(Tables(spark, source_dir), run_date, facilities), schema_name)
+    try:
+        report = _ordered(build(Tables(spark, source_dir), run_date, facilities), schema_name)
+    except Exception as exc:  # a report that cannot even be planned still logs its failure
+        log_rejected_run(spark, store, ctx, "export_data", error_text(exc))
+        raise
     spec = {"report_date": ctx.report_date}
     target = store.target(name)
     audited_load(spark, report, ctx, target, OUTPUT_DDL[schema_name], spec, store, raise_errors=raise_errors)
