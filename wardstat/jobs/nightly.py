@@ -128,13 +128,17 @@ def load_daily_health_exchange_strict(
     return run_daily_report(spark, source_dir, name, run_date, facilities, root)
 
 
-def _run_monthly(spark, source_dir, name, report: DataFrame, run_date, schema_name, root=None) -> DataFrame:
+def _run_monthly(spark, source_dir, name, plan, run_date, schema_name, root=None) -> DataFrame:
     store = Store.of(spark, root)
     month = previous_month(run_date)
     ctx = RunContext(job_id=name, run_date=run_date)
     spec = {"year": month.year, "month": month.month}
     target = store.target(name)
-    report = _ordered(report, schema_name)
+    try:
+        report = _ordered(plan(Tables(spark, source_dir)), schema_name)
+    except Exception as exc:  # a report that cannot even be planned still logs its failure
+        log_rejected_run(spark, store, ctx, "export_data", error_text(exc))
+        raise
     audited_load(spark, report, ctx, target, OUTPUT_DDL[schema_name], spec, store)
     return _ordered(read_partition(spark, target, OUTPUT_DDL[schema_name], spec), schema_name)
 
@@ -142,16 +146,20 @@ def _run_monthly(spark, source_dir, name, report: DataFrame, run_date, schema_na
 def load_monthly_average_visits(spark, source_dir, run_date=DEFAULT_RUN_DATE, run_ts=None, facilities=None):
     """Last month's valid non-Sunday visits per facility over the month's days, stamped with run_ts."""
     run_ts = run_ts or dt.datetime(run_date.year, run_date.month, run_date.day)
-    t = Tables(spark, source_dir)
-    report = R.monthly_average_visits_for_run(t.episodes, run_date, run_ts, facilities)
-    return _run_monthly(spark, source_dir, "monthly_average_visits", report, run_date, "monthly_average_visits")
+
+    def plan(t: Tables) -> DataFrame:
+        return R.monthly_average_visits_for_run(t.episodes, run_date, run_ts, facilities)
+
+    return _run_monthly(spark, source_dir, "monthly_average_visits", plan, run_date, "monthly_average_visits")
 
 
 def load_monthly_lab_test_counts(spark, source_dir, run_date=DEFAULT_RUN_DATE, facilities=None):
     """Last month's valid requisitions per facility and valid test, loaded per month."""
-    t = Tables(spark, source_dir)
-    report = R.monthly_lab_test_counts(t.lab_requisitions, t.lab_tests, run_date, facilities)
-    return _run_monthly(spark, source_dir, "monthly_lab_test_counts", report, run_date, "monthly_lab_test_counts")
+
+    def plan(t: Tables) -> DataFrame:
+        return R.monthly_lab_test_counts(t.lab_requisitions, t.lab_tests, run_date, facilities)
+
+    return _run_monthly(spark, source_dir, "monthly_lab_test_counts", plan, run_date, "monthly_lab_test_counts")
 
 
 def nightly_report_batch(spark, source_dir, run_date=DEFAULT_RUN_DATE, root=None, force: bool = False) -> DataFrame:
