@@ -27,6 +27,7 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
         (4, 'comma, "quote" \\ backslash\nnew line\r\nand crlf', dt.datetime(2025, 1, 1, 1, 2, 3, 1), 7),
         (None, "id missing", None, None),
         (6, "id,s,ts,n", None, 1),
+        (7, 'nul next to a quote "\x00 and \\" backslash-quote', None, 2),
     ]
     df = spark.createDataFrame(rows, DDL)
     path = str(tmp_path / "stage")
@@ -68,7 +69,7 @@ def test_not_null_check_blocks_the_load(spark):
 TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",)) | st.sampled_from(list(',"\\\n\r \t')), max_size=30)
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=40, deadline=None)
 @given(st.lists(st.one_of(st.none(), TEXT.filter(lambda s: s != "\\N")), min_size=1, max_size=8))
 def test_csv_round_trip_of_arbitrary_text(spark, tmp_path_factory, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, s string")

@@ -23,6 +23,8 @@ CSV_NULL = "\\N"
 CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
+    # Otherwise NUL would act as the escape of the escape and vanish next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "nullValue": CSV_NULL,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
