@@ -65,3 +65,32 @@ def test_stream_equals_batch_and_survives_restart(spark, tmp_path):
     assert got[(dt.date(2025, 1, 1), 2)] == 1
     assert got[(dt.date(2025, 1, 2), 1)] == 2
     assert (dt.date(2025, 1, 4), 3) not in got
+
+
+def test_exchange_stream_closes_days_on_either_log_and_survives_restart(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / n) for n in ("landing", "target", "ckpt"))
+
+    def care(i, code, entry, body='{"acknowledgement":{"status":"SUCCESS"}}', status="1"):
+        return {"log_id": i, "facility_code": code, "entry_ts": ts(entry), "api_key": "on-add_care_context",
+                "status": status, "response_body": body, "is_valid": 1}
+
+    def share(i, code, entry, body='{"tokenNumber":"0123"}'):
+        return {"log_id": i, "facility_code": code, "entry_ts": ts(entry), "api_key": "ON_PROFILE_SHARE_HIP",
+                "status": "1", "request_body": body}
+
+    care_1 = [care(1, "10", "2025-01-01 09:00:00"), care(2, "10", "2025-01-01 10:00:00"),
+              care(3, "20", "2025-01-01 11:00:00"), care(4, "10", "2025-01-01 12:00:00", body="<html>")]
+    share_1 = [share(1, "10", "2025-01-01 09:30:00"), share(2, "20", "2025-01-01 09:30:00", body='{"tokenNumber":"0012"}'),
+               share(3, "30", "2025-01-01 13:00:00")]
+    care_2 = [care(5, "10", "2025-01-02 08:00:00"), care(6, " 10", "2025-01-02 09:00:00")]
+    share_2 = [share(4, "10", "2025-01-02 08:30:00"), share(5, " 10", "2025-01-02 09:30:00"),
+               share(6, "10", "2025-01-03 02:00:00")]   # the last row closes 2025-01-02 on the token log alone
+    make(spark, "care_context_log", care_1).coalesce(1).write.parquet(f"{landing}/care_context_log/part=0000")
+    make(spark, "profile_share_log", share_1).coalesce(1).write.parquet(f"{landing}/profile_share_log/part=0000")
+    first = S.run_stream_health_exchange(spark, landing, target, ckpt).collect()
+    assert first == []  # 2025-01-01 is still open at 13:00
+    make(spark, "care_context_log", care_2).coalesce(1).write.parquet(f"{landing}/care_context_log/part=0001")
+    make(spark, "profile_share_log", share_2).coalesce(1).write.parquet(f"{landing}/profile_share_log/part=0001")
+    out = S.run_stream_health_exchange(spark, landing, target, ckpt).collect()
+    got = sorted((r.report_date.day, r.facility_code, r.record_count, r.token_count) for r in out)
+    assert got == [(1, "10", 2, 1), (2, " 10", 1, 1), (2, "10", 1, 1)]
