@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.context import DEFAULT_RUN_DATE
 from wardstat.jobs.store import Store
-from wardstat.plans.ingest import payload_summary, user_profiles
+from wardstat.plans.ingest import parse_payloads, payload_summary, split_profiles
 from wardstat.schemas import OUTPUT_DDL
 from wardstat.sinks.files import create_table_if_absent
 from wardstat.sinks.partitions import read_partition, replace_partition
@@ -33,12 +34,17 @@ def _ingest(spark, source_dir, loaded_at, keep_password, root) -> tuple[DataFram
     table = "users_with_password" if keep_password else "users"
     schema_name = "user_profiles_with_password" if keep_password else "user_profiles"
     ddl = OUTPUT_DDL[schema_name] + ", batch string"
-    loaded, rejected = user_profiles(Tables(spark, source_dir).user_payloads, loaded_at, keep_password)
-    spec = {"batch": _batch(loaded_at)}
-    create_table_if_absent(spark, store.target(table), ddl, ["batch"])
-    replace_partition(loaded, store.target(table), spec)
-    reject_path = store.target(f"{table}_quarantine")
-    replace_partition(rejected, reject_path, spec)
+    # Parse once; both outputs come from the cached parse, without the raw bodies.
+    parsed = parse_payloads(Tables(spark, source_dir).user_payloads).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        loaded, rejected = split_profiles(parsed, loaded_at, keep_password)
+        spec = {"batch": _batch(loaded_at)}
+        create_table_if_absent(spark, store.target(table), ddl, ["batch"])
+        replace_partition(loaded, store.target(table), spec)
+        reject_path = store.target(f"{table}_quarantine")
+        replace_partition(rejected, reject_path, spec)
+    finally:
+        parsed.unpersist()
     out = read_partition(spark, store.target(table), ddl, spec).drop("batch")
     quarantine = read_partition(spark, reject_path, OUTPUT_DDL["user_payload_rejects"] + ", batch string", spec).drop("batch")
     return out, quarantine

@@ -74,13 +74,8 @@ def _reason(parsed: DataFrame, keep_password: bool):
     )
 
 
-def user_profiles(payloads: DataFrame, loaded_at: dt.datetime | Column, keep_password: bool = False):
-    """(loaded, rejected): flattened first users of loadable payloads, and the rest with a reason.
-
-    Every payload row lands in exactly one of the two. The password is dropped
-    unless ``keep_password``, in which case it is required as well.
-    """
-    parsed = parse_payloads(payloads)
+def split_profiles(parsed: DataFrame, loaded_at: dt.datetime | Column, keep_password: bool = False):
+    """(loaded, rejected) from payloads already run through ``parse_payloads``."""
     parsed = parsed.withColumn("reason", _reason(parsed, keep_password))
     loaded = parsed.where(F.col("reason").isNull()).select(
         "payload_id", *flatten_fields("user", _fields(keep_password))
@@ -91,3 +86,12 @@ def user_profiles(payloads: DataFrame, loaded_at: dt.datetime | Column, keep_pas
         loaded = stamp_run(loaded, "loaded_at", loaded_at)
     rejected = parsed.where(F.col("reason").isNotNull()).select("payload_id", "landed_ts", "reason")
     return loaded, rejected
+
+
+def user_profiles(payloads: DataFrame, loaded_at: dt.datetime | Column, keep_password: bool = False):
+    """(loaded, rejected): flattened first users of loadable payloads, and the rest with a reason.
+
+    Every payload row lands in exactly one of the two. The password is dropped
+    unless ``keep_password``, in which case it is required as well.
+    """
+    return split_profiles(parse_payloads(payloads), loaded_at, keep_password)
