@@ -15,7 +15,7 @@ import datetime as dt
 import inspect
 import sys
 
-from wardstat.jobs import backfill, ingest, nightly, queries, runs, transfer
+from wardstat.jobs import backfill, ingest, late, nightly, queries, runs, transfer
 
 JOBS = {
     "daily_outpatient_visits": nightly.load_daily_outpatient_visits,
@@ -29,6 +29,7 @@ JOBS = {
     "monthly_average_visits": nightly.load_monthly_average_visits,
     "monthly_lab_test_counts": nightly.load_monthly_lab_test_counts,
     "nightly_report_batch": nightly.nightly_report_batch,
+    "late_day_reload": late.late_day_reload,
     "outpatient_visit_history": transfer.load_outpatient_visit_history,
     "destination_day_counts": transfer.destination_day_counts,
     "csv_staging_roundtrip": transfer.csv_staging_roundtrip,
