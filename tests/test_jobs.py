@@ -134,3 +134,20 @@ def test_nightly_batch_goes_on_after_a_failing_report(spark, root, tmp_path):
     failures = spark.read.parquet(store.log("failure_log")).collect()
     assert [f.job_id for f in failures] == ["daily_health_exchange"]
     assert spark.read.parquet(store.log("alert_outbox")).count() == 1
+
+
+def test_history_copy_replaces_the_whole_target(spark, root, tmp_path):
+    from wardstat.jobs import transfer
+
+    def episodes(days):
+        return [{"episode_no": i, "facility_id": 1, "patient_id": i, "entry_ts": ts(f"2025-02-{d:02d} 09:00:00"),
+                 "is_valid": 1, "recorded_ts": ts(f"2025-02-{d:02d} 09:00:00")} for i, d in enumerate(days)]
+
+    v1 = write_sources(spark, tmp_path / "v1", {"episodes": episodes([1, 2, 2, 3])})
+    first = transfer.load_outpatient_visit_history(spark, v1)
+    assert sorted((r.report_date.day, r.visit_count) for r in first.collect()) == [(1, 1), (2, 2), (3, 1)]
+    v2 = write_sources(spark, tmp_path / "v2", {"episodes": episodes([2])})
+    second = transfer.load_outpatient_visit_history(spark, v2)
+    assert [(r.report_date.day, r.visit_count) for r in second.collect()] == [(2, 1)]
+    ledger = read_ledger(spark, Store.of(spark)).where(F.col("job_id") == "outpatient_visit_history").collect()
+    assert [(r.source_rows, r.destination_rows) for r in ledger] == [(1, 1)]

@@ -22,7 +22,7 @@ from wardstat.operators.audit import destination_count
 from wardstat.plans import reports as R
 from wardstat.schemas import OUTPUT_DDL, SOURCE_DDL
 from wardstat.sinks.files import bulk_load_csv, create_table_if_absent, csv_sink_header, csv_sink_headerless, csv_source
-from wardstat.sinks.partitions import read_target
+from wardstat.sinks.partitions import read_target, replace_all_partitions
 from wardstat.sources.tables import Tables
 
 HISTORY_EXPORT_COLUMNS = ["report_date", "facility_id", "visit_count"]
@@ -31,12 +31,17 @@ HISTORY_EXPORT_COLUMNS = ["report_date", "facility_id", "visit_count"]
 def load_outpatient_visit_history(
     spark: SparkSession, source_dir: str, loaded_at: dt.datetime | None = None, run_date=DEFAULT_RUN_DATE, root=None
 ) -> DataFrame:
-    """Recount valid visits per facility and day over all history and replace the target with it."""
+    """Recount valid visits per facility and day over all history and replace the target with it.
+
+    The target is partitioned by report_date; the reloaded days are swapped in
+    when the write commits and days that no longer have rows are emptied, so a
+    failed run leaves the previous target intact.
+    """
     store = Store.of(spark, root)
     ctx = RunContext(job_id="outpatient_visit_history", run_date=run_date, loaded_at=loaded_at)
     ddl = OUTPUT_DDL["outpatient_visit_history"]
     target = store.target("outpatient_visit_history")
-    create_table_if_absent(spark, target, ddl)
+    create_table_if_absent(spark, target, ddl, ["report_date"])
     recount = R.outpatient_visit_history(Tables(spark, source_dir).episodes, ctx.load_ts).select(*HISTORY_EXPORT_COLUMNS)
     staged = store.staging(ctx.job_id, run_date, "export")
     observed = Observation(f"history-{id(recount)}")
@@ -46,7 +51,7 @@ def load_outpatient_visit_history(
         spark, staged, ddl, HISTORY_EXPORT_COLUMNS, defaults={"loaded_at": ctx.load_ts},
         required=["report_date", "visit_count"],
     )
-    loaded.write.mode("overwrite").parquet(target)
+    replace_all_partitions(spark, loaded, target, ddl, "report_date")
     dest = read_target(spark, target, ddl)
     outcome = LoadOutcome(ctx.job_id, run_date, exported, dest.count())
     write_ledger_row(spark, store, outcome)

@@ -57,6 +57,22 @@ def empty_day_partitions(like: DataFrame, target: str, key: str, days: Iterable[
         empty.write.mode("overwrite").parquet(partition_path(target, {key: day}))
 
 
+def replace_all_partitions(spark: SparkSession, df: DataFrame, target: str, ddl: str, key: str) -> None:
+    """Make a target partitioned by ``key`` hold exactly the rows of ``df``.
+
+    Partitions with rows are swapped in when the write commits (a failed run
+    keeps the old ones); partitions that now have no rows are emptied.
+    """
+    tasks = spark.sparkContext.defaultParallelism
+    (
+        df.repartition(tasks, key)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(target)
+    )
+    held = read_target(spark, target, ddl).select(key).distinct()
+    stale = [r[0] for r in held.join(df.select(key).distinct(), key, "left_anti").collect()]
+    empty_day_partitions(df, target, key, stale)
+
+
 def read_target(spark: SparkSession, target: str, ddl: str) -> DataFrame:
     """Read a target with its declared schema and column order; a missing target reads as empty."""
     schema = struct(ddl)
