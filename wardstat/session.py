@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,19 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "war
     return spark
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder that the driver loaded it from.
+
+    Enough where the machines share that folder; on other clusters, install the package
+    or pass it with ``--py-files``.
+    """
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    environment = spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if here not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, here]))
+
+
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     current = spark.sparkContext.getCheckpointDir()
     if current:
