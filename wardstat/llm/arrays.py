@@ -127,15 +127,6 @@ class Words:
         return mix(total)
 
 
-def distinct_per_text(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Drop repeated hashes within each text; the result is sorted by text, then hash."""
-    order = np.lexsort((hashes, texts))
-    texts, hashes = texts[order], hashes[order]
-    keep = np.ones(len(texts), bool)
-    keep[1:] = (texts[1:] != texts[:-1]) | (hashes[1:] != hashes[:-1])
-    return texts[keep], hashes[keep]
-
-
 PACKED = "bucket int, payload binary"
 
 
@@ -157,6 +148,27 @@ def unpack(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, dtype)
 
 
+def unpack_keyed(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """(bucket, record) for all records of a task's packed rows."""
+    buckets, parts = [], []
+    for batch in batches:
+        for bucket, payload in zip(batch.column("bucket").to_pylist(), batch.column("payload")):
+            parts.append(np.frombuffer(payload.as_buffer(), dtype))
+            buckets.append(np.full(len(parts[-1]), bucket, np.int32))
+    return (np.concatenate(buckets), np.concatenate(parts)) if parts else (np.empty(0, np.int32), np.empty(0, dtype))
+
+
+def group_range(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort by key: (order, smallest value, largest value), the latter two of each entry's key."""
+    order = np.argsort(keys)
+    if not len(order):
+        return order, values, values
+    keys, values = keys[order], values[order]
+    new = np.r_[True, keys[1:] != keys[:-1]]
+    cuts, group = np.flatnonzero(new), np.cumsum(new) - 1
+    return order, np.minimum.reduceat(values, cuts)[group], np.maximum.reduceat(values, cuts)[group]
+
+
 def bucket_count(df: DataFrame) -> int:
     """Buckets for a packed exchange: several for each shuffle partition, so that they spread evenly."""
     return 16 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wardstat.llm import language, lines, tokens, urls
+from wardstat.llm import language, lines, passages, similarity, tokens, urls
 from wardstat.session import share_package
 
 #: URL rules of the crawl, as host and path.
@@ -54,3 +54,14 @@ def token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -
     ranks = tokens.load_vocabulary(vocabulary or tokens.vocabulary_path())
     decoded = tokens.decode_documents(tokens.encode_documents(_table(spark, folder, "documents"), ranks), ranks)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents, each named by its smallest doc_id."""
+    return similarity.near_groups(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 50 words and more that a document with a smaller id already has."""
+    kept = passages.drop_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
