@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wardstat.llm import language, lines, passages, similarity, tokens, urls
+from wardstat.llm import contamination, fingerprints, language, lines, passages, similarity, tokens, urls
 from wardstat.session import share_package
 
 #: URL rules of the crawl, as host and path.
@@ -65,3 +65,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the passages of 50 words and more that a document with a smaller id already has."""
     kept = passages.drop_repeated_passages(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version that ends like the next document begins.
+
+    The estimates show how well fingerprints tell an edited copy from another text.
+    """
+    marked = fingerprints.fingerprint_documents(_table(spark, folder, "documents"))
+    pairs = fingerprints.with_next(marked, ["text", "fingerprint"])
+    length = F.length("text")
+    moved = F.floor(length / 4).cast("int")
+    edited = F.concat(F.left("text", length - moved), F.left("next_text", moved))
+    pairs = pairs.select("doc_id", length.cast("bigint").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint")
+    marked = pairs.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
+        fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"), "next_fingerprint")
+    near = lambda other: fingerprints.likeness(F.col("fingerprint"), F.col(other))
+    return marked.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        near("edited_fingerprint").alias("near_edited"), near("next_fingerprint").alias("near_next"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold a passage of which benchmark item; one row for each such pair."""
+    return contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
