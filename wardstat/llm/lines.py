@@ -55,21 +55,21 @@ class LineIndex:
         return [self.spark.table(name) for level in sorted(self.levels, reverse=True) for name in self.levels[level]]
 
     def _keyed_lines(self, documents: DataFrame) -> DataFrame:
-        lines = documents.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
-        keyed = lines.select("doc_id", "line_no", line_key(F.col("line")).alias("key")).where(F.length("key") >= self.min_length)
-        return keyed.select("doc_id", "line_no", F.xxhash64("key").alias("key_a"), F.xxhash64(F.lit(1), "key").alias("key_b"))
+        lines = documents.select("doc_id", "_text", F.posexplode(lines_of(F.col("text"))).alias("line_no", "line"))
+        keyed = lines.select("doc_id", "_text", "line_no", line_key(F.col("line")).alias("key")).where(F.length("key") >= self.min_length)
+        return keyed.select("doc_id", "_text", "line_no", F.xxhash64("key").alias("key_a"), F.xxhash64(F.lit(1), "key").alias("key_b"))
 
     def add(self, documents: DataFrame) -> DataFrame:
         """Index a batch and return its documents without the lines known from a smaller doc_id.
 
-        A batch must not hold a smaller doc_id than the batches before it. Returns
-        ``doc_id``, ``text`` (the kept lines, joined), ``n_lines`` before dropping and
-        ``n_dropped``. Lines shorter than ``min_length`` code points after trimming always
+        A batch must not hold a smaller doc_id than the batches before it. Returns the
+        batch's rows with the kept lines as ``text``, ``n_lines`` before dropping and
+        ``n_dropped``; columns of the latter two names are replaced. Lines shorter than ``min_length`` code points after trimming always
         stay, as do repeats within one document. Rows that share a doc_id count as one
         document and keep their own lines; a row without doc_id keeps all its lines
         and drops none elsewhere.
         """
-        documents = documents.select("doc_id", "text")
+        documents = documents.drop("n_lines", "n_dropped").withColumn("_text", F.xxhash64("text"))
         lines = self._keyed_lines(documents.where("doc_id IS NOT NULL"))
         new = lines.groupBy(*KEY).agg(F.min("doc_id").alias("first_doc"))
         for run in self.runs():
@@ -77,20 +77,21 @@ class LineIndex:
         self._write_run(0, new)
         dropped = None
         for run in self.runs():
-            known = lines.join(run.hint("merge"), KEY).where("first_doc < doc_id").select("doc_id", "line_no")
+            known = lines.join(run.hint("merge"), KEY).where("first_doc < doc_id").select("doc_id", "_text", "line_no")
             dropped = known if dropped is None else dropped.unionAll(known)
         self._compact()
-        by_document = dropped.groupBy("doc_id").agg(F.collect_set("line_no").alias("_dropped"))
-        return self._without(documents.join(by_document, "doc_id", "left"))
+        by_document = dropped.groupBy("doc_id", "_text").agg(F.collect_set("line_no").alias("_dropped"))
+        return self._without(documents.join(by_document, ["doc_id", "_text"], "left"), documents.columns)
 
-    def _without(self, documents: DataFrame) -> DataFrame:
+    @staticmethod
+    def _without(documents: DataFrame, columns: list[str]) -> DataFrame:
         """Drop the lines numbered in ``_dropped``."""
         lines = lines_of(F.col("text"))
         some = F.col("_dropped").isNotNull()
         kept = F.filter(lines, lambda line, i: ~F.array_contains("_dropped", i))
+        text = F.when(some, F.array_join(kept, "\n")).otherwise(F.coalesce("text", F.lit("")))
         return documents.select(
-            "doc_id",
-            F.when(some, F.array_join(kept, "\n")).otherwise(F.coalesce("text", F.lit(""))).alias("text"),
+            *(text.alias(c) if c.lower() == "text" else F.col(f"`{c}`") for c in columns if c != "_text"),
             F.size(lines).cast("long").alias("n_lines"),
             F.when(some, F.size(lines) - F.size(kept)).otherwise(0).cast("long").alias("n_dropped"),
         )

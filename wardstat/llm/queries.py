@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wardstat.llm import contamination, fingerprints, language, lines, passages, similarity, tokens, urls
+from wardstat.llm import contamination, extraction, fingerprints, language, lines, passages, similarity, tokens, urls
 from wardstat.session import share_package
 
 #: URL rules of the crawl, as host and path.
@@ -30,6 +30,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_score")
 
 
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page, without menus, adverts, comments and the like."""
+    model = extraction.train_page_model(extraction.shipped_training_pages())
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return extraction.extract_pages(pages, model).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def held_out() -> Column:
     """Documents that language models don't learn from: a quarter, by the CRC-32 of their id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
