@@ -19,7 +19,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 #: Bytes of text that are hashed at once. One longer text makes a chunk of its own.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _RNG = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_CODES = _RNG.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -134,8 +134,7 @@ def pack(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """One row per bucket with its records as bytes."""
     order = np.argsort(buckets, kind="stable")
     buckets, records = buckets[order], records[order]
-    cuts = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1]]) if len(buckets) else np.empty(0, int)
-    ends = np.r_[cuts[1:], len(buckets)] if len(buckets) else cuts
+    cuts, ends = runs_of(buckets)
     return pa.RecordBatch.from_arrays(
         [pa.array(buckets[cuts], pa.int32()), pa.array([records[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())],
         ["bucket", "payload"],
@@ -158,6 +157,14 @@ def unpack_keyed(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> tuple[np
     return (np.concatenate(buckets), np.concatenate(parts)) if parts else (np.empty(0, np.int32), np.empty(0, dtype))
 
 
+def runs_of(sorted_values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end) of each run of equal values."""
+    if not len(sorted_values):
+        return np.empty(0, int), np.empty(0, int)
+    cuts = np.flatnonzero(np.r_[True, sorted_values[1:] != sorted_values[:-1]])
+    return cuts, np.r_[cuts[1:], len(sorted_values)]
+
+
 def group_range(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort by key: (order, smallest value, largest value), the latter two of each entry's key."""
     order = np.argsort(keys)
@@ -171,7 +178,7 @@ def group_range(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def bucket_count(df: DataFrame) -> int:
     """Buckets for a packed exchange: several for each shuffle partition, so that they spread evenly."""
-    return 16 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def exchange(packed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from wardstat.llm.arrays import PACKED, Words, bucket_count, exchange, group_range, pack, text_chunks, unpack
+from wardstat.llm.arrays import PACKED, Words, bucket_count, exchange, group_range, mix, pack, runs_of, text_chunks, unpack
 
 #: Words in a seed.
 SEED_WORDS = 10
@@ -43,28 +43,25 @@ def _entries(keys: np.ndarray, docs: np.ndarray, buckets: int) -> pa.RecordBatch
     return pack((entries["key"] % np.uint64(buckets)).astype(np.int32), entries)
 
 
-def _answer(docs: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document with its keys."""
-    order = np.argsort(docs, kind="stable")
-    docs, keys = docs[order], keys[order]
-    cuts = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]]) if len(docs) else np.empty(0, int)
-    ends = np.r_[cuts[1:], len(docs)]
-    for k in range(0, len(cuts), 20_000):
-        rows = slice(k, k + 20_000)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs[cuts[rows]]), pa.array([keys[a:b].tobytes() for a, b in zip(cuts[rows], ends[rows])], pa.binary())],
-            ["doc_id", "keys"],
-        )
+def _answer(entries: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """(key, document) pairs, packed by document."""
+    return pack((mix(entries["doc"].view(np.uint64)) % np.uint64(buckets)).astype(np.int32), entries)
 
 
-def _per_document(answers: DataFrame) -> DataFrame:
-    return answers.groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with all its keys."""
+    entries = unpack(batches, _ENTRY)
+    entries = entries[np.argsort(entries["doc"], kind="stable")]
+    docs, keys = np.ascontiguousarray(entries["doc"]), np.ascontiguousarray(entries["key"])
+    starts, ends = runs_of(docs)
+    for k in range(0, len(starts), 5_000):
+        a, b = starts[k : k + 5_000], ends[k : k + 5_000]
+        yield pa.RecordBatch.from_arrays([pa.array(docs[a]), pa.array([keys[i:j].tobytes() for i, j in zip(a, b)], pa.binary())], ["doc_id", "keys"])
 
 
 def _listed(lists: pa.Array, row: int) -> np.ndarray:
     """The keys that were sent to one document."""
-    parts = lists[row].as_py() or []
-    return np.frombuffer(b"".join(parts), "<u8")
+    return np.frombuffer(lists[row].as_py() or b"", "<u8")
 
 
 def drop_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -95,9 +92,9 @@ def drop_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
         entries = unpack(batches, _ENTRY)
         order, smallest, largest = group_range(entries["key"], entries["doc"])
         entries = entries[order][smallest != largest]
-        yield from _answer(entries["doc"], entries["key"])
+        yield _answer(entries, buckets)
 
-    seeds = exchange(known.mapInArrow(anchors, PACKED)).mapInArrow(shared, "doc_id bigint, keys binary")
+    seeds = exchange(known.mapInArrow(anchors, PACKED)).mapInArrow(shared, PACKED)
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,10 +113,10 @@ def drop_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
         order, smallest, _ = group_range(entries["key"], entries["doc"])
         entries = entries[order]
         entries = entries[entries["doc"] != smallest]
-        yield from _answer(entries["doc"], entries["key"])
+        yield _answer(entries, buckets)
 
-    candidates = dealt.join(_per_document(seeds), "doc_id").select("doc_id", "text", "keys")
-    repeats = exchange(candidates.mapInArrow(extended, PACKED)).mapInArrow(later, "doc_id bigint, keys binary")
+    candidates = dealt.join(exchange(seeds).mapInArrow(_gather, "doc_id bigint, keys binary"), "doc_id").select("doc_id", "text", "keys")
+    repeats = exchange(candidates.mapInArrow(extended, PACKED)).mapInArrow(later, PACKED)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,6 +142,6 @@ def drop_repeated_passages(documents: DataFrame, window: int = 50) -> DataFrame:
                     ["doc_id", "text", "n_words", "n_removed"],
                 )
 
-    judged = dealt.join(_per_document(repeats), "doc_id", "left").select("doc_id", "text", "keys")
-    without_id = documents.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("array<binary>").alias("keys"))
+    judged = dealt.join(exchange(repeats).mapInArrow(_gather, "doc_id bigint, keys binary"), "doc_id", "left").select("doc_id", "text", "keys")
+    without_id = documents.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast("binary").alias("keys"))
     return judged.unionAll(without_id).mapInArrow(kept, "doc_id bigint, text string, n_words bigint, n_removed bigint")

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from wardstat.llm.arrays import PACKED, Words, bucket_count, exchange, group_range, mix, pack, text_chunks, unpack_keyed
+from wardstat.llm.arrays import PACKED, Words, bucket_count, exchange, group_range, mix, pack, runs_of, text_chunks, unpack, unpack_keyed
 from wardstat.llm.components import components
 from wardstat.llm.storage import stored
 
@@ -29,8 +29,7 @@ from wardstat.llm.storage import stored
 REGION_POINTS = 8_000
 
 _SHARE = np.dtype([("key", "<u4"), ("point", "<u8")])
-_ENTRY = np.dtype([("key", "<u8"), ("point", "<u8")])
-_COUNTED = np.dtype([("key", "<u8"), ("points", "<u4")])
+_ENTRY = np.dtype([("key", "<u8"), ("point", "<u8"), ("size", "<u4"), ("points", "<u4")])
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,48 +171,34 @@ def near_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> DataF
                 lists = [np.frombuffer(x.as_buffer(), "<u8") for x in rows.column("shingles")]
                 entries = np.empty(sum(map(len, lists)), _ENTRY)
                 entries["key"] = np.concatenate(lists)
-                entries["point"] = np.repeat(rows.column("point").to_numpy().view(np.uint64), [len(x) for x in lists])
+                sizes = np.array([len(x) for x in lists])
+                entries["point"] = np.repeat(rows.column("point").to_numpy().view(np.uint64), sizes)
+                entries["size"], entries["points"] = np.repeat(sizes, sizes), 1
                 yield pack((mix(entries["key"]) % np.uint64(buckets)).astype(np.int32), entries)
 
     def count_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each point its shared shingles, with the number of points that have them."""
-        _, entries = unpack_keyed(batches, _ENTRY)
-        order = np.argsort(entries["key"], kind="stable")
-        keys, points = entries["key"][order], entries["point"][order]
-        cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, int)
-        counts = np.diff(np.r_[cuts, len(keys)])
-        answers = np.empty(len(keys), _COUNTED)
-        answers["key"], answers["points"] = keys, np.repeat(counts, counts)
-        many = answers["points"] > 1
-        answers, points = answers[many], points[many]
-        order = np.argsort(points, kind="stable")
-        answers, points = answers[order], points[order]
-        cuts = np.flatnonzero(np.r_[True, points[1:] != points[:-1]]) if len(points) else np.empty(0, int)
-        ends = np.r_[cuts[1:], len(points)]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(points[cuts].view(np.int64)), pa.array([answers[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())],
-            ["point", "counted"],
-        )
-
-    counted = exchange(sets.mapInArrow(set_entries, PACKED)).mapInArrow(count_points, "point bigint, counted binary")
-    counted = counted.groupBy("point").agg(F.collect_list("counted").alias("counted")).join(points.select("point", "n"), "point")
+        entries = unpack(batches, _ENTRY)
+        entries = entries[np.argsort(entries["key"], kind="stable")]
+        starts, ends = runs_of(entries["key"])
+        entries["points"] = np.repeat(ends - starts, ends - starts)
+        entries = entries[entries["points"] > 1]
+        yield pack((mix(entries["point"]) % np.uint64(buckets)).astype(np.int32), entries)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The shingles among which any near set has one too: the rarest, in one order for all sets."""
-        for batch in batches:
-            found, cells = [], []
-            for point, n, lists in zip(batch.column("point").to_pylist(), batch.column("n").to_pylist(), batch.column("counted")):
-                answers = np.frombuffer(b"".join(lists.as_py()), _COUNTED)
-                alone = n - len(answers)  # shingles that no other point has come first in the order
-                few = n - _needed(n, percent) + 1 - alone
-                if few > 0:
-                    order = np.lexsort((answers["key"], answers["points"]))[:few]
-                    found += [point] * len(order)
-                    cells.append(answers["key"][order])
-            keys = np.concatenate(cells) if cells else np.empty(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(keys.view(np.int64))], ["point", "shingle"])
-
-    rare = stored(counted.select("point", "n", "counted").mapInArrow(rarest, "point bigint, shingle bigint"), "rare")
+        entries = unpack(batches, _ENTRY)
+        entries = entries[np.lexsort((entries["key"], entries["points"], entries["point"]))]
+        starts, ends = runs_of(entries["point"])
+        sizes = entries["size"][starts].astype(np.int64)
+        # Shingles that no other point has come first in the order, and aren't listed.
+        few = np.maximum(sizes - _needed(sizes, percent) + 1 - (sizes - (ends - starts)), 0)
+        chosen = entries[np.arange(len(entries)) - np.repeat(starts, ends - starts) < np.repeat(few, ends - starts)]
+        columns = [np.ascontiguousarray(chosen[name]).view(np.int64) for name in ("point", "key")]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["point", "shingle"])
+
+    counted = exchange(exchange(sets.mapInArrow(set_entries, PACKED)).mapInArrow(count_points, PACKED))
+    rare = stored(counted.mapInArrow(rarest, "point bigint, shingle bigint"), "rare")
     first = rare.groupBy("shingle").agg(F.min("point").alias("b"))
     regions = components(rare.join(first, "shingle").selectExpr("point AS a", "b").distinct())
 

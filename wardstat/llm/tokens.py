@@ -15,7 +15,6 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +99,7 @@ class PrefixEncoding:
         start, self.data = len(self.data), self.data + data
         whole = self.data
         for end in range(start + 1, len(whole) + 1):
-            for begin in range(max(0, end - longest), end):
+            for begin in range(end - 1, max(0, end - longest) - 1, -1):  # just one token is valid; most are short
                 token = ranks(whole[begin:end])
                 if token is None:
                     continue
@@ -144,22 +143,37 @@ class Encoder:
         first, *others = text.split(" ")
         return [first, *[" " + word for word in others]]
 
+    def _pieces(self, word: str) -> list[str]:
+        """Split one word; most are letters, with one mark behind them at most."""
+        core = word[1:] if word[:1] == " " else word
+        if core.isalpha():
+            return [word]
+        if core[:-1].isalpha() and core[-1] in ".,;:!?":
+            return [word[:-1], word[-1]]
+        return self._split(word)
+
     def _learn(self, words: list[str]) -> None:
         """Encode new words. In sorted order each shares a prefix with the one before, whose entries stay."""
-        pieces = {word: self._split(word) for word in words}
-        encoded: dict[str, list[int]] = {}
+        split = self._pieces if self.vocabulary.pattern == SPLIT_PATTERN else self._split
+        pieces = {word: split(word) for word in words}
+        encoded: dict[str, bytes] = {}
         table, before = PrefixEncoding(self.vocabulary), b""
-        for data, piece in sorted((piece.encode(), piece) for piece in set(chain.from_iterable(pieces.values()))):
-            whole = self.vocabulary.ranks.get(data)
-            if whole is not None:
-                encoded[piece] = [whole]
+        for piece in sorted(set(chain.from_iterable(pieces.values()))):
+            if (known := self._words.get(piece)) is not None:
+                encoded[piece] = known
                 continue
-            shared = len(commonprefix((before, data)))
+            data = piece.encode()
+            shared = 0
+            for shared, (a, b) in enumerate(zip(before, data)):
+                if a != b:
+                    break
+            else:
+                shared = min(len(before), len(data))
             table.replace(shared, len(before), data[shared:])
-            encoded[piece], before = table.ids(), data
+            ids, before = table.ids(), data
+            encoded[piece] = struct.pack(f"<{len(ids)}I", *ids)
         for word, parts in pieces.items():
-            ids = [token for part in parts for token in encoded[part]]
-            self._words[word] = struct.pack(f"<{len(ids)}I", *ids)
+            self._words[word] = encoded[parts[0]] if len(parts) == 1 else b"".join([encoded[part] for part in parts])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
