@@ -51,6 +51,11 @@ class Block:
     link_chars: int = 0
 
 
+def _singular(word: str) -> str:
+    """``ads`` and ``ad`` say the same."""
+    return word[:-1] if len(word) > 2 and word.endswith("s") and not word.endswith("ss") else word
+
+
 def leaf_blocks(page: str) -> list[Block]:
     """The leaf blocks with text, in page order. Character references are decoded, white space becomes one space."""
     blocks: list[Block] = []
@@ -94,7 +99,7 @@ def leaf_blocks(page: str) -> list[Block]:
             stack.pop()
         if name not in _VOID:
             names = " ".join(_NAMES.findall(match[4])).lower()
-            stack.append((name, tuple(re.findall(r"[a-z]+", names))))
+            stack.append((name, tuple(_singular(word) for word in re.findall(r"[a-z]+", names))))
     if at < len(page):
         parts.append(page[at:])
     end_block()
@@ -155,7 +160,7 @@ class PageModel:
         return labels[::-1]
 
 
-def train_page_model(pages: Iterable[tuple[list[Block], list[bool]]], steps: int = 300, penalty: float = 0.05) -> PageModel:
+def train_page_model(pages: Iterable[tuple[list[Block], list[bool]]], steps: int = 300, penalty: float = 0.02) -> PageModel:
     """Fit the field to labelled pages: gradient ascent on the penalised log-likelihood.
 
     All pages run through the forward and backward passes together, padded to the longest.

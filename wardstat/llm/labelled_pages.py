@@ -45,6 +45,11 @@ _LAYOUTS = (
     f'<div class="breadcrumb">& &</div><article class="text body" {_M.replace("class=", "id=")}><h1>$</h1><p>% & %</p><figure><figcaption>$</figcaption></figure><p>%</p></article><div class="reader comments"><p>%</p></div><div class="disclaimer"><p>%</p></div>',
     f'<nav><p>$</p></nav><div class="warning notice">%</div><main><article {_M}><h1>$</h1><p>%</p></article></main><aside class="ad"><p>%</p></aside><footer><p>%</p></footer>',
     f"<nav>{_MENU}</nav><footer>$</footer>",
+    f'<article><h1 {_M}>$</h1><p {_M}>%</p><div class="ad">%</div><p {_M}>%</p><section class="comments"><p>%</p><p>%</p></section></article>',
+    f'<article><p {_M}>%</p><div class="notice"><p>%</p></div><p {_M}>%</p><aside><p>%</p></aside><p {_M}>%</p><section class="related"><p>%</p></section></article>',
+    f'<main><section><h2 {_M}>$</h2><p {_M}>%</p><p class="ad">%</p><p {_M}>$</p></section><section class="comment"><div>%</div></section><section class="sidebar"><p>%</p></section></main>',
+    f'<article><p {_M}>%</p><form><p>%</p></form><p {_M}>%</p><nav>& &</nav><p {_M}>$</p><footer><p>%</p></footer></article><section id="comments"><p>%</p></section>',
+    f'<div class="content"><p {_M}>%</p><div class="promo">%</div><p {_M}>%</p><div class="advert">$</div><p {_M}>%</p><div class="comments"><p>%</p></div></div>',
 )
 
 
