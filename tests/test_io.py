@@ -70,7 +70,7 @@ TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",)) | st.sampled
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.one_of(st.none(), TEXT.filter(lambda s: s != "\\N")), min_size=1, max_size=8))
+@given(st.lists(st.one_of(st.none(), TEXT, st.sampled_from(["\\N", "\\\\N", "\\\\\\N"])), min_size=1, max_size=8))
 def test_csv_round_trip_of_arbitrary_text(spark, tmp_path_factory, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id bigint, s string")
     path = str(tmp_path_factory.mktemp("csv") / "stage")

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import make
@@ -65,17 +66,45 @@ def test_strict_exchange_refuses_malformed_night(spark, root, tmp_path):
     assert spark.read.parquet(store.log("alert_outbox")).count() == 1
 
 
-def test_nightly_batch_ledger_and_restart(spark, root, tmp_path):
+def test_nightly_batch_ledger_and_restart(spark, root, tmp_path, monkeypatch):
     src = write_sources(spark, tmp_path / "src", {"payments": payments_on("2025-02-28", ["5.00"]), "payment_modes": MODES})
     ledger = {r.job_id: (r.source_rows, r.destination_rows, r.matched) for r in nightly.nightly_report_batch(spark, src, RUN).collect()}
     assert set(ledger) == set(nightly.DAILY_REPORTS)
     assert ledger["daily_billing_by_mode"] == (1, 1, True)
     assert ledger["daily_prescriptions"] == (0, 0, True)
-    store = Store.of(spark)
-    before = spark.read.parquet(store.log("success_log")).count()
-    again = {r.job_id: (r.source_rows, r.destination_rows, r.matched) for r in nightly.nightly_report_batch(spark, src, RUN).collect()}
-    assert again == ledger
-    assert spark.read.parquet(store.log("success_log")).count() == before
+    changed = write_sources(spark, tmp_path / "v2", {"payments": payments_on("2025-02-28", ["5.00"]) + [
+        {**payments_on("2025-02-28", ["7.00"])[0], "receipt_no": 9, "facility_id": 2}], "payment_modes": MODES})
+    again = {r.job_id: r.source_rows for r in nightly.nightly_report_batch(spark, changed, RUN).collect()}
+    assert again["daily_billing_by_mode"] == 2  # a finished night is loaded anew
+
+    load, loaded = nightly.run_daily_report, []
+
+    def stopped(spark, source_dir, name, *rest):
+        if name == "daily_lab_tests" and loaded.count("daily_prescriptions") == 1:
+            loaded.append("stop")
+            raise KeyboardInterrupt
+        loaded.append(name)
+        return load(spark, source_dir, name, *rest)
+
+    monkeypatch.setattr(nightly, "run_daily_report", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        nightly.nightly_report_batch(spark, changed, RUN)
+    loaded.append("daily_prescriptions")  # lets the next call pass
+    before = len(loaded)
+    nightly.nightly_report_batch(spark, changed, RUN)
+    assert loaded[before:] == list(nightly.DAILY_REPORTS)[2:]
+
+
+def test_one_facility_run_keeps_the_others(spark, root, tmp_path):
+    rows = payments_on("2025-02-28", ["5.00"]) + [{**payments_on("2025-02-28", ["7.00"])[0], "facility_id": 2}]
+    names = [{"facility_id": 2, "facility_name": "Hill clinic", "is_valid": 1}]
+    src = write_sources(spark, tmp_path / "v1", {"payments": rows, "payment_modes": MODES, "facilities": names})
+    nightly.load_daily_billing_by_mode(spark, src, RUN)
+    rows[0]["amount"], rows[1]["amount"] = Decimal("1.00"), Decimal("8.00")
+    src = write_sources(spark, tmp_path / "v2", {"payments": rows, "payment_modes": MODES, "facilities": names})
+    out = nightly.load_daily_billing_by_mode(spark, src, RUN, facilities=[2])
+    assert {r.facility_id: r.total_amount for r in out.collect()} == {1: Decimal("5.00"), 2: Decimal("8.00")}
+    assert "Hill clinic" in str(spark.read.parquet(Store.of(spark).log("success_log")).collect())
 
 
 def test_backfill_replaces_only_its_range(spark, root, tmp_path):
@@ -92,8 +121,6 @@ def test_backfill_replaces_only_its_range(spark, root, tmp_path):
 
 
 def test_failed_write_keeps_the_old_partition(spark, tmp_path):
-    import pytest
-
     from wardstat.sinks.partitions import read_target, replace_partition
 
     target = str(tmp_path / "target")

@@ -19,6 +19,7 @@ def episode(no, fac, patient, entry, recorded, valid=1):
 
 
 ROWS = [
+    episode(12, 1, 19, "2026-06-01 08:00:00", "2025-01-01 09:30:00"),  # dated far ahead: its day stays open, others count on
     episode(1, 1, 10, "2025-01-01 09:00:00", "2025-01-01 09:01:00"),
     episode(2, 1, None, "2025-01-01 10:00:00", "2025-01-01 10:00:00"),
     episode(3, 2, 11, "2025-01-01 23:30:00", "2025-01-02 01:59:59"),   # recorded just in time

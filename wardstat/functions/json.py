@@ -16,24 +16,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(body: Column | str) -> Column:
-    """True when the text is a JSON object (``{...}``); False for NULL too."""
-    b = _col(body)
-    return F.coalesce(F.json_object_keys(b).isNotNull(), F.lit(False))
+STRICT = {"allowSingleQuotes": "false"}
 
 
 def is_valid_json(body: Column | str) -> Column:
-    """True when the text parses as any JSON value (object, array or scalar).
+    """True when the whole text is one JSON value (object, array or scalar); False for NULL.
 
-    Objects are tested key by key so a repeated key stays valid.
+    Spark's parser stops after the first value, so the text is parsed inside an array
+    and inside an object: text behind the value breaks the first, a closing bracket
+    that would end the array early breaks the second. A repeated key stays valid.
     """
     b = _col(body)
-    return F.coalesce(
-        F.json_object_keys(b).isNotNull()
-        | F.json_array_length(b).isNotNull()
-        | F.try_parse_json(b).isNotNull(),
-        F.lit(False),
-    )
+    listed = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<string>", STRICT)
+    schema = "v string, _corrupt_record string"
+    named = F.from_json(F.concat(F.lit('{"v":'), b, F.lit("}")), schema, {**STRICT, "columnNameOfCorruptRecord": "_corrupt_record"})
+    return F.coalesce((F.size(listed) == 1) & named.getField("_corrupt_record").isNull(), F.lit(False))
+
+
+def is_json_object(body: Column | str) -> Column:
+    """True when the whole text is one JSON object (``{...}``); False for NULL too."""
+    b = _col(body)
+    return is_valid_json(b) & F.coalesce(b.rlike(r"^\s*\{"), F.lit(False))
 
 
 def json_text(body: Column | str, path: list[str], strict: bool = False) -> Column:

@@ -40,12 +40,12 @@ def reload_days(spark: SparkSession, report: DataFrame, job_id: str, days: DataF
     ddl = OUTPUT_DDL[job_id]
     target = store.target(job_id)
     create_table_if_absent(spark, target, ddl, ["report_date"])
-    chosen = report.join(F.broadcast(days), "report_date", "left_semi").select(*output_columns(job_id))
+    chosen = report.join(days, "report_date", "left_semi").select(*output_columns(job_id))
     chosen = chosen.repartition(spark.sparkContext.defaultParallelism, "report_date").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         chosen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(target)
         source = chosen.groupBy("report_date").agg(F.count(F.lit(1)).alias("source_rows"))
-        loaded = read_target(spark, target, ddl).join(F.broadcast(days), "report_date", "left_semi")
+        loaded = read_target(spark, target, ddl).join(days, "report_date", "left_semi")
         dest = loaded.groupBy("report_date").agg(F.count(F.lit(1)).alias("destination_rows"))
         ledger = days.join(source, "report_date", "left").join(dest, "report_date", "left").select(
             F.lit(job_id).alias("job_id"),
@@ -60,7 +60,7 @@ def reload_days(spark: SparkSession, report: DataFrame, job_id: str, days: DataF
         chosen.unpersist()
     run_dates = days.select(F.date_add("report_date", 1).alias("run_date"))
     written = read_target(spark, store.ledger, OUTPUT_DDL["ledger"]).where(F.col("job_id") == job_id)
-    return written.join(F.broadcast(run_dates), "run_date", "left_semi").select(
+    return written.join(run_dates, "run_date", "left_semi").select(
         "job_id", F.date_sub("run_date", 1).alias("report_date"), "source_rows", "destination_rows"
     )
 

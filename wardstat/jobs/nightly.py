@@ -9,6 +9,7 @@ failure row per task and an alert on a mismatch (see ``audited_load``).
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from wardstat.jobs.audited import audited_load, error_text, log_rejected_run, re
 from wardstat.jobs.store import Store
 from wardstat.plans import reports as R
 from wardstat.schemas import OUTPUT_DDL, output_columns
-from wardstat.sinks.partitions import read_partition
+from wardstat.sinks.partitions import read_partition, read_target
 from wardstat.sources.tables import Tables
 
 Builder = Callable[[Tables, dt.date, object], DataFrame]
@@ -46,6 +47,24 @@ def _ordered(df: DataFrame, schema_name: str) -> DataFrame:
     return df.select(*output_columns(schema_name))
 
 
+def _with_other_facilities(spark, report: DataFrame, target: str, ddl: str, spec: dict, facilities) -> DataFrame:
+    """A run for some facilities keeps what the partition already has of the others."""
+    if facilities is None:
+        return report
+    key = "facility_id" if "facility_id" in report.columns else "facility_code"
+    codes = [str(code).strip() for code in facilities]
+    ours = F.coalesce(F.col(key).cast("string").isin(codes), F.lit(False))
+    return report.unionByName(read_partition(spark, target, ddl, spec).where(~ours).select(*report.columns))
+
+
+def _facility_name(tables: Tables, facilities) -> str | None:
+    """The hospital's name for the logs of a run for one facility."""
+    if facilities is None or len(facilities) != 1:
+        return None
+    row = tables.facilities.where(F.col("facility_id").cast("string") == str(list(facilities)[0]).strip()).select("facility_name").first()
+    return row and row[0]
+
+
 def run_daily_report(
     spark: SparkSession,
     source_dir: str,
@@ -66,7 +85,9 @@ def run_daily_report(
         raise
     spec = {"report_date": ctx.report_date}
     target = store.target(name)
-    audited_load(spark, report, ctx, target, OUTPUT_DDL[schema_name], spec, store, raise_errors=raise_errors)
+    report = _with_other_facilities(spark, report, target, OUTPUT_DDL[schema_name], spec, facilities)
+    facility_name = _facility_name(Tables(spark, source_dir), facilities)
+    audited_load(spark, report, ctx, target, OUTPUT_DDL[schema_name], spec, store, facility_name, raise_errors)
     return _ordered(read_partition(spark, target, OUTPUT_DDL[schema_name], spec), schema_name)
 
 
@@ -128,7 +149,7 @@ def load_daily_health_exchange_strict(
     return run_daily_report(spark, source_dir, name, run_date, facilities, root)
 
 
-def _run_monthly(spark, source_dir, name, plan, run_date, schema_name, root=None) -> DataFrame:
+def _run_monthly(spark, source_dir, name, plan, run_date, schema_name, facilities=None, root=None) -> DataFrame:
     store = Store.of(spark, root)
     month = previous_month(run_date)
     ctx = RunContext(job_id=name, run_date=run_date)
@@ -139,7 +160,9 @@ def _run_monthly(spark, source_dir, name, plan, run_date, schema_name, root=None
     except Exception as exc:  # a report that cannot even be planned still logs its failure
         log_rejected_run(spark, store, ctx, "export_data", error_text(exc))
         raise
-    audited_load(spark, report, ctx, target, OUTPUT_DDL[schema_name], spec, store)
+    report = _with_other_facilities(spark, report, target, OUTPUT_DDL[schema_name], spec, facilities)
+    facility_name = _facility_name(Tables(spark, source_dir), facilities)
+    audited_load(spark, report, ctx, target, OUTPUT_DDL[schema_name], spec, store, facility_name)
     return _ordered(read_partition(spark, target, OUTPUT_DDL[schema_name], spec), schema_name)
 
 
@@ -150,7 +173,7 @@ def load_monthly_average_visits(spark, source_dir, run_date=DEFAULT_RUN_DATE, ru
     def plan(t: Tables) -> DataFrame:
         return R.monthly_average_visits_for_run(t.episodes, run_date, run_ts, facilities)
 
-    return _run_monthly(spark, source_dir, "monthly_average_visits", plan, run_date, "monthly_average_visits")
+    return _run_monthly(spark, source_dir, "monthly_average_visits", plan, run_date, "monthly_average_visits", facilities)
 
 
 def load_monthly_lab_test_counts(spark, source_dir, run_date=DEFAULT_RUN_DATE, facilities=None):
@@ -159,27 +182,31 @@ def load_monthly_lab_test_counts(spark, source_dir, run_date=DEFAULT_RUN_DATE, f
     def plan(t: Tables) -> DataFrame:
         return R.monthly_lab_test_counts(t.lab_requisitions, t.lab_tests, run_date, facilities)
 
-    return _run_monthly(spark, source_dir, "monthly_lab_test_counts", plan, run_date, "monthly_lab_test_counts")
+    return _run_monthly(spark, source_dir, "monthly_lab_test_counts", plan, run_date, "monthly_lab_test_counts", facilities)
+
+
+NIGHT_DDL = "run_date date, batch bigint, job_id string"
+_WHOLE_NIGHT = "*"
+
+
+def _mark(spark: SparkSession, store: Store, run_date: dt.date, batch: int, job_id: str) -> None:
+    spark.createDataFrame([(run_date, batch, job_id)], NIGHT_DDL).coalesce(1).write.mode("append").parquet(store.log("nights"))
 
 
-def nightly_report_batch(spark, source_dir, run_date=DEFAULT_RUN_DATE, root=None, force: bool = False) -> DataFrame:
+def nightly_report_batch(spark, source_dir, run_date=DEFAULT_RUN_DATE, root=None) -> DataFrame:
     """Run every nightly report for ``run_date`` and return the night's reconciliation ledger.
 
-    A report already in the ledger for this run date is not loaded again (so a
-    restart finishes only what is left); a failing report is logged and the
-    others still run.
+    A night that was stopped goes on with the reports that it hadn't loaded; a finished
+    night is loaded anew. A failing report is logged and the others still run.
     """
     store = Store.of(spark, root)
     names = list(DAILY_REPORTS)
-    done = set()
-    if not force:
-        done = {
-            r.job_id
-            for r in read_ledger(spark, store)
-            .where((F.col("run_date") == F.lit(run_date)) & F.col("job_id").isin(names))
-            .select("job_id")
-            .collect()
-        }
+    marks = read_target(spark, store.log("nights"), NIGHT_DDL).where(F.col("run_date") == F.lit(run_date))
+    last = marks.groupBy("batch").agg(F.collect_set("job_id").alias("jobs")).orderBy(F.desc("batch")).first()
+    if last is None or _WHOLE_NIGHT in last.jobs:
+        batch, done = time.time_ns(), set()
+    else:
+        batch, done = last.batch, set(last.jobs)
     for name in names:
         if name in done:
             continue
@@ -187,6 +214,8 @@ def nightly_report_batch(spark, source_dir, run_date=DEFAULT_RUN_DATE, root=None
             run_daily_report(spark, source_dir, name, run_date, None, store.root)
         except Exception:  # logged by the audited load; the night goes on
             continue
+        _mark(spark, store, run_date, batch, name)
+    _mark(spark, store, run_date, batch, _WHOLE_NIGHT)
     ledger = read_ledger(spark, store).where((F.col("run_date") == F.lit(run_date)) & F.col("job_id").isin(names))
     matched = F.coalesce(F.col("source_rows") == F.col("destination_rows"), F.lit(False))
     return ledger.select("job_id", "run_date", "source_rows", "destination_rows", matched.alias("matched"))

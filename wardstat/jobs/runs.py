@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wardstat.jobs.store import Store
 from wardstat.operators import audit as A
 from wardstat.schemas import OUTPUT_DDL
-from wardstat.sinks.partitions import read_target
 from wardstat.sources.tables import Tables
 
 
@@ -28,18 +27,19 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str = "run
     rows.write.mode("append").parquet(path)
 
 
-def _write_ledger(spark: SparkSession, ledger: DataFrame, path: str) -> None:
-    """Keyed write: one row per (job_id, run_date), replacing the key's earlier row."""
-    ledger.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("job_id", "run_date").parquet(path)
+def _new_version(spark: SparkSession, ledger: DataFrame, folder: str) -> DataFrame:
+    """Write the ledger of one set of task runs as a version of its own and read it back."""
+    version = f"{folder}/v{time.time_ns()}"
+    ledger.write.mode("errorifexists").parquet(version)
+    return spark.read.schema(OUTPUT_DDL["ledger"]).parquet(version)
 
 
 def ledger_source_counts(spark: SparkSession, source_dir: str, root=None) -> DataFrame:
     """Per job and run date, the latest export attempt's row count, written to the ledger."""
     store = Store.of(spark, root)
     ledger = A.ledger_source_counts(Tables(spark, source_dir).task_runs)
-    path = store.target("task_ledger")
-    _write_ledger(spark, ledger, path)
-    return read_target(spark, path, OUTPUT_DDL["ledger"]).select("job_id", "run_date", "source_rows", "destination_rows")
+    columns = ledger.select("job_id", "run_date", "source_rows", "destination_rows")
+    return _new_version(spark, columns, store.target("task_ledger"))
 
 
 def ledger_update(spark: SparkSession, source_dir: str, root=None) -> DataFrame:
@@ -48,9 +48,7 @@ def ledger_update(spark: SparkSession, source_dir: str, root=None) -> DataFrame:
     runs = Tables(spark, source_dir).task_runs
     ledger = ledger_source_counts(spark, source_dir, store.root)
     updated = A.ledger_update(ledger, A.destination_counts(runs))
-    version = store.target(f"task_ledger_versions/v{time.time_ns()}")
-    updated.write.mode("errorifexists").parquet(version)
-    return spark.read.schema(OUTPUT_DDL["ledger"]).parquet(version)
+    return _new_version(spark, updated, store.target("task_ledger"))
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,19 +17,11 @@ from pyspark.sql import functions as F
 from wardstat.functions.dates import exact_ratio, in_day_range, month_end, ntz, previous_month, round_whole
 from wardstat.functions.json import json_text
 
-# Largest master table we broadcast to every task; bigger ones use a shuffle join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only for a side whose row count is checked to be small."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 # -- projections and filters ------------------------------------------------
 
 
@@ -129,11 +121,11 @@ def valid_master(master: DataFrame, key: str, cols: Sequence[str], valid_col: st
 
 
 def join_master(fact: DataFrame, master: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Inner equi-join to the valid master rows (checked-size broadcast).
+    """Inner equi-join to the valid master rows; Spark broadcasts a master that is small in bytes.
 
     Unmatched and NULL keys drop; a key listed twice pairs twice.
     """
-    return fact.join(bounded_broadcast(valid_master(master, key, cols)), key, "inner")
+    return fact.join(valid_master(master, key, cols), key, "inner")
 
 
 def join_aggregates(

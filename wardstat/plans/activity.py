@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.operators.relational import bounded_broadcast
 
 MEASURES = ["visit_count", "prescription_count", "lab_test_count", "admission_count", "discharge_count"]
 
@@ -39,7 +38,7 @@ def activity_rows(episodes, prescriptions, lab_requisitions, lab_tests, admissio
         prescriptions.where(valid & (F.col("is_autosave") == 0) & F.col("patient_id").isNotNull()),
         "entry_ts", "prescription_count",
     )
-    labs = lab_requisitions.where(valid).join(bounded_broadcast(_valid_keys(lab_tests, "test_code")), "test_code", "left_semi")
+    labs = lab_requisitions.where(valid).join(_valid_keys(lab_tests, "test_code"), "test_code", "left_semi")
     labs = _side(labs, "entry_ts", "lab_test_count")
     adm = _side(admissions.where(valid & F.col("admission_no").isNotNull()), "admit_ts", "admission_count")
     dis = _side(
@@ -47,7 +46,7 @@ def activity_rows(episodes, prescriptions, lab_requisitions, lab_tests, admissio
         "discharge_ts", "discharge_count",
     )
     paid = payments.where(valid & (F.col("payment_status") == 1))
-    paid = paid.join(bounded_broadcast(_valid_keys(payment_modes, "mode_id")), "mode_id", "left_semi")
+    paid = paid.join(_valid_keys(payment_modes, "mode_id"), "mode_id", "left_semi")
     receipts = _side(paid, "receipt_ts", None, F.col("amount"))
     return reduce(DataFrame.unionByName, [visits, rx, labs, adm, dis, receipts])
 

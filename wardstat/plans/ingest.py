@@ -40,8 +40,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.select(
         "*",
         is_object.alias("is_object"),
-        F.when(is_object, F.size(results)).cast("int").alias("result_count"),
-        F.from_json(first_element(results), USER_SCHEMA).alias("user"),
+        F.when(is_object & results.isNotNull(), F.size(results)).cast("int").alias("result_count"),
+        F.when(is_object, F.from_json(first_element(results), USER_SCHEMA)).alias("user"),
     )
 
 

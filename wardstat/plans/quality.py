@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.operators.relational import bounded_broadcast
 
 
 def _orphans(source_table: str, facts: DataFrame, key: str, master: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def _orphans(source_table: str, facts: DataFrame, key: str, master: DataFrame) -
     flags = master.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key_value")).agg(
         F.max(F.coalesce(F.col("is_valid") == 1, F.lit(False))).alias("any_valid")
     )
-    joined = per_key.join(bounded_broadcast(flags), "key_value", "left")
+    joined = per_key.join(flags, "key_value", "left")
     reason = (
         F.when(F.col("key_value").isNull(), F.lit("null_key"))
         .when(F.col("any_valid").isNull(), F.lit("unknown"))

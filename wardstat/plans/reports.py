@@ -274,6 +274,7 @@ def linked_records(care_context_log: DataFrame) -> DataFrame:
         & (F.col("status") == "1")
         & (F.col("is_valid") == 1)
         & (json_text("response_body", ["acknowledgement", "status"]) == "SUCCESS")
+        & is_valid_json("response_body")
     )
 
 

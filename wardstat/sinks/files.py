@@ -1,7 +1,7 @@
 """Staged CSV, bulk loads and load-time constraints.
 
-CSV is written and read with options that round-trip every value: NULL is the
-unquoted marker ``\\N`` while an empty string is ``""``, surrounding spaces
+CSV is written and read so that every value comes back: NULL is the unquoted marker
+``\\N``, text that looks like it gets one more backslash, while an empty string is ``""``, surrounding spaces
 are kept, and embedded quotes, commas, backslashes and line breaks are
 quoted. Timestamps carry all six fraction digits. A malformed staged line
 fails the read instead of being skipped.
@@ -34,7 +34,7 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""', "maxRecordsPerFile": "1000000"}
 READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
@@ -42,20 +42,35 @@ class NullConstraintError(ValueError):
     """A required column holds NULL; the load is refused."""
 
 
+def _map_text(df: DataFrame, pattern: str, change) -> DataFrame:
+    """Apply ``change`` to string values that match ``pattern``."""
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(*[
+        F.when(F.col(f"`{c}`").rlike(pattern), change(F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`")).alias(c) if c in text else F.col(f"`{c}`")
+        for c in df.columns
+    ])
+
+
+def _guarded(df: DataFrame) -> DataFrame:
+    """Put a backslash before text made of backslashes and an N, so that none equals the NULL marker."""
+    return _map_text(df, r"\A\\+N\z", lambda c: F.concat(F.lit("\\"), c))
+
+
 def csv_sink_header(df: DataFrame, path: str) -> None:
     """Replace the staging folder with the rows as CSV, with a header line."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("header", "true").csv(path)
+    _guarded(df).write.mode("overwrite").options(**WRITE_OPTIONS).option("header", "true").csv(path)
 
 
 def csv_sink_headerless(df: DataFrame, path: str) -> None:
     """Replace the folder with the rows as headerless CSV (bulk export)."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("header", "false").csv(path)
+    _guarded(df).write.mode("overwrite").options(**WRITE_OPTIONS).option("header", "false").csv(path)
 
 
 def csv_source(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = True) -> DataFrame:
     """Read staged CSV with a declared schema, by position; the header is never data."""
     schema = struct(schema) if isinstance(schema, str) else schema
-    return spark.read.schema(schema).options(**READ_OPTIONS).option("header", str(header).lower()).csv(path)
+    staged = spark.read.schema(schema).options(**READ_OPTIONS).option("header", str(header).lower()).csv(path)
+    return _map_text(staged, r"\A\\\\+N\z", lambda c: F.substring(c, 2, 2**31 - 1))
 
 
 def column_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:

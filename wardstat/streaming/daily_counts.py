@@ -26,13 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.functions.dates import ntz
-from wardstat.functions.json import json_text
-from wardstat.operators.relational import bounded_broadcast, valid_master
+from wardstat.functions.json import is_valid_json, json_text
+from wardstat.operators.relational import valid_master
 from wardstat.plans.reports import PLACEHOLDER_TOKEN_TEXT, RECORD_API_KEY, TOKEN_API_KEY
 
 DEFAULT_LATENESS = dt.timedelta(hours=2)
-# Data rows are keyed this far before their day, so they never run ahead of the arrival clock.
-_KEY_OFFSET = dt.timedelta(days=7)
+# Clock ticks are placed this far ahead of their time. No date that Spark can parse from the
+# sources lies beyond them, so only arrivals advance the clock, however a row is dated.
+_CLOCK_LEAD = dt.timedelta(days=8000 * 365)
 _FAR_FUTURE = "9999-12-31 00:00:00"
 
 
@@ -85,9 +86,9 @@ def closed_day_totals(
 
     Every arriving row yields a clock tick (event time = its arrival time); a
     qualifying row that arrived before its day closed also yields a data row
-    keyed by its day, placed ``_KEY_OFFSET`` earlier so it never advances the
-    clock. With the watermark delay raised by the same offset, a data row is
-    accepted exactly while the clock is before D + 1 day + lateness, and its
+    keyed by its day. Ticks are placed ``_CLOCK_LEAD`` ahead, so a data row never
+    advances the clock, even one dated in the future. With the watermark delay
+    raised by the same lead, a data row is accepted exactly while the clock is before D + 1 day + lateness, and its
     group is emitted exactly when the clock reaches it. Ticks feed the
     watermark and are dropped before the aggregation, so only (day, keys)
     groups hold state; the counting itself is Spark's partial/final aggregate.
@@ -97,15 +98,16 @@ def closed_day_totals(
     keep = F.coalesce(qualifies & (F.col(clock) < closes_at), F.lit(False))
     value_type = "bigint" if kind == "count" else "decimal(18,2)"
     tick = F.struct(
-        wall_instant(clock).alias("_event"), F.lit(False).alias("_data"),
+        F.timestamp_micros(F.unix_micros(wall_instant(clock)) + int(_CLOCK_LEAD.total_seconds()) * 1_000_000).alias("_event"),
+        F.lit(False).alias("_data"),
         *[F.lit(None).cast(stream.schema[k].dataType).alias(k) for k in keys],
         F.lit(None).cast(value_type).alias("_v"),
     )
     data = F.struct(
-        _day_instant(day, -_KEY_OFFSET).alias("_event"), F.lit(True).alias("_data"), *[F.col(k) for k in keys],
+        _day_instant(day).alias("_event"), F.lit(True).alias("_data"), *[F.col(k) for k in keys],
         value.cast(value_type).alias("_v"),
     )
-    delay = dt.timedelta(days=1) + lateness + _KEY_OFFSET
+    delay = dt.timedelta(days=1) + lateness + _CLOCK_LEAD
     rows = (
         stream.select(F.explode(F.when(keep, F.array(tick, data)).otherwise(F.array(tick))).alias("_r"))
         .select("_r.*")
@@ -114,7 +116,7 @@ def closed_day_totals(
     )
     measure = F.count("_v") if kind == "count" else F.sum("_v").cast("decimal(28,2)")
     totals = rows.groupBy("_event", *keys).agg(measure.alias(value_name))
-    return totals.select(_day_of_instant(F.col("_event"), _KEY_OFFSET).alias("report_date"), *keys, value_name)
+    return totals.select(_day_of_instant(F.col("_event")).alias("report_date"), *keys, value_name)
 
 
 def stream_daily_visits(episodes: DataFrame, lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
@@ -143,7 +145,7 @@ def stream_billing_by_mode(
     """Valid paid receipts summed per facility, closed day and valid mode name; late receipts dropped."""
     # Receipts pair with every valid mode row of their id; the arrival clock must
     # still see the receipts that pair with none, so they stay with a NULL pairing.
-    modes = bounded_broadcast(valid_master(payment_modes, "mode_id", ["mode_name"]).withColumn("_paired", F.lit(True)))
+    modes = valid_master(payment_modes, "mode_id", ["mode_name"]).withColumn("_paired", F.lit(True))
     named = payments.join(modes, "mode_id", "left")
     return closed_day_totals(
         named, clock="recorded_ts", event_ts="receipt_ts",
@@ -162,7 +164,7 @@ def stream_lab_tests(
     lab_requisitions: DataFrame, lab_tests: DataFrame, lateness: dt.timedelta = DEFAULT_LATENESS
 ) -> DataFrame:
     """Valid requisitions per facility, closed day and valid test (code, name)."""
-    tests = bounded_broadcast(valid_master(lab_tests, "test_code", ["test_name"]))
+    tests = valid_master(lab_tests, "test_code", ["test_name"])
     timed = lab_requisitions.withColumn("_event", wall_instant("entry_ts")).withWatermark(
         "_event", f"{int(lateness.total_seconds())} seconds"
     )
@@ -185,6 +187,7 @@ def stream_health_exchange(
     record = (
         (F.col("api_key") == RECORD_API_KEY) & (F.col("status") == "1") & (F.col("is_valid") == 1)
         & (json_text("response_body", ["acknowledgement", "status"]) == "SUCCESS")
+        & is_valid_json("response_body")
     )
     token = (
         (F.col("api_key") == TOKEN_API_KEY) & (F.col("status") == "1") & F.col("request_body").isNotNull()
