@@ -15,6 +15,7 @@ from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from wardstat.llm.storage import stored
 from wardstat.session import shared_root
 
 #: White space stripped from both ends of a line.
@@ -70,7 +71,7 @@ class LineIndex:
         and drops none elsewhere.
         """
         documents = documents.drop("n_lines", "n_dropped").withColumn("_text", F.xxhash64("text"))
-        lines = self._keyed_lines(documents.where("doc_id IS NOT NULL"))
+        lines = stored(self._keyed_lines(documents.where("doc_id IS NOT NULL")), "lines")
         new = lines.groupBy(*KEY).agg(F.min("doc_id").alias("first_doc"))
         for run in self.runs():
             new = new.join(run.hint("merge"), KEY, "left_anti")
