@@ -178,3 +178,35 @@ def test_history_copy_replaces_the_whole_target(spark, root, tmp_path):
     assert [(r.report_date.day, r.visit_count) for r in second.collect()] == [(2, 1)]
     ledger = read_ledger(spark, Store.of(spark)).where(F.col("job_id") == "outpatient_visit_history").collect()
     assert [(r.source_rows, r.destination_rows) for r in ledger] == [(1, 1)]
+
+
+def test_failed_history_copy_is_logged_and_keeps_the_target(spark, root, tmp_path, monkeypatch):
+    from wardstat.jobs import transfer
+
+    row = {"episode_no": 1, "facility_id": 1, "patient_id": 1, "entry_ts": ts("2025-02-01 09:00:00"),
+           "is_valid": 1, "recorded_ts": ts("2025-02-01 09:00:00")}
+    source = write_sources(spark, tmp_path / "v1", {"episodes": [row]})
+    target = transfer.load_outpatient_visit_history(spark, source)
+
+    def refuse(*args, **kwargs):
+        raise RuntimeError("bulk load refused")
+
+    monkeypatch.setattr(transfer, "bulk_load_csv", refuse)
+    with pytest.raises(RuntimeError):
+        transfer.load_outpatient_visit_history(spark, source)
+    store = Store.of(spark)
+    assert target.count() == 1
+    failures = spark.read.parquet(store.log("failure_log")).collect()
+    assert [(f.job_id, f.task_id) for f in failures] == [("outpatient_visit_history", "load_data")]
+    assert spark.read.parquet(store.log("alert_outbox")).count() == 1
+
+
+def test_reloaded_day_without_rows_is_emptied(spark, root):
+    from wardstat.jobs.late import reload_days
+
+    columns = "report_date date, facility_id bigint, prescription_count bigint"
+    days = spark.createDataFrame([(dt.date(2025, 2, 1),), (dt.date(2025, 2, 2),)], "report_date date")
+    loaded = [(dt.date(2025, 2, 1), 1, 5), (dt.date(2025, 2, 2), 1, 6)]
+    reload_days(spark, spark.createDataFrame(loaded, columns), "daily_prescriptions", days)
+    ledger = reload_days(spark, spark.createDataFrame(loaded[1:], columns), "daily_prescriptions", days)
+    assert sorted((r.report_date.day, r.source_rows, r.destination_rows) for r in ledger.collect()) == [(1, 0, 0), (2, 1, 1)]

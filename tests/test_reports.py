@@ -234,6 +234,14 @@ def test_repeated_rows_whole_row_and_copy_key_agree(spark):
     assert whole == keyed
 
 
+def test_rows_with_one_id_and_different_values_are_not_repeats(spark):
+    from wardstat.plans.quality import repeated_rows
+
+    rows = [{"receipt_no": 1, "mode_id": 5}, {"receipt_no": 1, "mode_id": 6}, {"receipt_no": 1, "facility_id": 5}]
+    found = repeated_rows("payments", make(spark, "payments", rows), "receipt_no").first()
+    assert (found.total_rows, found.distinct_rows, found.repeated_rows) == (3, 3, 0)
+
+
 def test_strict_cast_and_strict_json(spark):
     from pyspark.sql import functions as F
 

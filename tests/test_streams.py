@@ -95,3 +95,17 @@ def test_exchange_stream_closes_days_on_either_log_and_survives_restart(spark, t
     out = S.run_stream_health_exchange(spark, landing, target, ckpt).collect()
     got = sorted((r.report_date.day, r.facility_code, r.record_count, r.token_count) for r in out)
     assert got == [(1, "10", 2, 1), (2, " 10", 1, 1), (2, "10", 1, 1)]
+
+
+def test_exchange_logs_spread_over_different_numbers_of_files(spark, tmp_path):
+    landing, target, ckpt = (str(tmp_path / n) for n in ("landing", "target", "ckpt"))
+    days = [f"2025-01-0{d} 09:00:00" for d in range(1, 6)]
+    care = [{"log_id": i, "facility_code": "10", "entry_ts": ts(day), "api_key": "on-add_care_context", "status": "1",
+             "response_body": '{"acknowledgement":{"status":"SUCCESS"}}', "is_valid": 1} for i, day in enumerate(days)]
+    share = [{"log_id": i, "facility_code": "10", "entry_ts": ts(day), "api_key": "ON_PROFILE_SHARE_HIP", "status": "1",
+              "request_body": '{"tokenNumber":"0123"}'} for i, day in enumerate(days)]
+    for i, row in enumerate(care):
+        make(spark, "care_context_log", [row]).coalesce(1).write.parquet(f"{landing}/care_context_log/part={i:04d}")
+    make(spark, "profile_share_log", share).coalesce(1).write.parquet(f"{landing}/profile_share_log/part=0000")
+    out = S.run_stream_health_exchange(spark, landing, target, ckpt).collect()
+    assert sorted((r.report_date.day, r.record_count, r.token_count) for r in out) == [(d, 1, 1) for d in range(1, 5)]

@@ -18,7 +18,7 @@ from wardstat.plans import quality
 from wardstat.plans import reports as R
 from wardstat.schemas import OUTPUT_DDL, output_columns
 from wardstat.sinks.files import create_table_if_absent
-from wardstat.sinks.partitions import read_target
+from wardstat.sinks.partitions import empty_day_partitions, read_target
 from wardstat.sources.tables import Tables
 
 # Report job -> (source table whose late rows it misses, plan over a day range).
@@ -34,7 +34,7 @@ RELOAD_DDL = "job_id string, report_date date, source_rows bigint, destination_r
 def reload_days(spark: SparkSession, report: DataFrame, job_id: str, days: DataFrame, root=None) -> DataFrame:
     """Swap in the partitions of ``days`` (column report_date) from ``report``; ledger row per day.
 
-    Returns the ledger rows of those days as written.
+    A day that has no report rows any more is emptied. Returns the ledger rows of those days as written.
     """
     store = Store.of(spark, root)
     ddl = OUTPUT_DDL[job_id]
@@ -44,6 +44,9 @@ def reload_days(spark: SparkSession, report: DataFrame, job_id: str, days: DataF
     chosen = chosen.repartition(spark.sparkContext.defaultParallelism, "report_date").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         chosen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(target)
+        held = read_target(spark, target, ddl).select("report_date").distinct().join(days, "report_date", "left_semi")
+        without_rows = held.join(chosen.select("report_date").distinct(), "report_date", "left_anti")
+        empty_day_partitions(chosen, target, "report_date", [day for (day,) in without_rows.collect()])
         source = chosen.groupBy("report_date").agg(F.count(F.lit(1)).alias("source_rows"))
         loaded = read_target(spark, target, ddl).join(days, "report_date", "left_semi")
         dest = loaded.groupBy("report_date").agg(F.count(F.lit(1)).alias("destination_rows"))

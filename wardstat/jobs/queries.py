@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from wardstat.context import DEFAULT_RUN_DATE
+from wardstat.jobs.store import Store
 from wardstat.plans import activity, quality
 from wardstat.plans import reports as R
 from wardstat.sources.tables import Tables
@@ -16,8 +17,7 @@ AUDITED_TABLES = [
     "payments", "care_context_log", "profile_share_log", "user_payloads", "task_runs",
 ]
 
-
-# Source tables whose rows that agree on this never-NULL id are exact copies of each other.
+# The id by which the audit groups the rows of a table, together with a hash of all columns.
 COPY_KEYS = {
     "episodes": "episode_no",
     "prescriptions": "rx_id",
@@ -63,9 +63,12 @@ def daily_health_exchange_one_sided(spark, source_dir, run_date=DEFAULT_RUN_DATE
     return R.daily_health_exchange(t.care_context_log, t.profile_share_log, run_date, keep_one_sided=True)
 
 
-def care_context_response_quarantine(spark, source_dir) -> DataFrame:
-    """Record-linking callbacks with a NULL or non-JSON response body."""
-    return R.care_context_response_quarantine(Tables(spark, source_dir).care_context_log)
+def care_context_response_quarantine(spark, source_dir, root=None) -> DataFrame:
+    """Record-linking callbacks with a NULL or non-JSON response body, as written to their side table."""
+    rejected = R.care_context_response_quarantine(Tables(spark, source_dir).care_context_log)
+    side_table = Store.of(spark, root).target("care_context_quarantine")
+    rejected.write.mode("overwrite").parquet(side_table)
+    return spark.read.schema(rejected.schema).parquet(side_table)
 
 
 def facility_daily_activity(spark, source_dir) -> DataFrame:

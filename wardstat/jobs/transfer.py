@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.context import DEFAULT_RUN_DATE, RunContext
-from wardstat.jobs.audited import LoadOutcome, task_rows, write_ledger_row, write_outcome_logs
+from wardstat.jobs.audited import LoadOutcome, error_text, task_rows, write_ledger_row, write_outcome_logs
 from wardstat.jobs.store import Store
 from wardstat.operators.audit import destination_count
 from wardstat.plans import reports as R
@@ -35,32 +35,41 @@ def load_outpatient_visit_history(
 
     The target is partitioned by report_date; the reloaded days are swapped in
     when the write commits and days that no longer have rows are emptied, so a
-    failed run leaves the previous target intact.
+    failed run leaves the previous target intact, and logs a failure and an alert.
     """
     store = Store.of(spark, root)
     ctx = RunContext(job_id="outpatient_visit_history", run_date=run_date, loaded_at=loaded_at)
     ddl = OUTPUT_DDL["outpatient_visit_history"]
     target = store.target("outpatient_visit_history")
-    create_table_if_absent(spark, target, ddl, ["report_date"])
-    recount = R.outpatient_visit_history(Tables(spark, source_dir).episodes, ctx.load_ts).select(*HISTORY_EXPORT_COLUMNS)
-    staged = store.staging(ctx.job_id, run_date, "export")
-    observed = Observation(f"history-{id(recount)}")
-    csv_sink_headerless(recount.observe(observed, F.count(F.lit(1)).alias("rows")), staged)
-    exported = int(observed.get["rows"])
-    loaded = bulk_load_csv(
-        spark, staged, ddl, HISTORY_EXPORT_COLUMNS, defaults={"loaded_at": ctx.load_ts},
-        required=["report_date", "visit_count"],
-    )
-    replace_all_partitions(spark, loaded, target, ddl, "report_date")
-    dest = read_target(spark, target, ddl)
-    outcome = LoadOutcome(ctx.job_id, run_date, exported, dest.count())
-    write_ledger_row(spark, store, outcome)
-    tasks = [
-        ("create_table", None, None, None),
-        ("export_data", None, outcome.source_rows, None),
-        ("load_data", None, None, outcome.destination_rows),
-        ("compare_counts", None, outcome.source_rows, outcome.destination_rows),
-    ]
+    outcome = LoadOutcome(ctx.job_id, run_date, None, None)
+    tasks: list[tuple] = []
+    step = "create_table"
+    try:
+        create_table_if_absent(spark, target, ddl, ["report_date"])
+        tasks.append((step, None, None, None))
+        step = "export_data"
+        recount = R.outpatient_visit_history(Tables(spark, source_dir).episodes, ctx.load_ts).select(*HISTORY_EXPORT_COLUMNS)
+        staged = store.staging(ctx.job_id, run_date, "export")
+        observed = Observation(f"history-{id(recount)}")
+        csv_sink_headerless(recount.observe(observed, F.count(F.lit(1)).alias("rows")), staged)
+        outcome.source_rows = int(observed.get["rows"])
+        tasks.append((step, None, outcome.source_rows, None))
+        step = "load_data"
+        loaded = bulk_load_csv(
+            spark, staged, ddl, HISTORY_EXPORT_COLUMNS, defaults={"loaded_at": ctx.load_ts},
+            required=["report_date", "visit_count"],
+        )
+        replace_all_partitions(spark, loaded, target, ddl, "report_date")
+        dest = read_target(spark, target, ddl)
+        outcome.destination_rows = dest.count()
+        tasks.append((step, None, None, outcome.destination_rows))
+        step = "compare_counts"
+        write_ledger_row(spark, store, outcome)
+        tasks.append((step, None, outcome.source_rows, outcome.destination_rows))
+    except Exception as exc:  # the failing step is logged, then the error propagates
+        tasks.append((step, error_text(exc), outcome.source_rows, outcome.destination_rows))
+        write_outcome_logs(spark, store, task_rows(spark, ctx, tasks))
+        raise
     write_outcome_logs(spark, store, task_rows(spark, ctx, tasks), not outcome.matched)
     return dest
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def _orphans(source_table: str, facts: DataFrame, key: str, master: DataFrame) -> DataFrame:
     """Fact keys the master join would drop: NULL, unknown, or only invalid in the master."""
     per_key = facts.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("orphan_rows"))
@@ -68,11 +67,13 @@ def late_rows_missed(episodes, prescriptions, payments) -> DataFrame:
 def repeated_rows(table_name: str, df: DataFrame, copy_key: str | None = None) -> DataFrame:
     """total, distinct (NULL equal to NULL, text exact) and repeated row counts of one table.
 
-    When the table guarantees that rows equal in ``copy_key`` (never NULL) are
-    exact copies, distinct rows are distinct keys, and only the key is
-    shuffled instead of whole rows with their long text columns.
+    With a ``copy_key``, an id that tells almost all rows apart, rows are compared by that
+    id and a hash of all columns, so that long text columns aren't shuffled. Rows with one
+    id and different values still count as different.
     """
-    columns = [copy_key] if copy_key else df.columns
+    # A hash passes over NULLs, so it also takes which columns are NULL.
+    content = F.xxhash64(*df.columns, *(F.col(c).isNull() for c in df.columns)).alias("_content")
+    columns = [copy_key, content] if copy_key else df.columns
     groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),

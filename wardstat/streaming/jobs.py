@@ -1,7 +1,7 @@
 """Runnable streaming jobs: landed files in, append-only Parquet target out.
 
-Landed files are read as a stream one file per micro-batch, in the order they
-landed. Each job writes through a checkpoint, so it can be stopped and started
+A micro-batch takes all files that have landed since the one before, so rows that land
+together are judged by one clock, however many files and tables they are spread over. Each job writes through a checkpoint, so it can be stopped and started
 again and resumes without loss or duplicates; with ``available_now`` it
 processes everything landed so far and stops. Every job returns the target as
 it stands afterwards.
@@ -9,7 +9,6 @@ it stands afterwards.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.schemas import OUTPUT_DDL, source_schema
@@ -18,11 +17,10 @@ from wardstat.streaming import daily_counts as D
 from wardstat.streaming.user_ingest import stream_user_profiles
 
 
-def read_landed(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files landed for ``table``, in landing order."""
+def read_landed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    """A stream of the Parquet files landed for ``table``."""
     return (
         spark.readStream.schema(source_schema(table))
-        .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .parquet(f"{landing_dir.rstrip('/')}/{table}")
     )
@@ -87,5 +85,3 @@ def run_stream_user_ingest(spark, landing_dir, target, quarantine, checkpoint, a
     write_appends(loaded, target, f"{checkpoint.rstrip('/')}/users", available_now)
     write_appends(rejected, quarantine, f"{checkpoint.rstrip('/')}/quarantine", available_now)
     return _finish(spark, target, OUTPUT_DDL["user_profiles"])
-
-
