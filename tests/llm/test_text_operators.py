@@ -1,15 +1,18 @@
 """Small, made-up tables with odd rows, against brute force, round trips and known answers."""
 
+import itertools
 import os
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from wardstat.llm import contamination, extraction, fingerprints, language, lines, passages, quotes, similarity, tokens, urls
+from wardstat.llm.arrays import Words, text_chunks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DDL = "doc_id bigint, text string"
@@ -176,6 +179,37 @@ def test_contamination_survives_replaced_words(spark, odd_documents):
     assert set(got) == {(100, 1), (101, 1)} and (got[100, 1].start_word, got[100, 1].n_matched) == (2, 30)
 
 
+def test_contamination_finds_every_passage_that_counts():
+    # Made-up items; "other" stands for a replaced word.
+    def search(size, edits):
+        item = [f"q{k}" for k in range(size)]
+        block = contamination.Benchmark.of([1], [" ".join(item)], 13, 0.75)
+        texts = [" ".join(["a", "b", *("other" if k in gone else w for k, w in enumerate(item)), "c"]) for gone in edits]
+        data, offsets = next(text_chunks(pa.array(texts)))[2:]
+        return list(block.passages(Words(data, offsets, fold_case=True)))
+
+    def found(size, gone):
+        return [tuple(x[2:]) for x in search(size, [gone])]
+
+    assert found(19, {2, 9, 16}) == [(2, 19, 16)]
+    assert found(30, set(range(12, 18))) == [(2, 30, 24)]
+    assert found(30, set(range(8, 25))) == [] and found(3, {1}) == []
+    assert found(1, ()) == [(2, 1, 1)] and found(3, ()) == [(2, 3, 3)]
+    for size in range(5, 18):
+        most = size - min(13, -(-3 * size // 4))
+        every = list(itertools.combinations(range(size), most))
+        assert {text for text, *_ in search(size, every)} == set(range(len(every))), size
+
+
+def test_best_stretch_equals_brute_force():
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        same = rng.random(rng.integers(1, 30)) < 0.7
+        most = max((int(same[a:b].sum()) for a in range(len(same)) for b in range(a + 1, len(same) + 1) if 4 * same[a:b].sum() >= 3 * (b - a)), default=0)
+        first, last, matched = contamination.best_stretch(same, 0.75)
+        assert matched == most == same[first:last].sum() and 4 * matched >= 3 * (last - first)
+
+
 def test_conversations_from_quotes(spark):
     # Made-up messages; two threads begin with the same words.
     rows = [(1, "user", "Where is the key?"), (2, "bot", "> Where is the key?\nUnder the mat."), (5, "user", "Where is the key?"),

@@ -16,13 +16,20 @@ from pyspark.sql import DataFrame, functions as F
 
 from wardstat.llm.arrays import MULTIPLIERS, Words, mix, text_chunks
 
-#: Positions that count (1) and positions that are ignored (0). In any 13 words of which
-#: two were replaced, at least one of these masks still hits.
-MASKS = ("10101111", "1101111", "110100111", "110101101")
+#: Positions that count (1) and positions that are ignored (0). However the replaced words are
+#: spread, at least one of these masks hits if three quarters of a stretch are equal and these
+#: are 13 words or more, or three quarters of an item of five words or more.
+MASKS = ("1111", "10111", "11011", "11101", "110011")
+
+#: Items of fewer words have to be there without a replaced word.
+LEAST_EDITED = 5
 
 #: Benchmark items that are compared with the documents at once, to bound what is shared.
 BLOCK_ITEMS = 50_000
 
+#: Words that are compared at once, to bound a task's memory.
+COMPARED_WORDS = 2_000_000
+
 #: Bits of a seed hash that a table of flags tests before the seed is looked up.
 _FLAG_BITS = 22
 
@@ -47,7 +54,10 @@ def _within(bounds: np.ndarray, first: np.ndarray, span: int) -> tuple[np.ndarra
 
 @dataclass
 class Benchmark:
-    """Seeds and words of a block of benchmark items; items of fewer words than the shortest mask match as a whole."""
+    """Seeds and words of a block of benchmark items; items of fewer words than the shortest mask match as a whole.
+
+    ``needed`` is the number of equal words that each item asks for.
+    """
 
     item_ids: np.ndarray
     bounds: np.ndarray
@@ -55,7 +65,8 @@ class Benchmark:
     seeds: np.ndarray
     places: np.ndarray
     flags: np.ndarray
-    min_words: int
+    masks: list[str]
+    needed: np.ndarray
     min_share: float
 
     @classmethod
@@ -67,23 +78,30 @@ class Benchmark:
             hashes.append(words.hashes)
             ids_of.extend(ids[start:end])
         bounds, hashes = np.array(bounds), np.concatenate([*hashes, np.empty(0, np.uint64)])
-        seeds, places = [], []
-        for mask in MASKS:
+        sizes = np.diff(bounds)
+        needed = np.where(sizes < LEAST_EDITED, sizes, np.minimum(min_words, np.ceil(min_share * sizes - 1e-9))).astype(np.int64)
+        short = ["1" * size for size in range(1, min(map(len, MASKS))) if (sizes == size).any()]
+        seeds, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for mask in [*MASKS, *short]:
             own = _seeds(hashes, mask)
+            if not len(own):
+                continue
             first = np.arange(len(own))
-            keep = _within(bounds, first, len(mask))[1] if len(own) else np.empty(0, bool)
+            items, keep = _within(bounds, first, len(mask))
+            if mask in short:
+                keep &= sizes[items] == len(mask)
             seeds.append(own[keep])
             places.append(first[keep])
         seeds, places = np.concatenate(seeds), np.concatenate(places)
         order = np.argsort(seeds, kind="stable")
         flags = np.zeros(1 << _FLAG_BITS, bool)
         flags[seeds >> np.uint64(64 - _FLAG_BITS)] = True
-        return cls(np.array(ids_of, np.int64), bounds, hashes, seeds[order], places[order], flags, min_words, min_share)
+        return cls(np.array(ids_of, np.int64), bounds, hashes, seeds[order], places[order], flags, [*MASKS, *short], needed, min_share)
 
     def alignments(self, words: Words) -> np.ndarray:
         """Distinct (text, item, first word of the item as a position in the texts) with a common seed."""
         found = [np.empty((0, 3), np.int64)]
-        for mask in MASKS:
+        for mask in self.masks:
             seeds = _seeds(words.hashes, mask)
             first = np.flatnonzero(self.flags[seeds >> np.uint64(64 - _FLAG_BITS)])
             low, high = np.searchsorted(self.seeds, seeds[first]), np.searchsorted(self.seeds, seeds[first], "right")
@@ -98,33 +116,56 @@ class Benchmark:
             found.append(np.stack([np.repeat(texts, counts), items, np.repeat(first, counts) - (places - self.bounds[items])], 1))
         return np.unique(np.concatenate(found), axis=0)
 
-    def overlap(self, words: Words, text: int, item: int, start: int) -> tuple[int, int, int] | None:
-        """The best stretch of an alignment as (first word in the text, words, equal words), if it is long and alike enough."""
-        low, high = int(words.bounds[text]), int(words.bounds[text + 1])
-        length = int(self.bounds[item + 1] - self.bounds[item])
-        begin, end = max(start, low), min(start + length, high)
-        same = words.hashes[begin:end] == self.words[self.bounds[item] + begin - start : self.bounds[item] + end - start]
-        # Largest sum of +1 for equal and -2 for other words: it ends where the texts part.
-        total = np.r_[0, np.cumsum(np.where(same, 1, -2))]
-        gain = total - np.minimum.accumulate(total)
-        last = int(np.argmax(gain))
-        first = last - int(np.argmin(total[: last + 1][::-1]))
-        matched = int(same[first:last].sum())
-        if matched < min(self.min_words, length) or matched < self.min_share * (last - first):
-            return None
-        return begin + first - low, last - first, matched
+    def passages(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
+        """(text, item, first word in the text, words, equal words) of the best stretch of each alignment that has enough equal words."""
+        texts, items, starts = self.alignments(words).T
+        begins = np.maximum(starts, words.bounds[texts])
+        sizes = np.minimum(starts + np.diff(self.bounds)[items], words.bounds[texts + 1]) - begins
+        ends = np.cumsum(sizes)
+        at = 0
+        while at < len(texts):
+            until = max(at + 1, int(np.searchsorted(ends, ends[at] - sizes[at] + COMPARED_WORDS, "right")))
+            part = slice(at, until)
+            cuts = ends[part] - sizes[part] - (ends[at] - sizes[at])
+            place = np.repeat(begins[part] - cuts, sizes[part]) + np.arange(sizes[part].sum())
+            same = words.hashes[place] == self.words[place + np.repeat(self.bounds[items[part]] - starts[part], sizes[part])]
+            equal = np.add.reduceat(same, cuts, dtype=np.int64)
+            for k in np.flatnonzero(equal >= self.needed[items[part]]).tolist():
+                text, item, size = int(texts[at + k]), int(items[at + k]), int(sizes[at + k])
+                first, last, matched = best_stretch(same[cuts[k] : cuts[k] + size], self.min_share) if equal[k] < size else (0, size, size)
+                if matched >= self.needed[item]:
+                    yield text, item, int(begins[at + k] - words.bounds[text]) + first, last - first, matched
+            at = until
+
+
+def best_stretch(same: np.ndarray, min_share: float) -> tuple[int, int, int]:
+    """(start, end, equal words) of the stretch with the most equal words among those where they are ``min_share`` of all.
+
+    It starts and ends with an equal word.
+    """
+    equal = np.r_[0, np.cumsum(same)]
+    # A stretch has the share if this doesn't fall from its start to its end.
+    spare = equal - min_share * np.arange(len(equal))
+    highest = np.maximum.accumulate(spare[::-1])  # from each place on, the last place first
+    last = len(spare) - 1 - np.searchsorted(highest, spare - 1e-9)
+    first = int(np.argmax(equal[last] - equal))
+    inside = np.flatnonzero(same[first : last[first]])
+    if not len(inside):
+        return 0, 0, 0
+    return first + int(inside[0]), first + int(inside[-1]) + 1, len(inside)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, min_words: int = 13, min_share: float = 0.75) -> DataFrame:
     """Documents that hold a passage of a benchmark item.
 
     ``benchmark`` has ``item_id`` and ``text``. A passage counts if at least ``min_words``
-    words are equal (all, for a shorter item) and they are ``min_share`` of the stretch that
-    they span, so replaced words don't hide it. Case doesn't matter. Returns one row for each
+    words are equal (or ``min_share`` of the item, if that is less) and they are ``min_share``
+    of the stretch that they span, so replaced words don't hide it. Items of fewer than five
+    words count only word for word. Case doesn't matter. Returns one row for each
     document and item with the best stretch: ``doc_id``, ``item_id``, ``start_word`` (in the
-    document, from 0), ``n_words``, ``n_matched`` and ``item_words``. NULL and empty texts,
-    rows without an id, and items of fewer than seven words match nothing. Repeated rows
-    give one result.
+    document, from 0), ``n_words``, ``n_matched`` and ``item_words``. NULL and empty texts and
+    rows without an id match nothing. Repeated rows give one result. With less than the
+    default ``min_words`` or ``min_share``, some of the passages with replaced words can be missed.
 
     The documents are neither shuffled nor collected. The benchmark is compared in blocks of
     50,000 items at most, each shared with all tasks.
@@ -144,10 +185,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, min_words: in
                 docs = batch.column("doc_id").to_pylist()
                 for start, _, data, offsets in text_chunks(batch.column("text")):
                     words, out = Words(data, offsets, fold_case=True), []
-                    for text, item, place in block.alignments(words).tolist():
-                        if stretch := block.overlap(words, text, item, place):
-                            size = int(block.bounds[item + 1] - block.bounds[item])
-                            out.append((docs[start + text], int(block.item_ids[item]), *stretch, size))
+                    for text, item, *stretch in block.passages(words):
+                        size = int(block.bounds[item + 1] - block.bounds[item])
+                        out.append((docs[start + text], int(block.item_ids[item]), *stretch, size))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 6)],
                         ["doc_id", "item_id", "start_word", "n_words", "n_matched", "item_words"],
