@@ -12,9 +12,8 @@ from wardstat.llm import contamination, language, lines, queries, similarity, to
 from wardstat.llm.storage import stored
 from wardstat.session import share_package
 
-#: Languages that stay, and how sure the prediction has to be.
+#: Languages that stay.
 LANGUAGES = ("de", "en", "es", "fr")
-MIN_SCORE = 0.5
 
 
 def _like(documents: DataFrame, changed: DataFrame) -> DataFrame:
@@ -23,9 +22,13 @@ def _like(documents: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a known language and set ``lang`` to the predicted one."""
+    """Keep documents in a known language and set ``lang`` to the predicted one.
+
+    An unsure prediction is no reason to drop a text: short ones have low scores. Only texts
+    without letters and those in another language go.
+    """
     model = language.train_language_model(docs.where(~queries.held_out()))
-    found = language.predict_language(docs, model).where(F.col("lang_pred").isin(*LANGUAGES) & (F.col("score") >= MIN_SCORE))
+    found = language.predict_language(docs, model).where(F.col("lang_pred").isin(*LANGUAGES))
     return _like(docs, found.withColumn("lang", F.col("lang_pred")))
 
 

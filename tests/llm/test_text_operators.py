@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wardstat.llm import contamination, extraction, fingerprints, language, lines, passages, quotes, similarity, tokens, urls
 from wardstat.llm.arrays import Words, text_chunks
 
@@ -157,6 +158,13 @@ def test_languages_held_out(spark, data_root):
     assert [r.lang_pred == "und" for r in sorted(none)] == [True, True, True, False]
 
 
+def test_unsure_documents_stay_in_the_corpus(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    short = spark.createDataFrame([(-1, "a"), (-2, "12 !?"), (-3, None)], DDL)
+    kept = corpus_pipeline.identify_language(spark, documents.unionByName(short, allowMissingColumns=True), "")
+    assert [r.doc_id for r in kept.where("doc_id < 0").collect()] == [-1]
+
+
 def test_main_text_of_unseen_layouts():
     model = extraction.train_page_model(extraction.shipped_training_pages())
     page = """<title>No</title><script>var a = "<p>no</p>";</script><nav><a href=x>Menu</a></nav><article><h1>Title &amp; more</h1>
