@@ -228,6 +228,15 @@ def test_conversations_from_quotes(spark):
         (5, 1, 6, 5, "In the shed."), (5, 2, 7, 6, "Thanks!"), (8, 0, 8, None, ""), (9, 0, 9, None, "Hm.")]
 
 
+def test_whole_passages_decide_who_is_answered(spark):
+    # Made-up messages: later ones repeat single lines of the first.
+    rows = [(1, "Hello all,\nthe pump is broken.\nRegards"), (2, "Hello all,\nlunch is ready."), (3, "It rains.\nRegards"), (4, "the pump is broken."),
+            (5, "> Hello all,\n> the pump is broken.\n> Regards\nI'll fix it."), (6, "> Hello all,\nHi!\n> the pump is broken.\nAgain?\n> Regards\nBye"),
+            (7, "> the pump is broken.\n> Regards\nStill?"), (8, "> lunch is ready.\n> Bring a friend.\nYes"), (9, "> > Hello all,\n> > lunch is ready.\n> unknown\nNo")]
+    got = quotes.link_replies(spark.createDataFrame(rows, "message_id bigint, text string")).collect()
+    assert {r.message_id: r.reply_to for r in got} == {5: 1, 6: 1, 7: 1, 8: 2, 9: 2}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DDL)
     vocabulary = tokens.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

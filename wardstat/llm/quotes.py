@@ -1,13 +1,19 @@
 """Conversations from messages that quote each other.
 
-Replies repeat what they answer behind ``>`` marks. Each quoted line is hashed after
-normalising and linked to the latest earlier message that wrote the line itself; the
-message that accounts for most of the quoted text is the one replied to. Following these
-links gives whole conversations, which are returned without the quotes.
+Replies repeat what they answer behind ``>`` marks. Each quoted passage is hashed as a whole
+after normalising and linked to the latest earlier message that wrote the same run of lines;
+only passages that were edited are looked up line by line. The message that accounts for most
+of the quoted text is the one replied to. Following these links gives whole conversations,
+which are returned without the quotes.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from hashlib import blake2b
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from wardstat.llm.bands import band_of, band_starts
@@ -24,22 +30,91 @@ def quote_level(line: Column) -> Column:
     return (F.length(marks) - F.length(F.translate(marks, ">", ""))).cast("int")
 
 
-def normalised(line: Column) -> Column:
-    """A line without quote marks, lower-cased, with single spaces."""
-    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, MARKS, "")), r"\s+", " "))
-
-
 def without_quotes(text: Column) -> Column:
     """The lines that a message adds itself, without empty lines around quotes."""
     own = F.filter(F.split(F.coalesce(text, F.lit("")), "\r?\n"), lambda line: quote_level(line) == 0)
     return F.trim(F.array_join(own, "\n"), F.lit(" \n\t\r"))
 
 
+#: A quoted run of lines. ``part`` numbers the passages of a message; WHOLE stands for all of a level's passages together.
+QUOTED = "message_id bigint, level int, part int, n int, size bigint, line bigint"
+WHOLE = -1
+
+
+def _hashed_lines(text: str, known: dict[str, tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """(quote level, hash, characters) of each line with text; case and white space don't matter."""
+    for raw in text.split("\n"):
+        if raw not in known:
+            marks = re.match(MARKS, raw)
+            words = " ".join(raw[marks.end() if marks else 0 :].lower().split())
+            code = int.from_bytes(blake2b(words.encode(), digest_size=8).digest(), "little", signed=True)
+            known[raw] = (marks[0].count(">") if marks else 0, code, len(words))
+        if known[raw][2]:
+            yield known[raw]
+
+
+def _run(lines: list[int]) -> int:
+    """The hash of consecutive lines."""
+    return lines[0] if len(lines) == 1 else hash(tuple(lines))
+
+
+def _quoted(messages: DataFrame, single: bool = False) -> DataFrame:
+    """The quoted passages of each message, or with ``single`` their lines one by one."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out, known = [], {}
+            for message, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                parts, before = [], 0
+                for level, code, size in _hashed_lines(text or "", known):
+                    if level and level != before:
+                        parts.append((level, []))
+                    if level:
+                        parts[-1][1].append((code, size))
+                    before = level
+                levels = {}
+                for part, (level, lines) in enumerate(parts):
+                    levels.setdefault(level, []).append(lines)
+                    for run in [[line] for line in lines] if single else [lines]:
+                        out.append((message, level, part, len(run), sum(size for _, size in run), _run([code for code, _ in run])))
+                for level, passages in levels.items():
+                    if len(passages) > 1 and not single:
+                        run = [line for lines in passages for line in lines]
+                        out.append((message, level, WHOLE, len(run), sum(size for _, size in run), _run([code for code, _ in run])))
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 6, kinds)], ["message_id", "level", "part", "n", "size", "line"])
+
+    return messages.mapInArrow(find, QUOTED)
+
+
+def _written(messages: DataFrame, lengths: list[int]) -> DataFrame:
+    """The runs of so many lines that each message wrote itself."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, runs, known = [], [], {}
+            for message, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                own = [code for level, code, _ in _hashed_lines(text or "", known) if not level]
+                found = {_run(own[k : k + n]) for n in lengths for k in range(len(own) - n + 1)}
+                ids.extend([message] * len(found))
+                runs.extend(found)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(runs, pa.int64())], ["message_id", "line"])
+
+    return messages.mapInArrow(find, "message_id bigint, line bigint")
+
+
+def _sources(messages: DataFrame, quoted: DataFrame, starts: list[int]) -> DataFrame:
+    """The quoted runs that an earlier message wrote, with the latest such message as ``source``."""
+    lengths = sorted(row.n for row in quoted.select("n").distinct().collect())
+    written = stored(_written(messages, lengths), "written").withColumn("level", F.lit(0))
+    return _latest_before(quoted.unionByName(written, allowMissingColumns=True), starts)
+
+
 def _latest_before(lines: DataFrame, starts: list[int]) -> DataFrame:
-    """For each quoted line, the latest earlier message that wrote the same line.
+    """For each quoted run of lines, the latest earlier message that wrote the same run.
 
-    A line may be in a large part of all messages, so each one is looked up within a band
-    of message ids, and what the bands before hold comes from one row per line and band.
+    A run may be in a large part of all messages, so each one is looked up within a band
+    of message ids, and what the bands before hold comes from one row per run and band.
     """
     lines = lines.withColumn("band", band_of(F.col("message_id"), starts))
     wrote = F.when(F.col("level") == 0, F.col("message_id"))
@@ -55,16 +130,24 @@ def _latest_before(lines: DataFrame, starts: list[int]) -> DataFrame:
 def link_replies(messages: DataFrame) -> DataFrame:
     """``message_id`` and ``reply_to`` of every message whose quotes lead to an earlier message.
 
-    Lines of the outermost quote level decide. The message that wrote most of their
-    characters wins, then the later one. Smaller ids count as earlier.
+    The outermost quote level decides. A message that wrote all that is quoted there, in the
+    same order, wins; else the one that wrote most characters of its passages, then the later
+    one. Smaller ids count as earlier.
     """
     messages = messages.where("message_id IS NOT NULL").selectExpr("CAST(message_id AS bigint) AS message_id", "text")
-    lines = messages.select("message_id", F.explode(F.split("text", "\r?\n")).alias("raw"))
-    lines = lines.select("message_id", quote_level(F.col("raw")).alias("level"), normalised(F.col("raw")).alias("words")).where("words <> ''")
-    lines = lines.select("message_id", "level", F.xxhash64("words").alias("line"), F.length("words").alias("size"))
-    found = _latest_before(lines, band_starts(messages, "message_id") or [0])
-    votes = found.groupBy("message_id", "level", "source").agg(F.sum("size").alias("size"))
-    best = F.max(F.struct((-F.col("level")).alias("outer"), "size", "source"))
+    starts = band_starts(messages, "message_id") or [0]
+    quoted = stored(_quoted(messages), "quoted")
+    found = stored(_sources(messages, quoted, starts), "sources")
+    # Passages that nobody wrote as they are, unless the level or one further out is settled.
+    reached = found.groupBy("message_id").agg(F.min(F.struct("level", "part")).alias("top"))
+    passage = ["message_id", "level", "part"]
+    edited = quoted.where(f"part <> {WHOLE} AND n > 1").join(found, passage, "left_anti").join(reached, "message_id", "left")
+    edited = stored(edited.where(f"top IS NULL OR level < top.level OR level = top.level AND top.part <> {WHOLE}").select(*passage).distinct(), "edited")
+    if not edited.isEmpty():
+        single = _quoted(messages.join(edited, "message_id", "left_semi"), single=True).join(edited, passage, "left_semi")
+        found = found.unionByName(_sources(messages, stored(single, "lines"), starts))
+    votes = found.groupBy("message_id", "level", (F.col("part") == WHOLE).alias("whole"), "source").agg(F.sum("size").alias("size"))
+    best = F.max(F.struct((-F.col("level")).alias("outer"), "whole", "size", "source"))
     return votes.groupBy("message_id").agg(best.alias("best")).selectExpr("message_id", "best.source AS reply_to")
 
 
