@@ -176,6 +176,17 @@ def test_main_text_of_unseen_layouts():
     assert [extraction.main_text(p, model) for p in (None, "", "<!-- open", "<script>x")] == [""] * 4
 
 
+@pytest.mark.parametrize("markup", ['<svg class="icon"/>', "<math/>", "<svg>", "<object data=x>", "<noscript>", "<iframe src=x>", "<template>", "<svg><title>no</title></svg>", "<svg-icon>"])
+def test_markup_inside_an_article_hides_no_text(markup):
+    page = f"<article><p>One {markup}two.</p><p>Three.</p><svg><path/></svg><p>Four.</p></article>"
+    assert " ".join(block.text for block in extraction.leaf_blocks(page)) == "One two. Three. Four."
+
+
+def test_formulas_stay_in_their_sentence():
+    page = "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p><script>if (a</b>c) {}</script><style>p {}"
+    assert [block.text for block in extraction.leaf_blocks(page)] == ["So x=2 holds."]
+
+
 def test_contamination_survives_replaced_words(spark, odd_documents):
     rng = random.Random(5)
     item = [f"q{k}" for k in range(30)]

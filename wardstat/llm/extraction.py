@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, functions as F
 
 from wardstat.llm.labelled_pages import LABEL, labelled_pages
 
-#: Comments and declarations, elements whose content isn't text, and tags.
+#: Comments and declarations, elements whose content isn't text, and tags. Only scripts and styles
+#: run to the end of the page if nothing closes them.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|svg|iframe|object|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
+    r"|<(?P<raw>script|style)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<unseen>template|svg|iframe)(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+(?<!/)>(?:(?!<(?P=unseen)[\s/>]).)*?</(?P=unseen)\s*>"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
@@ -31,7 +33,9 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 #: Elements that flow inside a line of text and don't end a block.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr br".split()
+    "strike strong sub sup time tt u var wbr br "
+    "math semantics annotation mrow mi mn mo ms mtext mspace mfrac msqrt mroot mstyle merror mpadded mphantom menclose maction "
+    "msub msup msubsup munder mover munderover mmultiscripts mprescripts none mtable mtr mtd svg".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening tag of the same kind ends.
@@ -76,18 +80,18 @@ def leaf_blocks(page: str) -> list[Block]:
             parts.append(page[at : match.start()])
             linked += links * (match.start() - at)
         at = match.end()
-        name = match[3]
+        name = match["name"]
         if name is None:
             continue
         name = name.lower()
-        if name == "br":
+        if name in ("br", "annotation"):
             parts.append(" ")
         if name in _INLINE:
-            links = max(0, links + (-1 if match[2] else 1)) if name == "a" else links
+            links = max(0, links + (-1 if match["end"] else 1)) if name == "a" else links
             continue
         end_block()
         links = 0
-        if match[2]:
+        if match["end"]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == name:
                     del stack[depth:]
@@ -98,7 +102,7 @@ def leaf_blocks(page: str) -> list[Block]:
         if stack and stack[-1][0] in _CLOSES.get(name, ()):
             stack.pop()
         if name not in _VOID:
-            names = " ".join(_NAMES.findall(match[4])).lower()
+            names = " ".join(_NAMES.findall(match["attributes"])).lower()
             stack.append((name, tuple(_singular(word) for word in re.findall(r"[a-z]+", names))))
     if at < len(page):
         parts.append(page[at:])
