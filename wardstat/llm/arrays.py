@@ -70,11 +70,12 @@ class Words:
     """The words of a chunk of texts.
 
     ``hashes`` has one 64-bit hash per word, ``starts`` and ``ends`` the words' byte
-    positions, and ``bounds`` the index of each text's first word, plus the end.
+    positions, and ``bounds`` the index of each text's first word, plus the end. ``space``
+    flags the bytes that separate words.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, fold_case: bool = False):
-        word = ~SPACE[data]
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, space: np.ndarray = SPACE):
+        word = ~space[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[offsets] = True
         before = np.empty_like(word)

@@ -7,9 +7,12 @@ per input row unless its docstring says otherwise.
 
 from __future__ import annotations
 
+import os
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wardstat.llm import contamination, extraction, fingerprints, language, lines, passages, similarity, tokens, urls
+from wardstat.llm import contamination, extraction, fingerprints, language, lines, manifest, passages, phrases, similarity, token_files, tokens, urls
 from wardstat.session import share_package
 
 #: URL rules of the crawl, as host and path.
@@ -97,3 +100,38 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold a passage of which benchmark item; one row for each such pair."""
     return contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each document in the hash tree of its source, and a test that finds changed texts.
+
+    In a fifth of the documents, by the CRC-32 of their id, the text is folded to lower case
+    before the root is computed anew from its leaf and the siblings of the original tree.
+    """
+    documents = _table(spark, folder, "documents")
+    columns = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    leaves = documents.select(
+        "doc_id", "source", manifest.leaf_hash(*columns, F.col("text")).alias("leaf"),
+        F.when(changed, manifest.leaf_hash(*columns, lower)).alias("changed"))
+    proofs = manifest.build_manifest(leaves, "source", "doc_id", ["changed"]).proofs()
+    folded = manifest.fold(F.coalesce("item.changed", "leaf"), F.col("path"))
+    found = proofs.select("item.doc_id", "leaf", "subroot", "root", manifest.proof_hash(F.col("path")).alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_archive(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as bit-packed token ids, read the files back, and return where each document lies.
+
+    ``tokenizer`` is a definition file of the tokenizers library, by default the byte-level one in the
+    folder that TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        files = token_files.write_token_files(_table(spark, folder, "documents"), file.read())
+    return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of two to five words in each language of the documents."""
+    return phrases.collocations(_table(spark, folder, "documents"))
