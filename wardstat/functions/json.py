@@ -16,7 +16,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-STRICT = {"allowSingleQuotes": "false"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_valid_json(body: Column | str) -> Column:
@@ -24,7 +24,8 @@ def is_valid_json(body: Column | str) -> Column:
 
     Spark's parser stops after the first value, so the text is parsed inside an array
     and inside an object: text behind the value breaks the first, a closing bracket
-    that would end the array early breaks the second. A repeated key stays valid.
+    that would end the array early breaks the second. A repeated key stays valid; ``NaN`` and
+    ``Infinity`` outside of text are not.
     """
     b = _col(body)
     listed = F.from_json(F.concat(F.lit("["), b, F.lit("]")), "array<string>", STRICT)

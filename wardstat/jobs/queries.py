@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardstat.context import DEFAULT_RUN_DATE
 from wardstat.jobs.store import Store
-from wardstat.plans import activity, quality
+from wardstat.plans import activity, documents, feeds, inpatients, outpatients, quality
 from wardstat.plans import reports as R
 from wardstat.sources.tables import Tables
 
@@ -109,3 +110,70 @@ def monthly_billing_by_mode(spark, source_dir, run_date=DEFAULT_RUN_DATE) -> Dat
     """Last month's valid paid receipts per facility and valid mode name."""
     t = Tables(spark, source_dir)
     return R.monthly_billing_by_mode(t.payments, t.payment_modes, run_date)
+
+
+def inpatient_daily_census(spark, source_dir, start_date=None, end_date=None) -> DataFrame:
+    """Inpatients of each facility at midnight, for every day on which it holds any."""
+    admissions = Tables(spark, source_dir).admissions
+    if start_date is None or end_date is None:
+        low, high = quality.data_day_range(admissions, "admit_ts")
+        if low is None:
+            low = high = DEFAULT_RUN_DATE
+        start_date, end_date = start_date or low, end_date or high
+    return inpatients.inpatient_daily_census(admissions, start_date, end_date)
+
+
+def readmissions_within_30_days(spark, source_dir) -> DataFrame:
+    """Discharges per facility and month, and how many patients were admitted again within 30 days."""
+    admissions = Tables(spark, source_dir).admissions
+    return inpatients.readmissions_within_30_days(admissions, admissions.agg(F.max("admit_ts")).first()[0])
+
+
+def inpatient_outcomes(spark, source_dir) -> DataFrame:
+    """How inpatient stays end and how long they last, per facility and month."""
+    return inpatients.inpatient_outcomes(Tables(spark, source_dir).admissions)
+
+
+def silent_hospital_feeds(spark, source_dir, min_days: int = 3) -> DataFrame:
+    """Stretches of days on which a valid facility sent no row to a source."""
+    t = Tables(spark, source_dir)
+    sources = {name: (getattr(t, name), "entry_ts") for name in ("episodes", "prescriptions", "lab_requisitions")}
+    return feeds.silent_hospital_feeds(t.facilities, sources | {"payments": (t.payments, "receipt_ts")}, min_days)
+
+
+def record_linking_failures(spark, source_dir) -> DataFrame:
+    """Why record linking fails, per facility code and day."""
+    return feeds.record_linking_failures(Tables(spark, source_dir).care_context_log)
+
+
+def diagnosis_surge_alerts(spark, source_dir, min_cases: int = 3) -> DataFrame:
+    """Facility days on which a diagnosis is far more frequent than in the days before."""
+    prescriptions = Tables(spark, source_dir).prescriptions
+    return documents.diagnosis_surge_alerts(prescriptions, quality.data_day_range(prescriptions, "entry_ts")[0], min_cases)
+
+
+def monthly_drug_usage(spark, source_dir, root=None) -> DataFrame:
+    """Drugs prescribed per facility and month; prescriptions with an unreadable document go to a side table."""
+    prescriptions = Tables(spark, source_dir).prescriptions
+    documents.unreadable_prescriptions(prescriptions).write.mode("overwrite").parquet(Store.of(spark, root).target("prescription_quarantine"))
+    return documents.monthly_drug_usage(prescriptions)
+
+
+def new_and_returning_patients(spark, source_dir) -> DataFrame:
+    """Outpatients per facility and month, split into new and returning ones."""
+    return outpatients.new_and_returning_patients(Tables(spark, source_dir).episodes)
+
+
+def outpatient_visit_forecast(spark, source_dir, as_of=None) -> DataFrame:
+    """Expected visits of each facility in the week from ``as_of`` on, by default the last week of the table."""
+    episodes = Tables(spark, source_dir).episodes
+    if as_of is None:
+        last = quality.data_day_range(episodes, "entry_ts")[1] or DEFAULT_RUN_DATE
+        as_of = last - dt.timedelta(days=6)
+    return outpatients.outpatient_visit_forecast(episodes, as_of)
+
+
+def lab_workload_by_facility_name(spark, source_dir) -> DataFrame:
+    """Lab requisitions per day and facility, named from the valid master."""
+    t = Tables(spark, source_dir)
+    return R.lab_workload_by_facility_name(t.lab_requisitions, t.lab_tests, t.facilities)

@@ -68,6 +68,7 @@ def reference_sql(name: str, run_date: dt.date = DEFAULT_RUN_DATE, **extra: str)
         "activity_rows": _fragment("activity_rows"),
         "latest_counts": _fragment("latest_counts"),
         "parsed_payloads": _fragment("parsed_payloads"),
+        "saved_prescriptions": _fragment("saved_prescriptions"),
     }
     text = (SQL_DIR / f"{name}.sql").read_text()
     nested = {

@@ -171,6 +171,16 @@ def monthly_lab_test_counts(reqs: DataFrame, lab_tests: DataFrame, run_date: dt.
     return out.select("year", "month", "facility_id", "test_code", "test_name", "test_count")
 
 
+def lab_workload_by_facility_name(reqs: DataFrame, lab_tests: DataFrame, facility_master: DataFrame) -> DataFrame:
+    """Valid requisitions of valid tests per day and valid facility, over all history, named from the master."""
+    keys = [F.to_date("entry_ts").alias("report_date"), "facility_id", "test_code"]
+    per_code = filter_flags(reqs, is_valid=1).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    known = per_code.join(filter_flags(lab_tests, is_valid=1), "test_code", "left_semi")
+    per_day = known.groupBy("report_date", "facility_id").agg(F.sum("n").alias("requisition_count"))
+    named = join_master(per_day, facility_master, "facility_id", ["facility_name"])
+    return named.select("report_date", "facility_id", "facility_name", "requisition_count")
+
+
 # -- admissions and discharges ----------------------------------------------
 
 
