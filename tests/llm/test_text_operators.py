@@ -255,3 +255,28 @@ def test_empty_tables(spark):
                    fingerprints.with_next(none, ["text"]), contamination.find_contamination(none, spark.createDataFrame([], "item_id bigint, text string")),
                    quotes.build_conversations(spark.createDataFrame([], "message_id bigint, role string, text string"))):
         assert result.count() == 0
+
+
+def test_repeated_lines_take_time_in_proportion(spark):
+    """Two copies of a text of 200,000 lines; a search per line through all dropped ones would take hours."""
+    text = "\n".join(f"a made-up line {k}" for k in range(200_000))
+    got = lines.drop_repeated_lines(spark.createDataFrame([(1, text), (2, text)], DDL)).select("doc_id", "n_lines", "n_dropped", F.length("text")).collect()
+    assert sorted(map(tuple, got)) == [(1, 200_000, 0, len(text)), (2, 200_000, 200_000, 0)]
+
+
+def test_url_filter_works_after_observed_metrics(spark):
+    from pyspark.sql import Observation
+
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    model = urls.train_url_model(urls.shipped_labels(spark))
+    judged = urls.judge_urls(spark.createDataFrame([("http://a.example.org/x",), (None,)], "url string"), model)
+    assert seen.get["n"] == 3 and judged.repartition(2).count() == 2 and {r.verdict for r in judged.collect()} <= {"allow", "block"}
+
+
+def test_pipeline_keeps_documents_that_only_share_a_short_item(spark, tmp_path):
+    """Made-up benchmark items: one word, which occurs anywhere, and a sentence."""
+    item = "which of the seven rivers in this invented land runs north before it meets the sea"
+    spark.createDataFrame([(1, "Yes"), (2, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    documents = spark.createDataFrame([(1, "Yes we walked to the river"), (2, f"He asked {item} and left"), (3, None)], DDL)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, documents, str(tmp_path)).collect()) == [1, 3]

@@ -118,11 +118,15 @@ def train_machines(x: np.ndarray, labels: list[str], penalty: float = 1e-3, step
 
 @dataclass
 class LanguageModel:
-    families: PairwiseMachines
+    """The machines for families and for the languages of each; without families it knows no language."""
+
+    families: PairwiseMachines | None
     languages: dict[str, PairwiseMachines]
 
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[list[str], np.ndarray]:
         """Most likely language and its score for each text of a chunk of UTF-8 bytes."""
+        if self.families is None:
+            return ["und"] * (len(offsets) - 1), np.zeros(len(offsets) - 1)
         machines = [self.families, *self.languages.values()]
         weights = np.concatenate([m.weights for m in machines], axis=1)
         margins = np.zeros((len(offsets) - 1, weights.shape[1]))
@@ -149,12 +153,13 @@ def train_language_model(labelled: DataFrame, per_language: int = 300) -> Langua
 
     Fits on about ``per_language`` documents of each language, chosen by a hash of their
     doc_id, so the sample is bounded whatever the size of the table. Their n-gram
-    frequencies are computed on the executors; the driver gets 16 KB per sampled document.
+    frequencies are computed on the executors; the driver gets 16 KB per sampled document. Without
+    a labelled row, every prediction is ``und``.
     """
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled document to learn from")
+        return LanguageModel(None, {})
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     chosen = None
     for language, count in counts.items():

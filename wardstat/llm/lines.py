@@ -82,19 +82,19 @@ class LineIndex:
             dropped = known if dropped is None else dropped.unionAll(known)
         self._compact()
         by_document = dropped.groupBy("doc_id", "_text").agg(F.collect_set("line_no").alias("_dropped"))
-        return self._without(documents.join(by_document, ["doc_id", "_text"], "left"), documents.columns)
+        split = documents.withColumn("_lines", lines_of(F.col("text"))).drop("text")
+        return self._without(split.join(by_document, ["doc_id", "_text"], "left"), documents.columns)
 
     @staticmethod
     def _without(documents: DataFrame, columns: list[str]) -> DataFrame:
-        """Drop the lines numbered in ``_dropped``."""
-        lines = lines_of(F.col("text"))
-        some = F.col("_dropped").isNotNull()
-        kept = F.filter(lines, lambda line, i: ~F.array_contains("_dropped", i))
-        text = F.when(some, F.array_join(kept, "\n")).otherwise(F.coalesce("text", F.lit("")))
+        """Drop the lines numbered in ``_dropped`` from ``_lines``."""
+        count = F.size("_lines")
+        numbers = F.array_except(F.sequence(F.lit(0), count - 1), F.coalesce("_dropped", F.array().cast("array<int>")))
+        kept = F.transform(numbers, lambda i: F.get(F.col("_lines"), i))
         return documents.select(
-            *(text.alias(c) if c.lower() == "text" else F.col(f"`{c}`") for c in columns if c != "_text"),
-            F.size(lines).cast("long").alias("n_lines"),
-            F.when(some, F.size(lines) - F.size(kept)).otherwise(0).cast("long").alias("n_dropped"),
+            *(F.array_join(kept, "\n").alias(c) if c.lower() == "text" else F.col(f"`{c}`") for c in columns if c != "_text"),
+            count.cast("long").alias("n_lines"),
+            (count - F.size(numbers)).cast("long").alias("n_dropped"),
         )
 
     def _compact(self) -> None:

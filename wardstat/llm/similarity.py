@@ -29,6 +29,7 @@ from wardstat.llm.storage import stored
 REGION_POINTS = 8_000
 
 _SHARE = np.dtype([("key", "<u4"), ("point", "<u8")])
+_TALLY = np.dtype([("point", "<u8"), ("shared", "<u4")])
 _ENTRY = np.dtype([("key", "<u8"), ("point", "<u8"), ("size", "<u4"), ("points", "<u4")])
 
 
@@ -140,10 +141,20 @@ def near_groups(documents: DataFrame, size: int = 5, percent: int = 75) -> DataF
         order, low, high = group_range(keys, entries["point"])
         points = entries["point"][order][low != high]
         points, counts = np.unique(points, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(points.view(np.int64)), pa.array(counts.astype(np.int64))], ["point", "shared"])
-
-    shared = exchange(documents.mapInArrow(shares, PACKED)).mapInArrow(count_shared, "point bigint, shared bigint")
-    shared = shared.groupBy("point").agg(F.sum("shared").alias("shared"))
+        tallies = np.empty(len(points), _TALLY)
+        tallies["point"], tallies["shared"] = points, counts
+        yield pack((mix(points) % np.uint64(buckets)).astype(np.int32), tallies)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per point, from what all tasks have counted for it."""
+        tallies = unpack(batches, _TALLY)
+        tallies = tallies[np.argsort(tallies["point"], kind="stable")]
+        starts, _ = runs_of(tallies["point"])
+        sums = np.add.reduceat(tallies["shared"].astype(np.int64), starts) if len(starts) else np.empty(0, np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(tallies["point"][starts].view(np.int64)), pa.array(sums)], ["point", "shared"])
+
+    counted = exchange(documents.mapInArrow(shares, PACKED)).mapInArrow(count_shared, PACKED)
+    shared = exchange(counted).mapInArrow(add_up, "point bigint, shared bigint")
     # Rows of one point hold the same set; any of them can stand for it.
     points = described.where("n_shingles > 0").groupBy("point").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"))
     enough = F.expr(f"shared >= ceil(ceil(n * {percent} / 100) / 4)")

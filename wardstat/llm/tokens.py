@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded words and judged token pairs that a task remembers; beyond it the memory starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 #: A space next to other white space. Elsewhere a space always begins a piece.
 _SPACE_RUN = regex.compile(r" \s|\s |^ | $")
@@ -199,7 +199,7 @@ def _encoder(shared) -> Encoder:
 
 
 #: Characters of text that are encoded at once, if a single text isn't longer.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 
 
 def _groups(batch: pa.RecordBatch) -> Iterator[tuple[list, list[str]]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wardstat.llm.url_labels import LABELLED_URLS
+from wardstat.session import shared_root
 
 #: Length of the character n-grams, and the number of hashed features.
 NGRAMS = (3, 4)
@@ -59,7 +61,12 @@ def train_url_model(labelled: DataFrame) -> PipelineModel:
         LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability",
                            rawPredictionCol="_raw", predictionCol="_prediction", regParam=0.003, maxIter=50, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(_with_ngrams(rows))
+    fitted = Pipeline(stages=stages).fit(_with_ngrams(rows))
+    # A fitted model keeps its training summary, and with that the session, which can't be sent to executors
+    # once a job has observed metrics. The stored model has no summary.
+    path = f"{shared_root(labelled.sparkSession)}/scratch/url-model-{uuid.uuid4().hex}"
+    fitted.save(path)
+    return PipelineModel.load(path)
 
 
 def shipped_labels(spark: SparkSession) -> DataFrame:
