@@ -16,6 +16,10 @@ from wardstat.session import share_package
 LANGUAGES = ("de", "en", "es", "fr")
 
 
+#: Equal words with a benchmark item that a document needs before it is dropped. Short items, such as "Yes", occur anywhere.
+LEAKED_WORDS = 8
+
+
 def _like(documents: DataFrame, changed: DataFrame) -> DataFrame:
     """The columns of ``documents``, in their order and types."""
     return changed.select(*(F.col(f"`{f.name}`").cast(f.dataType) for f in documents.schema.fields))
@@ -45,9 +49,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item with at least LEAKED_WORDS equal words."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = contamination.find_contamination(docs, benchmark).select("doc_id").distinct()
+    leaks = contamination.find_contamination(docs, benchmark).where(F.col("n_matched") >= LEAKED_WORDS).select("doc_id").distinct()
     return _like(docs, docs.join(leaks, "doc_id", "left_anti"))
 
 

@@ -14,3 +14,10 @@ def render_template(template: str, *cols: Column) -> Column:
 def optional_line(condition: Column, line: Column) -> Column:
     """``line`` when ``condition`` holds, else the empty string (never NULL)."""
     return F.when(condition, line).otherwise(F.lit(""))
+
+
+def html_text(value: Column) -> Column:
+    """Text that shows as it is within HTML."""
+    for mark, name in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        value = F.replace(value, F.lit(mark), F.lit(name))
+    return value

@@ -7,14 +7,14 @@ appended again, so a task attempt is never logged twice.
 from __future__ import annotations
 
 
-import time
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstat.jobs.store import Store
 from wardstat.operators import audit as A
 from wardstat.schemas import OUTPUT_DDL
+from wardstat.sinks.partitions import read_target
 from wardstat.sources.tables import Tables
 
 
@@ -27,28 +27,35 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str = "run
     rows.write.mode("append").parquet(path)
 
 
-def _new_version(spark: SparkSession, ledger: DataFrame, folder: str) -> DataFrame:
-    """Write the ledger of one set of task runs as a version of its own and read it back."""
-    version = f"{folder}/v{time.time_ns()}"
-    ledger.write.mode("errorifexists").parquet(version)
-    return spark.read.schema(OUTPUT_DDL["ledger"]).parquet(version)
+def _record(spark: SparkSession, rows: DataFrame, counts: DataFrame, target: str) -> DataFrame:
+    """Put ledger rows into the one ledger table and return those of ``counts`` as it holds them now.
+
+    A row whose job and run date are there already replaces the old one. The months concerned are
+    written anew and swapped in when the write commits; no file is edited in place.
+    """
+    key = ["job_id", "run_date"]
+    rows = rows.select(*key, "source_rows", "destination_rows").withColumn("run_month", F.trunc("run_date", "month"))
+    held = read_target(spark, target, f"{OUTPUT_DDL['ledger']}, run_month date")
+    others = held.join(rows.select("run_month").distinct(), "run_month", "left_semi").join(rows.select(*key), key, "left_anti")
+    merged = rows.unionByName(others).repartition("run_month")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_month").parquet(target)
+    written = read_target(spark, target, f"{OUTPUT_DDL['ledger']}, run_month date")
+    return written.join(counts.select(*key), key, "left_semi").select(*key, "source_rows", "destination_rows")
 
 
 def ledger_source_counts(spark: SparkSession, source_dir: str, root=None) -> DataFrame:
-    """Per job and run date, the latest export attempt's row count, written to the ledger."""
-    store = Store.of(spark, root)
-    ledger = A.ledger_source_counts(Tables(spark, source_dir).task_runs)
-    columns = ledger.select("job_id", "run_date", "source_rows", "destination_rows")
-    return _new_version(spark, columns, store.target("task_ledger"))
+    """Per job and run date, the latest export attempt's row count, put into the ledger of task runs."""
+    counts = A.ledger_source_counts(Tables(spark, source_dir).task_runs)
+    return _record(spark, counts, counts, Store.of(spark, root).target("task_ledger"))
 
 
 def ledger_update(spark: SparkSession, source_dir: str, root=None) -> DataFrame:
-    """Fill destination counts from the latest comparison into the ledger, as a new version."""
+    """Fill the destination counts of the latest comparison into the rows that the ledger has."""
     store = Store.of(spark, root)
-    runs = Tables(spark, source_dir).task_runs
     ledger = ledger_source_counts(spark, source_dir, store.root)
-    updated = A.ledger_update(ledger, A.destination_counts(runs))
-    return _new_version(spark, updated, store.target("task_ledger"))
+    task_runs = Tables(spark, source_dir).task_runs
+    updated = A.ledger_update(ledger, A.destination_counts(task_runs))
+    return _record(spark, updated, A.ledger_source_counts(task_runs), store.target("task_ledger"))
 
 
 def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:

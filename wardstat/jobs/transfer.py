@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from wardstat.sinks.files import bulk_load_csv, create_table_if_absent, csv_sink
 from wardstat.sinks.partitions import read_target, replace_all_partitions
 from wardstat.sources.tables import Tables
 
+HISTORY_LOADS_DDL = "load_id bigint, source_dir string"
 HISTORY_EXPORT_COLUMNS = ["report_date", "facility_id", "visit_count"]
 
 
@@ -71,14 +73,24 @@ def load_outpatient_visit_history(
         write_outcome_logs(spark, store, task_rows(spark, ctx, tasks))
         raise
     write_outcome_logs(spark, store, task_rows(spark, ctx, tasks), not outcome.matched)
+    load = spark.createDataFrame([(time.time_ns(), source_dir)], HISTORY_LOADS_DDL)
+    load.coalesce(1).write.mode("append").parquet(store.log("visit_history_loads"))
     return dest
 
 
 def destination_day_counts(
     spark: SparkSession, source_dir: str, start_date=dt.date(2025, 1, 1), end_date=dt.date(2025, 12, 31), root=None
 ) -> DataFrame:
-    """Rows the loaded visit-history target holds per day of the range, zero for empty days."""
-    target = load_outpatient_visit_history(spark, source_dir, root=root)
+    """Rows the loaded visit-history target holds per day of the range, zero for empty days.
+
+    The history is loaded first only if the target doesn't hold that of ``source_dir``.
+    """
+    store = Store.of(spark, root)
+    last = read_target(spark, store.log("visit_history_loads"), HISTORY_LOADS_DDL).agg(F.max_by("source_dir", "load_id")).first()[0]
+    if last == source_dir:
+        target = read_target(spark, store.target("outpatient_visit_history"), OUTPUT_DDL["outpatient_visit_history"])
+    else:
+        target = load_outpatient_visit_history(spark, source_dir, root=root)
     days = spark.range(1).select(
         F.explode(F.sequence(F.lit(start_date), F.lit(end_date), F.expr("INTERVAL 1 DAY"))).alias("report_date")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardstat.context import HOSPITAL_ZONE
 from wardstat.functions.dates import local_date, to_zone_iso, utc_iso_micros
-from wardstat.functions.text import optional_line
+from wardstat.functions.text import html_text, optional_line
 
 MISMATCH_NOTE = "Row count mismatch detected."
 EXPORT_TASK = "export_data"
@@ -66,12 +66,12 @@ def alert_outbox(runs: DataFrame) -> DataFrame:
     both_counts = F.col("source_rows").isNotNull() & F.col("destination_rows").isNotNull()
     lines = [
         F.lit("<h3>Task Failure or Row Mismatch</h3>\n"),
-        F.concat(F.lit("<p>Task: "), F.col("task_id"), F.lit("<br>\n")),
-        F.concat(F.lit("DAG: "), F.col("job_id"), F.lit("<br>\n")),
+        F.concat(F.lit("<p>Task: "), html_text(F.col("task_id")), F.lit("<br>\n")),
+        F.concat(F.lit("DAG: "), html_text(F.col("job_id")), F.lit("<br>\n")),
         F.concat(F.lit("Run time: "), utc_iso_micros("run_ts"), F.lit("<br>\n")),
         F.concat(F.lit("Retries: "), F.col("retries").cast("string"), F.lit("<br>\n")),
         F.concat(F.lit("Retry delay: "), F.col("retry_delay_s").cast("string"), F.lit(" seconds<br>\n")),
-        F.concat(F.lit("Error: "), failure_message(), F.lit("<br>\n")),
+        F.concat(F.lit("Error: "), html_text(failure_message()), F.lit("<br>\n")),
         optional_line(
             both_counts,
             F.concat(
