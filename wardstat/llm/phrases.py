@@ -31,6 +31,9 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Words and piece ends in a shard, about; bounds a task's memory.
 SHARD_WORDS = 1_500_000
 
+#: Counts of small shards that travel in the same rows.
+SENT_TOGETHER = 2_000_000
+
 #: Lengths whose frequent phrases are filtered by hash before they are listed.
 FILTERED = 3
 
@@ -198,13 +201,20 @@ def _frequent(shards: DataFrame, filters: list, least: int, buckets: int) -> Fil
     width = Filter.width(buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, parts = [], []
         for _, phrases in _opened(batches):
             for known in [*(f.value for f in filters), None]:
                 phrases.extend(known)
             bucket, key = Filter.places(phrases.hashes, buckets)
             records = np.empty(len(key), _COUNT)
             records["key"], records["count"] = key, phrases.counts
-            yield pack(bucket.astype(np.int32), records)
+            places.append(bucket.astype(np.int32))
+            parts.append(records)
+            if sum(map(len, parts)) >= SENT_TOGETHER:
+                yield pack(np.concatenate(places), np.concatenate(parts))
+                places, parts = [], []
+        if parts:
+            yield pack(np.concatenate(places), np.concatenate(parts))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, list[np.ndarray]] = {}
@@ -231,7 +241,7 @@ def _frequent(shards: DataFrame, filters: list, least: int, buckets: int) -> Fil
 def count_phrases(shards: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` (its words) and ``a`` (its count) of all phrases of 1 to ``longest`` words that occur ``least`` times or more."""
     context, filters = shards.sparkSession.sparkContext, []
-    buckets = 1 << (bucket_count(shards) - 1).bit_length()
+    buckets = 1 << bucket_count(shards).bit_length() - 1
     for _ in range(min(FILTERED, longest)):
         filters.append(context.broadcast(_frequent(shards, filters, least, buckets)))
 
