@@ -280,3 +280,8 @@ def test_pipeline_keeps_documents_that_only_share_a_short_item(spark, tmp_path):
     spark.createDataFrame([(1, "Yes"), (2, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     documents = spark.createDataFrame([(1, "Yes we walked to the river"), (2, f"He asked {item} and left"), (3, None)], DDL)
     assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, documents, str(tmp_path)).collect()) == [1, 3]
+
+
+def test_stray_quotes_in_tags_hide_no_text():
+    page = """<p>One <a title='it's'>two</a> three.</p><p class="a"">Four don't stop.</p><p data-x="a > b">Five.</p>"""
+    assert [block.text for block in extraction.leaf_blocks(page)] == ["One two three.", "Four don't stop.", "Five."]

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, functions as F
 from wardstat.llm.labelled_pages import LABEL, labelled_pages
 
 #: Comments and declarations, elements whose content isn't text, and tags. Only scripts and styles
-#: run to the end of the page if nothing closes them.
+#: run to the end of the page if nothing closes them. In a tag, a quote opens a value only behind ``=``.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<unseen>template|svg|iframe)(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+(?<!/)>(?:(?!<(?P=unseen)[\s/>]).)*?</(?P=unseen)\s*>"
-    r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
+    r"|<(?P<unseen>template|svg|iframe)(?=[\s/>])(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+(?<!/)>(?:(?!<(?P=unseen)[\s/>]).)*?</(?P=unseen)\s*>"
+    r"|<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
