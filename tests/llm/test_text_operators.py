@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -220,6 +221,21 @@ def test_contamination_finds_every_passage_that_counts():
         assert {text for text, *_ in search(size, every)} == set(range(len(every))), size
 
 
+def test_contamination_by_a_common_opening_needs_little_memory():
+    """Made-up questions that all begin with the same words, and a document that repeats these: six million pairs of equal seeds."""
+    opening = "which of the following is"
+    items = [f"{opening} " + " ".join(f"q{k}x{n}" for n in range(15)) for k in range(4000)]
+    block = contamination.Benchmark.of(list(range(4000)), items, 13, 0.75)
+    text = " ".join(f"{opening} word{k}" for k in range(1500)) + " " + items[1234]
+    data, offsets = next(text_chunks(pa.array([text])))[2:]
+    words = Words(data, offsets, fold_case=True)
+    tracemalloc.start()
+    found = set(block.passages(words))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {(0, 1234, 9000, 20, 20)} and peak < 300e6
+
+
 def test_best_stretch_equals_brute_force():
     rng = np.random.default_rng(2)
     for _ in range(200):
@@ -248,6 +264,16 @@ def test_whole_passages_decide_who_is_answered(spark):
     assert {r.message_id: r.reply_to for r in got} == {5: 1, 6: 1, 7: 1, 8: 2, 9: 2}
 
 
+def test_quotes_of_many_lengths_beside_a_long_message(spark):
+    """Made-up messages: one of 10,000 lines, replies that quote 1 to 300 of them, and a few that quote lines out of order."""
+    line = lambda k: f"made-up line {k}"
+    rows = [(1, "\n".join(map(line, range(10_000))))]
+    rows += [(k + 1, "\n".join(f"> {line(n)}" for n in range(7 * k, 8 * k)) + "\nSeen.") for k in range(1, 301)]
+    rows += [(1000, f"> {line(5)}\n> {line(4)}\n> unknown\nWhat?"), (1001, "> unknown\n> lines\nNo.")]
+    got = quotes.link_replies(spark.createDataFrame(rows, "message_id bigint, text string")).collect()
+    assert {r.message_id: r.reply_to for r in got} == {k: 1 for k in [*range(2, 302), 1000]}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DDL)
     vocabulary = tokens.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -7,6 +7,7 @@ and around each hit the two texts are compared word by word along the hit's alig
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,8 +27,10 @@ LEAST_EDITED = 5
 
 #: Benchmark items that are compared with the documents at once, to bound what is shared.
 BLOCK_ITEMS = 50_000
+BLOCK_CHARS = 20_000_000
 
-#: Words that are compared at once, to bound a task's memory.
+#: Pairs of equal seeds, and then words, that are compared at once, to bound a task's memory.
+COMPARED_SEEDS = 500_000
 COMPARED_WORDS = 2_000_000
 
 #: Bits of a seed hash that a table of flags tests before the seed is looked up.
@@ -98,44 +101,56 @@ class Benchmark:
         flags[seeds >> np.uint64(64 - _FLAG_BITS)] = True
         return cls(np.array(ids_of, np.int64), bounds, hashes, seeds[order], places[order], flags, [*MASKS, *short], needed, min_share)
 
-    def alignments(self, words: Words) -> np.ndarray:
-        """Distinct (text, item, first word of the item as a position in the texts) with a common seed."""
-        found = [np.empty((0, 3), np.int64)]
+    def alignments(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Slices of (text, item, first word of the item as a position in the texts) with a common seed.
+
+        Many items and documents can share a phrase, so pairs of equal seeds are listed
+        COMPARED_SEEDS at a time, in the order of the texts. An alignment comes once in a
+        slice, and seldom in a second one.
+        """
+        hits = [np.empty((0, 4), np.int64)]
         for mask in self.masks:
             seeds = _seeds(words.hashes, mask)
             first = np.flatnonzero(self.flags[seeds >> np.uint64(64 - _FLAG_BITS)])
             low, high = np.searchsorted(self.seeds, seeds[first]), np.searchsorted(self.seeds, seeds[first], "right")
-            first, low, counts = first[high > low], low[high > low], (high - low)[high > low]
-            if not len(first):
-                continue
             texts, inside = _within(words.bounds, first, len(mask))
-            texts, first, low, counts = texts[inside], first[inside], low[inside], counts[inside]
-            entry = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            places = self.places[entry]
+            inside &= high > low
+            hits.append(np.stack([texts, first, low, high - low], 1)[inside])
+        hits = np.concatenate(hits)
+        texts, first, low, counts = hits[np.argsort(hits[:, 1], kind="stable")].T
+        ends = np.cumsum(counts)
+        span = len(words.hashes) + len(self.words) + 1
+        for begin in range(0, int(counts.sum()), COMPARED_SEEDS):
+            pair = np.arange(begin, min(begin + COMPARED_SEEDS, ends[-1]))
+            hit = np.searchsorted(ends, pair, "right")
+            places = self.places[low[hit] + pair - (ends - counts)[hit]]
             items = np.searchsorted(self.bounds, places, "right") - 1
-            found.append(np.stack([np.repeat(texts, counts), items, np.repeat(first, counts) - (places - self.bounds[items])], 1))
-        return np.unique(np.concatenate(found), axis=0)
+            # An item can begin before its text does, so what is packed is moved up by the words of all items.
+            starts = first[hit] - (places - self.bounds[items])
+            packed = np.unique((items * len(words.bounds) + texts[hit]) * span + starts + len(self.words))
+            pairs, starts = np.divmod(packed, span)
+            yield pairs % len(words.bounds), pairs // len(words.bounds), starts - len(self.words)
 
     def passages(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item, first word in the text, words, equal words) of the best stretch of each alignment that has enough equal words."""
-        texts, items, starts = self.alignments(words).T
-        begins = np.maximum(starts, words.bounds[texts])
-        sizes = np.minimum(starts + np.diff(self.bounds)[items], words.bounds[texts + 1]) - begins
-        ends = np.cumsum(sizes)
-        at = 0
-        while at < len(texts):
-            until = max(at + 1, int(np.searchsorted(ends, ends[at] - sizes[at] + COMPARED_WORDS, "right")))
-            part = slice(at, until)
-            cuts = ends[part] - sizes[part] - (ends[at] - sizes[at])
-            place = np.repeat(begins[part] - cuts, sizes[part]) + np.arange(sizes[part].sum())
-            same = words.hashes[place] == self.words[place + np.repeat(self.bounds[items[part]] - starts[part], sizes[part])]
-            equal = np.add.reduceat(same, cuts, dtype=np.int64)
-            for k in np.flatnonzero(equal >= self.needed[items[part]]).tolist():
-                text, item, size = int(texts[at + k]), int(items[at + k]), int(sizes[at + k])
-                first, last, matched = best_stretch(same[cuts[k] : cuts[k] + size], self.min_share) if equal[k] < size else (0, size, size)
-                if matched >= self.needed[item]:
-                    yield text, item, int(begins[at + k] - words.bounds[text]) + first, last - first, matched
-            at = until
+        for texts, items, starts in self.alignments(words):
+            begins = np.maximum(starts, words.bounds[texts])
+            sizes = np.minimum(starts + np.diff(self.bounds)[items], words.bounds[texts + 1]) - begins
+            ends = np.cumsum(sizes)
+            at = 0
+            while at < len(texts):
+                until = max(at + 1, int(np.searchsorted(ends, ends[at] - sizes[at] + COMPARED_WORDS, "right")))
+                part = slice(at, until)
+                cuts = ends[part] - sizes[part] - (ends[at] - sizes[at])
+                place = np.repeat(begins[part] - cuts, sizes[part]) + np.arange(sizes[part].sum())
+                same = words.hashes[place] == self.words[place + np.repeat(self.bounds[items[part]] - starts[part], sizes[part])]
+                equal = np.add.reduceat(same, cuts, dtype=np.int64)
+                for k in np.flatnonzero(equal >= self.needed[items[part]]).tolist():
+                    text, item, size = int(texts[at + k]), int(items[at + k]), int(sizes[at + k])
+                    first, last, matched = best_stretch(same[cuts[k] : cuts[k] + size], self.min_share) if equal[k] < size else (0, size, size)
+                    if matched >= self.needed[item]:
+                        yield text, item, int(begins[at + k] - words.bounds[text]) + first, last - first, matched
+                at = until
 
 
 def best_stretch(same: np.ndarray, min_share: float) -> tuple[int, int, int]:
@@ -168,11 +183,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, min_words: in
     default ``min_words`` or ``min_share``, some of the passages with replaced words can be missed.
 
     The documents are neither shuffled nor collected. The benchmark is compared in blocks of
-    50,000 items at most, each shared with all tasks.
+    about 50,000 items or 20 million characters, each shared with all tasks.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").selectExpr("CAST(item_id AS bigint) AS item_id", "text")
     documents = documents.where("doc_id IS NOT NULL").selectExpr("CAST(doc_id AS bigint) AS doc_id", "text")
-    blocks = max(1, -(-items.count() * 5 // (4 * BLOCK_ITEMS)))
+    rows, chars = items.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    blocks = max(1, math.ceil(1.25 * max(rows / BLOCK_ITEMS, chars / BLOCK_CHARS)))
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()

@@ -13,9 +13,11 @@ import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from wardstat.llm.arrays import MULTIPLIERS, mix
 from wardstat.llm.bands import band_of, band_starts
 from wardstat.llm.components import components
 from wardstat.llm.storage import stored
@@ -37,9 +39,16 @@ def without_quotes(text: Column) -> Column:
 
 
 #: A quoted run of lines. ``part`` numbers the passages of a message; WHOLE stands for all of a level's passages together.
-QUOTED = "message_id bigint, level int, part int, n int, size bigint, line bigint"
+#: ``head`` and ``tail`` hash its first and last ``span`` lines, the highest power of two that it has.
+QUOTED = "message_id bigint, level int, part int, n int, size bigint, span int, head bigint, tail bigint"
 WHOLE = -1
 
+#: What two equal runs of lines have in common.
+RUN = "xxhash64(n, head, tail)"
+
+#: Lines from ``at`` on that a message wrote itself; ``run`` hashes ``span`` of them.
+WRITTEN = "message_id bigint, at int, span int, run bigint"
+
 
 def _hashed_lines(text: str, known: dict[str, tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
     """(quote level, hash, characters) of each line with text; case and white space don't matter."""
@@ -53,14 +62,22 @@ def _hashed_lines(text: str, known: dict[str, tuple[int, int, int]]) -> Iterator
             yield known[raw]
 
 
-def _run(lines: list[int]) -> int:
-    """The hash of consecutive lines."""
-    return lines[0] if len(lines) == 1 else hash(tuple(lines))
+def _runs(lines: list[int], longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(span, hash of that many lines from each line on) for the spans 1, 2, 4 ... up to ``longest``."""
+    hashes, span = np.array(lines, np.int64).view(np.uint64), 1
+    while span <= min(longest, len(lines)):
+        yield span, hashes.view(np.int64)
+        hashes = mix(hashes[:-span] * MULTIPLIERS[0] + hashes[span:] * MULTIPLIERS[1])
+        span *= 2
 
 
 def _quoted(messages: DataFrame, single: bool = False) -> DataFrame:
     """The quoted passages of each message, or with ``single`` their lines one by one."""
 
+    def row(message: int, level: int, part: int, run: list[tuple[int, int]]) -> tuple[int, ...]:
+        *_, (span, hashes) = _runs([code for code, _ in run], len(run))
+        return message, level, part, len(run), sum(size for _, size in run), span, int(hashes[0]), int(hashes[-1])
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, known = [], {}
@@ -76,38 +93,48 @@ def _quoted(messages: DataFrame, single: bool = False) -> DataFrame:
                 for part, (level, lines) in enumerate(parts):
                     levels.setdefault(level, []).append(lines)
                     for run in [[line] for line in lines] if single else [lines]:
-                        out.append((message, level, part, len(run), sum(size for _, size in run), _run([code for code, _ in run])))
+                        out.append(row(message, level, part, run))
                 for level, passages in levels.items():
                     if len(passages) > 1 and not single:
-                        run = [line for lines in passages for line in lines]
-                        out.append((message, level, WHOLE, len(run), sum(size for _, size in run), _run([code for code, _ in run])))
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 6, kinds)], ["message_id", "level", "part", "n", "size", "line"])
+                        out.append(row(message, level, WHOLE, [line for lines in passages for line in lines]))
+            names = ["message_id", "level", "part", "n", "size", "span", "head", "tail"]
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * len(names), kinds)], names)
 
-    return messages.mapInArrow(find, QUOTED)
+    return messages.mapInArrow(find, QUOTED).withColumn("line", F.expr(RUN))
 
 
-def _written(messages: DataFrame, lengths: list[int]) -> DataFrame:
-    """The runs of so many lines that each message wrote itself."""
+def _written(messages: DataFrame, longest: int) -> DataFrame:
+    """The runs of 1, 2, 4 ... lines that each message wrote itself, up to ``longest``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, runs, known = [], [], {}
+            known = {}
             for message, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = [code for level, code, _ in _hashed_lines(text or "", known) if not level]
-                found = {_run(own[k : k + n]) for n in lengths for k in range(len(own) - n + 1)}
-                ids.extend([message] * len(found))
-                runs.extend(found)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(runs, pa.int64())], ["message_id", "line"])
+                for span, hashes in _runs(own, longest):
+                    count = len(hashes)
+                    columns = [np.full(count, message, np.int64), np.arange(count, dtype=np.int32), np.full(count, span, np.int32), hashes]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["message_id", "at", "span", "run"])
 
-    return messages.mapInArrow(find, "message_id bigint, line bigint")
+    return messages.mapInArrow(find, WRITTEN)
 
 
 def _sources(messages: DataFrame, quoted: DataFrame, starts: list[int]) -> DataFrame:
-    """The quoted runs that an earlier message wrote, with the latest such message as ``source``."""
-    lengths = sorted(row.n for row in quoted.select("n").distinct().collect())
-    written = stored(_written(messages, lengths), "written").withColumn("level", F.lit(0))
-    return _latest_before(quoted.unionByName(written, allowMissingColumns=True), starts)
+    """The quoted runs that an earlier message wrote, with the latest such message as ``source``.
+
+    A run of any length is known by its first and its last lines, a power of two of them,
+    which may overlap. So a message needs a few hashes per line however many lengths are
+    quoted, and lengths are tried only where the first half and more of a passage was written.
+    """
+    longest = quoted.agg(F.max("span")).first()[0] or 0
+    written = stored(_written(messages, longest), "written")
+    begun = written.withColumnRenamed("run", "head").join(quoted.select("span", "head", "n").distinct(), ["span", "head"])
+    single = begun.where("n = span").withColumn("tail", F.col("head"))
+    ends = written.withColumnRenamed("run", "tail").where("span > 1")
+    longer = begun.where("n > span").withColumn("at", F.expr("at + n - span")).join(ends, ["message_id", "span", "at"])
+    runs = single.unionByName(longer).select("message_id", F.expr(RUN).alias("line")).distinct()
+    return _latest_before(quoted.unionByName(runs.withColumn("level", F.lit(0)), allowMissingColumns=True), starts)
 
 
 def _latest_before(lines: DataFrame, starts: list[int]) -> DataFrame:
