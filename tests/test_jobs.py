@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import make
-from wardstat.jobs import backfill, nightly
+from wardstat.jobs import backfill, late, nightly
 from wardstat.jobs.audited import read_ledger
 from wardstat.jobs.store import Store
 from wardstat.schemas import SOURCE_DDL
@@ -202,11 +202,30 @@ def test_failed_history_copy_is_logged_and_keeps_the_target(spark, root, tmp_pat
 
 
 def test_reloaded_day_without_rows_is_emptied(spark, root):
-    from wardstat.jobs.late import reload_days
-
     columns = "report_date date, facility_id bigint, prescription_count bigint"
     days = spark.createDataFrame([(dt.date(2025, 2, 1),), (dt.date(2025, 2, 2),)], "report_date date")
     loaded = [(dt.date(2025, 2, 1), 1, 5), (dt.date(2025, 2, 2), 1, 6)]
-    reload_days(spark, spark.createDataFrame(loaded, columns), "daily_prescriptions", days)
-    ledger = reload_days(spark, spark.createDataFrame(loaded[1:], columns), "daily_prescriptions", days)
+    late.reload_days(spark, spark.createDataFrame(loaded, columns), "daily_prescriptions", days)
+    ledger = late.reload_days(spark, spark.createDataFrame(loaded[1:], columns), "daily_prescriptions", days)
     assert sorted((r.report_date.day, r.source_rows, r.destination_rows) for r in ledger.collect()) == [(1, 0, 0), (2, 1, 1)]
+
+
+def test_late_reload_reads_only_what_arrived_since(spark, root, tmp_path, monkeypatch):
+    """Made-up receipts: one on time, one a day late, and one that is recorded after the first reload."""
+    reloaded = []
+    reload_days = late.reload_days
+    monkeypatch.setattr(late, "reload_days", lambda s, report, job, days, root: (
+        reloaded.append((job, sorted(d.day for (d,) in days.collect()))), reload_days(s, report, job, days, root)))
+    receipts = payments_on("2025-02-03", ["1.00"]) + payments_on("2025-02-05", ["31.00"])
+    receipts[1]["recorded_ts"] = ts("2025-02-06 10:00:00")
+    src = write_sources(spark, tmp_path / "src", {"payments": receipts, "payment_modes": MODES})
+    first = sorted(map(tuple, late.late_day_reload(spark, src).collect()))
+    assert first == [(job, dt.date(2025, 2, 5), 1, 1) for job in ("average_bill_by_mode", "daily_billing_by_mode")]
+    assert reloaded == [("daily_billing_by_mode", [5]), ("average_bill_by_mode", [5])]
+    assert sorted(map(tuple, late.late_day_reload(spark, src).collect())) == first and len(reloaded) == 2
+    more = payments_on("2025-02-03", ["55.00"])
+    more[0]["recorded_ts"] = ts("2025-02-07 10:00:00")
+    make(spark, "payments", more).write.mode("append").parquet(f"{src}/payments.parquet")
+    assert late.late_day_reload(spark, src).count() == 4 and reloaded[2:] == [("daily_billing_by_mode", [3]), ("average_bill_by_mode", [3])]
+    average = spark.read.parquet(Store.of(spark).target("average_bill_by_mode"))
+    assert sorted((r.report_date.day, r.average_amount) for r in average.collect()) == [(3, 2), (5, 1)]
