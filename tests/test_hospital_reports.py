@@ -132,3 +132,14 @@ def test_day_counts_read_the_loaded_history(spark, root, data_root, monkeypatch)
     first = rows(transfer.destination_day_counts(spark, folder))
     monkeypatch.setattr(transfer, "load_outpatient_visit_history", None)
     assert rows(transfer.destination_day_counts(spark, folder)) == first
+
+
+def test_waits_end_with_the_first_prescription_of_the_day(spark):
+    visit = lambda n, patient, ts, facility=1: {"episode_no": n, "facility_id": facility, "patient_id": patient, "entry_ts": ts, "is_valid": 1}
+    minute = lambda hour, minute, second=0: dt.datetime(2025, 3, 3, hour, minute, second)
+    visits = [visit(1, 1, minute(9, 0)), visit(1, 1, minute(9, 0)), visit(2, 1, minute(9, 30)), visit(3, 2, minute(10, 0)),
+              visit(4, 3, at(3)), visit(5, 4, minute(23, 50)), visit(6, None, minute(9, 0)), visit(7, 1, minute(9, 0), facility=2)]
+    seen = [prescription(1, 1, minute(8, 0), None), prescription(2, 1, minute(10, 0, 30), None), prescription(3, 1, minute(11, 0), None),
+            prescription(4, 2, minute(10, 0), None), prescription(5, 4, dt.datetime(2025, 3, 4, 0, 5), None), prescription(6, 3, at(3), None)]
+    got = outpatients.outpatient_waiting_times(make(spark, "episodes", visits), make(spark, "prescriptions", seen))
+    assert rows(got) == [(1, 2025, 3, 4, 3, 30.5, 60.5), (2, 2025, 3, 1, 0, None, None)]

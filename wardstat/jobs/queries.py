@@ -164,6 +164,12 @@ def new_and_returning_patients(spark, source_dir) -> DataFrame:
     return outpatients.new_and_returning_patients(Tables(spark, source_dir).episodes)
 
 
+def outpatient_waiting_times(spark, source_dir) -> DataFrame:
+    """Minutes from registration to the first prescription, per facility and month."""
+    t = Tables(spark, source_dir)
+    return outpatients.outpatient_waiting_times(t.episodes, t.prescriptions)
+
+
 def outpatient_visit_forecast(spark, source_dir, as_of=None) -> DataFrame:
     """Expected visits of each facility in the week from ``as_of`` on, by default the last week of the table."""
     episodes = Tables(spark, source_dir).episodes

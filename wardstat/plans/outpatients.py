@@ -1,10 +1,10 @@
-"""Reports on outpatient visits over all history: new patients, and a forecast of the coming days."""
+"""Reports on outpatient visits over all history: new patients, waiting times, and a forecast of the coming days."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions.dates import ntz
@@ -29,6 +29,33 @@ def new_and_returning_patients(episodes: DataFrame) -> DataFrame:
         (F.col("patient_count") - F.col("new_count")).alias("returning_count"))
 
 
+def outpatient_waiting_times(episodes: DataFrame, prescriptions: DataFrame) -> DataFrame:
+    """Per facility and month: how long patients wait from registration to the doctor's first prescription.
+
+    A wait ends on the day it began. Midnight stands for an unknown time, so registrations
+    at 00:00:00 are left out; copies of an episode count once. ``median_minutes`` and
+    ``p90_minutes`` are waits that occurred, NULL where nobody was seen. Registrations and
+    prescriptions of a patient's day meet by one shuffle and are not joined in pairs.
+    """
+    day = F.to_date("entry_ts").alias("day")
+    registered = _visits(episodes).where(F.col("entry_ts") != F.to_date("entry_ts").cast("timestamp_ntz"))
+    registered = registered.select("facility_id", "patient_id", day, "entry_ts", "episode_no")
+    seen = prescriptions.where("is_valid = 1 AND is_autosave = 0 AND facility_id IS NOT NULL AND patient_id IS NOT NULL")
+    seen = seen.select("facility_id", "patient_id", day, "entry_ts", F.lit(None).cast("bigint").alias("episode_no"))
+    visit_day = ["facility_id", "patient_id", "day"]
+    events = registered.unionByName(seen).repartition(*visit_day).distinct()
+    # From the last event of the day back to each registration, those at the same moment included.
+    onwards = Window.partitionBy(*visit_day).orderBy(F.desc("entry_ts")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.min(F.when(F.col("episode_no").isNull(), F.col("entry_ts"))).over(onwards)
+    waits = events.withColumn("seen_ts", first).where("episode_no IS NOT NULL")
+    minutes = "extract(HOUR FROM seen_ts - entry_ts) * 60 + extract(MINUTE FROM seen_ts - entry_ts) + extract(SECOND FROM seen_ts - entry_ts) / 60D"
+    waits = waits.withColumn("minutes", F.expr(minutes))
+    return waits.groupBy("facility_id", F.year("day").alias("year"), F.month("day").alias("month")).agg(
+        F.count(F.lit(1)).alias("registration_count"), F.count("seen_ts").alias("seen_count"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY minutes)").alias("median_minutes"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY minutes)").alias("p90_minutes"))
+
+
 def outpatient_visit_forecast(episodes: DataFrame, as_of: dt.date) -> DataFrame:
     """Expected visits of each facility on the seven days from ``as_of`` on.
 
