@@ -143,3 +143,14 @@ def test_waits_end_with_the_first_prescription_of_the_day(spark):
             prescription(4, 2, minute(10, 0), None), prescription(5, 4, dt.datetime(2025, 3, 4, 0, 5), None), prescription(6, 3, at(3), None)]
     got = outpatients.outpatient_waiting_times(make(spark, "episodes", visits), make(spark, "prescriptions", seen))
     assert rows(got) == [(1, 2025, 3, 4, 3, 30.5, 60.5), (2, 2025, 3, 1, 0, None, None)]
+
+
+def test_drug_courses_overlap_across_hospitals_only(spark):
+    drug = lambda name, days: f'{{"drugs":[{{"name":"{name}","days":{days}}}]}}'
+    table = [prescription(1, 1, at(1), drug("A", 5)), prescription(2, 1, at(4, 23), drug("A", 3), facility=2), prescription(2, 1, at(4, 23), drug("A", 3), facility=2),
+             prescription(3, 1, at(6), drug("A", 4), facility=3), prescription(4, 1, at(9), drug("A", 2), facility=2),  # doubled on 4, 5 and 6, then on 9
+             prescription(5, 2, at(1), drug("A", 9)), prescription(6, 2, at(2), drug("A", 9)), prescription(7, 2, at(2), drug("a", 9), facility=2),
+             prescription(8, 3, at(1), drug("B", 2)), prescription(9, 3, at(3), drug("B", 2), facility=2),
+             prescription(10, 4, at(1), drug("C", 367)), prescription(11, 4, at(1), drug("C", '"4"')), prescription(12, 4, at(1), drug("C", 4), facility=2)]
+    day = lambda n: dt.date(2025, 3, n)
+    assert rows(documents.overlapping_drug_courses(make(spark, "prescriptions", table))) == [(1, "A", day(4), day(6), 3, 3), (1, "A", day(9), day(9), 1, 2)]

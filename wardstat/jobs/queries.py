@@ -159,6 +159,11 @@ def monthly_drug_usage(spark, source_dir, root=None) -> DataFrame:
     return documents.monthly_drug_usage(prescriptions)
 
 
+def overlapping_drug_courses(spark, source_dir) -> DataFrame:
+    """Dates on which a patient holds the same drug from several hospitals."""
+    return documents.overlapping_drug_courses(Tables(spark, source_dir).prescriptions)
+
+
 def new_and_returning_patients(spark, source_dir) -> DataFrame:
     """Outpatients per facility and month, split into new and returning ones."""
     return outpatients.new_and_returning_patients(Tables(spark, source_dir).episodes)

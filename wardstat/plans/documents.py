@@ -16,6 +16,9 @@ from wardstat.functions.json import is_json_object
 #: The baseline of a day: this many days before it, to that many.
 BASELINE_DAYS = (9, 3)
 
+#: The longest course of a drug that is believed, in days.
+LONGEST_COURSE = 366
+
 
 def saved_prescriptions(prescriptions: DataFrame) -> DataFrame:
     """Valid, deliberately saved prescriptions of a known facility."""
@@ -58,6 +61,33 @@ def unreadable_prescriptions(prescriptions: DataFrame) -> DataFrame:
     return saved_prescriptions(prescriptions).where(~is_json_object("ehr_json")).dropDuplicates(["rx_id"])
 
 
+def overlapping_drug_courses(prescriptions: DataFrame) -> DataFrame:
+    """Unbroken runs of dates on which a patient holds one drug from two or more hospitals.
+
+    A drug entry with a text name and 1 to 366 whole days covers that many dates, from the
+    prescription's on; other entries are skipped. Courses are spread over their dates only for
+    patients who got the drug from several hospitals at all, and copies or further courses
+    of one hospital change nothing.
+    """
+    readable = saved_prescriptions(prescriptions).where(F.col("patient_id").isNotNull() & is_json_object("ehr_json"))
+    drugs = F.transform(_entries("ehr_json", "drugs"), lambda d: F.struct(
+        _value(d, "name", "STRING", "string").alias("drug_name"), _value(d, "days", "BIGINT", "bigint").alias("days")))
+    courses = readable.select("patient_id", "facility_id", F.to_date("entry_ts").alias("first"), F.inline(drugs))
+    courses = courses.where(f"drug_name IS NOT NULL AND days BETWEEN 1 AND {LONGEST_COURSE}")
+    drug = ["patient_id", "drug_name"]
+    courses = courses.groupBy(*drug, "facility_id", "first").agg(F.max("days").cast("int").alias("days"))
+    several = lambda *keys: F.min("facility_id").over(Window.partitionBy(*keys)) < F.max("facility_id").over(Window.partitionBy(*keys))
+    shared = courses.withColumn("several", several(*drug)).where("several")
+    dates = F.explode(F.sequence("first", F.date_add("first", F.col("days") - 1))).alias("day")
+    doubled = shared.select(*drug, "facility_id", dates).distinct().withColumn("several", several(*drug, "day")).where("several")
+    # Consecutive dates less their ranks are one date.
+    run = F.date_sub("day", F.dense_rank().over(Window.partitionBy(*drug).orderBy("day")))
+    return doubled.withColumn("run", run).groupBy(*drug, "run").agg(
+        F.min("day").alias("overlap_start"), F.max("day").alias("overlap_end"),
+        (F.datediff(F.max("day"), F.min("day")) + 1).cast("bigint").alias("overlap_days"),
+        F.count_distinct("facility_id").alias("hospital_count")).drop("run")
+
+
 def diagnosis_surge_alerts(prescriptions: DataFrame, first_day: dt.date | None, min_cases: int = 3) -> DataFrame:
     """Patients per facility, day and diagnosis code, beside the mean of an earlier week, and whether they stand out.
 
