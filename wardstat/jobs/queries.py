@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.context import DEFAULT_RUN_DATE
 from wardstat.jobs.store import Store
-from wardstat.plans import activity, documents, feeds, inpatients, outpatients, quality
+from wardstat.plans import activity, documents, feeds, inpatients, outpatients, patients, quality
 from wardstat.plans import reports as R
+from wardstat.plans import release
 from wardstat.sources.tables import Tables
 
 AUDITED_TABLES = [
@@ -188,3 +190,23 @@ def lab_workload_by_facility_name(spark, source_dir) -> DataFrame:
     """Lab requisitions per day and facility, named from the valid master."""
     t = Tables(spark, source_dir)
     return R.lab_workload_by_facility_name(t.lab_requisitions, t.lab_tests, t.facilities)
+
+
+def patient_care_episodes(spark, source_dir, max_gap: int = 30) -> DataFrame:
+    """Each patient's contacts with all hospitals, joined into care episodes."""
+    t = Tables(spark, source_dir)
+    return patients.patient_care_episodes(t.episodes, t.prescriptions, t.lab_requisitions, t.admissions, max_gap)
+
+
+def patient_flows_between_hospitals(spark, source_dir, window_days: int = 30) -> DataFrame:
+    """How many patients of one hospital turn up at another soon after."""
+    t = Tables(spark, source_dir)
+    return patients.patient_flows_between_hospitals(t.episodes, t.admissions, window_days)
+
+
+def research_release(spark, source_dir, k: int = 5, secret: str | None = None, root=None) -> DataFrame:
+    """Diagnoses under pseudonyms, as written to their table; without a ``secret``, each run draws a new one."""
+    released = release.research_release(Tables(spark, source_dir).prescriptions, secret or secrets.token_hex(32), k)
+    target = Store.of(spark, root).target("research_release")
+    released.write.mode("overwrite").parquet(target)
+    return spark.read.schema(released.schema).parquet(target)

@@ -5,7 +5,8 @@
   then compares exported and loaded counts and logs the outcome.
 * CSV staging writes a table with a header to a per-job, per-run folder and
   reads it back with the declared schema, losslessly.
-* The table count check compares a table with its loaded copy.
+* The table count check compares a table with its loaded copy, the content check
+  their rows.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from wardstat.context import DEFAULT_RUN_DATE, RunContext
 from wardstat.jobs.audited import LoadOutcome, error_text, task_rows, write_ledger_row, write_outcome_logs
 from wardstat.jobs.store import Store
 from wardstat.operators.audit import destination_count
+from wardstat.plans import quality
 from wardstat.plans import reports as R
 from wardstat.schemas import OUTPUT_DDL, SOURCE_DDL
 from wardstat.sinks.files import bulk_load_csv, create_table_if_absent, csv_sink_header, csv_sink_headerless, csv_source
@@ -128,3 +130,17 @@ def table_count_check(
         [(source_table, f"copy_of_{source_table}", src_rows, dst_rows, src_rows == dst_rows)],
         "source_table string, destination_table string, source_rows bigint, destination_rows bigint, matched boolean",
     )
+
+
+def check_transfer_content(spark: SparkSession, source: DataFrame, target: DataFrame, key: str, run_date=DEFAULT_RUN_DATE, root=None) -> DataFrame:
+    """Compare a table with its loaded copy row by row, keep the findings, and alert when there are any."""
+    store = Store.of(spark, root)
+    found = quality.content_differences(source, target, key)
+    path = store.target("transfer_findings")
+    found.write.mode("overwrite").parquet(path)
+    findings = spark.read.schema(found.schema).parquet(path)
+    counts = dict(findings.groupBy("finding").count().collect())
+    error = f"Keys that differ: {', '.join(f'{n} {finding}' for finding, n in sorted(counts.items()))}." if counts else None
+    ctx = RunContext(job_id="transfer_content_check", run_date=run_date)
+    write_outcome_logs(spark, store, task_rows(spark, ctx, [("compare_content", error, None, None)]), bool(counts))
+    return findings

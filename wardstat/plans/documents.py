@@ -36,6 +36,16 @@ def _value(entry: Column, key: str, kind: str, type_name: str) -> Column:
     return F.when(F.schema_of_variant(found) == kind, F.try_variant_get(entry, f"$.{key}", type_name))
 
 
+def readable_prescriptions(prescriptions: DataFrame) -> DataFrame:
+    """Saved prescriptions of a known patient whose document can be read."""
+    return saved_prescriptions(prescriptions).where(F.col("patient_id").isNotNull() & is_json_object("ehr_json"))
+
+
+def diagnosis_codes(document: str) -> Column:
+    """The different diagnosis codes of a document; entries without a text code give one NULL."""
+    return F.array_distinct(F.transform(_entries(document, "diagnosis"), lambda d: _value(d, "code", "STRING", "string")))
+
+
 def monthly_drug_usage(prescriptions: DataFrame) -> DataFrame:
     """Per facility, month and drug name: prescriptions that list it, their patients, and the days of treatment.
 
@@ -69,7 +79,7 @@ def overlapping_drug_courses(prescriptions: DataFrame) -> DataFrame:
     patients who got the drug from several hospitals at all, and copies or further courses
     of one hospital change nothing.
     """
-    readable = saved_prescriptions(prescriptions).where(F.col("patient_id").isNotNull() & is_json_object("ehr_json"))
+    readable = readable_prescriptions(prescriptions)
     drugs = F.transform(_entries("ehr_json", "drugs"), lambda d: F.struct(
         _value(d, "name", "STRING", "string").alias("drug_name"), _value(d, "days", "BIGINT", "bigint").alias("days")))
     courses = readable.select("patient_id", "facility_id", F.to_date("entry_ts").alias("first"), F.inline(drugs))
@@ -95,9 +105,8 @@ def diagnosis_surge_alerts(prescriptions: DataFrame, first_day: dt.date | None,
     more than the mean plus three sample standard deviations. Where the baseline would begin before
     ``first_day``, the first one on record, there is no mean and no alert.
     """
-    readable = saved_prescriptions(prescriptions).where(F.col("patient_id").isNotNull() & is_json_object("ehr_json"))
-    codes = F.array_distinct(F.transform(_entries("ehr_json", "diagnosis"), lambda d: _value(d, "code", "STRING", "string")))
-    cases = readable.select("facility_id", "patient_id", F.to_date("entry_ts").alias("report_date"), F.explode(codes).alias("diagnosis_code"))
+    cases = readable_prescriptions(prescriptions).select(
+        "facility_id", "patient_id", F.to_date("entry_ts").alias("report_date"), F.explode(diagnosis_codes("ehr_json")).alias("diagnosis_code"))
     keys = ["facility_id", "report_date", "diagnosis_code"]
     cases = cases.where("diagnosis_code IS NOT NULL").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("case_count"))
     first, last = BASELINE_DAYS

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -102,3 +102,28 @@ def data_day_range(df: DataFrame, *ts_cols: str) -> tuple[dt.date | None, dt.dat
     lows = [v.date() for v in row[0::2] if v is not None]
     highs = [v.date() for v in row[1::2] if v is not None]
     return (min(lows) if lows else None, max(highs) if highs else None)
+
+
+def content_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows differ between two tables with the same columns, in content or in number.
+
+    Rows are equal if every column is, NULL equalling NULL. ``finding`` is ``lost`` (no row in the target), ``extra``
+    (none in the source), ``repeated`` (the same contents, in other numbers) or ``changed``, with the columns whose
+    sets of values differ. Both tables are dealt by key once; every later step works inside those partitions.
+    """
+    columns = source.columns
+    side = lambda rows, at_source: rows.select(*columns, F.lit(at_source).alias("_s"), F.lit(1 - at_source).alias("_t"))
+    rows = side(source, 1).unionByName(side(target, 0)).repartition(key)
+    contents = rows.groupBy(*columns).agg(F.sum("_s").alias("_s"), F.sum("_t").alias("_t"))
+    differs = F.max(F.col("_s") != F.col("_t")).over(Window.partitionBy(key))
+    differing = contents.withColumn("_differs", differs).where("_differs")
+    values = lambda count, name: F.array_sort(F.collect_set(F.when(F.col(count) > 0, F.struct(name))))
+    changed = F.concat_ws(",", *(F.when(values("_s", c) != values("_t", c), F.lit(c)) for c in columns if c != key))
+    found = differing.groupBy(key).agg(
+        F.sum("_s").alias("source_rows"), F.sum("_t").alias("target_rows"),
+        F.min((F.col("_s") > 0) & (F.col("_t") > 0)).alias("_same"), changed.alias("_changed"))
+    finding = (F.when(F.col("target_rows") == 0, "lost").when(F.col("source_rows") == 0, "extra")
+               .when(F.col("_same"), "repeated").otherwise("changed"))
+    return found.select(
+        key, finding.alias("finding"), "source_rows", "target_rows",
+        F.when(finding == "changed", F.col("_changed")).alias("changed_columns"))
