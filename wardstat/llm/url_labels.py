@@ -1,44 +1,55 @@
-"""Labelled URLs that train the URL filter.
+"""Labelled URLs that train the URL filter, put together from words that such sites carry in their addresses.
 
-All addresses are made up for training and use reserved example domains. Key 1 holds
-URLs of gambling, pill, adult, tracking, link-farm and malware sites, key 0 ordinary ones.
+All addresses are made up and use reserved example domains. Both kinds are built by the same rule, so that
+only the words tell them apart and not a prefix, an ending or a language folder.
 """
 
-LABELLED_URLS = {
-    1: """
-        https://www.casino-royal.example.org/en/12 http://casino-bonus.example.net/de/play https://online-casino.example.org/fr/slots
-        http://best-casino.example.com/en/win http://win-big.example.org/en/901 https://jackpot-win.example.net/en/jackpot.html
-        https://poker-bets.example.org/en/77 http://free-bet.example.net/en/odds https://bets-today.example.org/es/41
-        http://sport-bets.example.net/en/3021 https://free-spins.example.org/de/551 http://www.free-coins.example.org/en/18?ref=x
-        http://cheap-meds.example.org/en/5 https://pills-online.example.net/en/order http://cheap-viagra.example.org/fr/20
-        https://buy-pills.example.org/en/1882 http://diet-pills.example.net/es/77/ https://cheap-watches.example.org/en/99
-        https://adult-cams.example.net/en/1 http://www.adult-video.example.org/en/8211 https://adults-only.example.org/de/19
-        http://xxx-videos.example.net/en/4 https://sex-chat.example.org/en/51.html http://hot-adult.example.net/fr/63
-        https://ads-server.example.net/en/pixel http://ads-click.example.org/en/120 https://track-ads.example.org/en/7?page=2
-        http://click-track.example.net/en/redirect https://tracker.example.org/en/310 http://adtrack.example.net/en/42
-        http://spam-links.example.org/en/8 https://link-farm.example.net/en/2002 http://seo-farm.example.org/de/17
-        https://spam-blog.example.net/en/65 http://content-farm.example.org/en/5150/ https://backlinks-farm.example.net/en/6
-        http://free-download-crack.example.org/en/serial https://keygen-crack.example.net/en/19 http://warez-free.example.org/en/3
-        https://payday-loans.example.net/en/apply http://fast-loans.example.org/en/772 https://crypto-doubler.example.net/en/1
-        http://win-iphone.example.org/en/prize https://lottery-winner.example.net/en/claim http://replica-bags.example.org/fr/90
-        http://m.casino-spin.example.net/en/64711 https://blog.cheap-pill.example.org/en/1203#top http://m.adult-dating.example.org/es/88
-    """,
-    0: """
-        https://www.weather.example.org/en/12 http://library.example.net/de/catalogue https://museum.example.org/fr/visite
-        http://city-news.example.com/en/today http://blog.garden.example.org/en/901 https://history.example.net/en/rome.html
-        https://recipes.example.org/en/77 http://m.travel.example.net/en/maps https://school-math.example.org/es/41
-        http://m.football.example.net/en/3021 https://science.example.org/de/551 http://www.physics.example.org/en/18?ref=x
-        http://health-advice.example.org/en/5 https://hospital.example.net/en/contact http://pharmacy-guide.example.org/fr/20
-        https://books.example.org/en/1882 http://blog.cinema.example.net/es/77/ https://clock-repair.example.org/en/99
-        https://theatre.example.net/en/1 http://www.thrones.example.org/en/8211 https://m.thistle.example.org/de/19
-        http://other-things.example.net/en/4 https://weather-station.example.org/en/51.html http://blog.thread.example.net/fr/63
-        https://api-docs.example.net/en/start http://www.nation.example.org/en/120 https://station.example.org/en/7?page=2
-        http://edition.example.net/en/article https://m.heather.example.org/en/310 http://tenth.example.net/en/42
-        http://university.example.org/en/8 https://organic-garden.example.net/en/2002 http://m.election.example.org/de/17
-        https://www.language.example.net/en/65 http://blog.mother.example.org/en/5150/ https://open-source.example.net/en/6
-        http://linux-kernel.example.org/en/git https://standards.example.net/en/19 http://free-software.example.org/en/3
-        https://bank-holidays.example.net/en/list http://tax-office.example.org/en/772 https://archive.example.net/en/1
-        http://phone-book.example.org/en/search https://blog.winter.example.net/en/snow http://leather.example.org/fr/90
-        http://m.thoth.example.net/en/64711 https://blog.theme.example.org/en/1203#top http://www.trail-running.example.org/es/88
-    """,
-}
+from __future__ import annotations
+
+#: Words of gambling, pill, adult, malware, advertising, link-farm and scam sites.
+BLOCKED_WORDS = """
+    casino poker roulette blackjack baccarat betting bets sportsbet wager gambling jackpot slots bingo lottery lotto odds freespins
+    viagra cialis pills pill meds steroids tramadol xanax weightloss dietpills noprescription enlargement cheap cheapest discountmeds
+    porn porno xxx sex sexy nude nudes naked adult erotic escort escorts camgirls livecams webcams hookup milf fetish hentai swingers
+    crack cracked keygen warez serials malware trojan phishing nulled torrents freedownload hacktool
+    adserver adclick adtrack adnetwork ads banners popunder popup clicktrack clickbait tracker pixel redirect doubleclick
+    spam spammer linkfarm backlinks contentfarm seorank buylinks traffic bulkmail followers
+    payday quickloans fastcash easymoney getrich doubler airdrop giveaway freegift winprize winner prize claim replica fakewatches millionaire bonus
+""".split()
+
+#: Words of ordinary sites, some of which look like the ones above.
+ORDINARY_WORDS = """
+    weather climate forecast news gazette herald times tribune journal magazine radio television cinema theatre opera orchestra concert
+    museum gallery library archive books ebooks novel poetry literature dictionary encyclopedia history heritage archaeology castle cathedral
+    university college school campus faculty institute academy lecture thesis research science physics chemistry biology astronomy geology
+    mathematics algebra geometry statistics engineering robotics electronics computer software opensource kernel compiler database developer
+    docs manual reference tutorial wiki forum community standards protocol network hosting support
+    hospital clinic doctor nursing medicine pharmacy surgery dental diabetes cancer vaccine nutrition fitness yoga wellness
+    government parliament council ministry embassy police court justice election mayor citizen passport taxes pension customs
+    london paris berlin madrid toronto chicago boston sydney mumbai nairobi lisbon oslo vienna geneva seattle sussex essex middlesex
+    travel hotel railway airport airline ferry cycling hiking tracking camping mountain valley river island beach harbour garden parks forest
+    football cricket tennis rugby hockey swimming athletics marathon olympics chess sailing skiing
+    recipes kitchen bakery crackers restaurant coffee vineyard brewery cheese spinach orchard farm farmers market grocery
+    furniture carpentry plumbing architecture building housing estate insurance bank savings accounting business factory steel textile
+    family children parents kindergarten toys puzzles alphabet language grammar translation english deutsch francais espanol
+    music guitar piano jazz festival painting photography design fashion knitting pottery crafts animals birds horses veterinary
+    church mosque temple charity volunteers foundation society museumshop letters address adapter advice adventure better winter summer
+""".split()
+
+#: How hosts and paths are built from a word, another one of its kind, and a number.
+PATTERNS = (
+    "https://www.{word}.example.com/en/{number}", "http://{word}-{other}.example.org/{other}", "https://{other}{word}.example.net/de/{number}.html",
+    "http://blog.{word}{other}.example.com/", "https://m.{word}.example.org/{number}?page=2", "https://{word}.example.net/{other}/{word}-{number}",
+)
+
+
+def labelled_urls() -> list[tuple[str, int]]:
+    """Every word in every pattern, each time beside another word: (url, 1 if blocked else 0)."""
+    rows = []
+    for blocked, words in enumerate((ORDINARY_WORDS, BLOCKED_WORDS)):
+        for at, word in enumerate(words):
+            for turn, pattern in enumerate(PATTERNS):
+                other = words[(at + 17 * (turn + 1)) % len(words)]
+                number = (at * 7919 + turn * 104729) % 100_000  # as large for one kind as for the other
+                rows.append((pattern.format(word=word, other=other, number=number), blocked))
+    return rows

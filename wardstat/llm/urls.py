@@ -12,7 +12,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wardstat.llm.url_labels import LABELLED_URLS
+from wardstat.llm.url_labels import labelled_urls
 from wardstat.session import shared_root
 
 #: Length of the character n-grams, and the number of hashed features.
@@ -34,17 +34,12 @@ def path_of(url: Column) -> Column:
 def _ngrams(text: Column, mark: str) -> Column:
     """Character n-grams of a text with its ends marked, each with ``mark`` in front."""
     edged = F.concat(F.lit("^"), text, F.lit("$"))
-    return F.flatten(
-        F.array(
-            *(
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length(edged) - n + 1, F.lit(1))),
-                    lambda i, n=n: F.concat(F.lit(mark), F.substring(edged, i, F.lit(n))),
-                )
-                for n in NGRAMS
-            )
-        )
-    )
+
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(edged) - n + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.concat(F.lit(mark), F.substring(edged, start, F.lit(n))))
+
+    return F.flatten(F.array(*(of_length(n) for n in NGRAMS)))
 
 
 def _with_ngrams(urls: DataFrame) -> DataFrame:
@@ -59,7 +54,7 @@ def train_url_model(labelled: DataFrame) -> PipelineModel:
     stages = [
         HashingTF(inputCol="_ngrams", outputCol="_features", numFeatures=FEATURES, binary=True),
         LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_probability",
-                           rawPredictionCol="_raw", predictionCol="_prediction", regParam=0.003, maxIter=50, standardization=False),
+                           rawPredictionCol="_raw", predictionCol="_prediction", regParam=1e-4, maxIter=50, standardization=False),
     ]
     fitted = Pipeline(stages=stages).fit(_with_ngrams(rows))
     # A fitted model keeps its training summary, and with that the session, which can't be sent to executors
@@ -71,7 +66,7 @@ def train_url_model(labelled: DataFrame) -> PipelineModel:
 
 def shipped_labels(spark: SparkSession) -> DataFrame:
     """The labelled URLs that come with the package."""
-    return spark.createDataFrame([(url, blocked) for blocked, urls in LABELLED_URLS.items() for url in urls.split()], "url string, blocked int")
+    return spark.createDataFrame(labelled_urls(), "url string, blocked int")
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
@@ -96,11 +91,12 @@ def judge_urls(urls: DataFrame, model: PipelineModel, allow: Sequence[str] = (),
     if clash := set(allow) & set(block):
         raise ValueError(f"rules both allowed and blocked: {sorted(clash)}")
     kept = [c for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict", "blocked_score")]
-    parts = urls.select(*(F.col(f"`{c}`") for c in kept), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    # Packed, so that their names can't clash with the model's columns.
+    parts = urls.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("_row"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     scored = model.transform(_with_ngrams(parts)).withColumn("blocked_score", vector_to_array("_probability")[1])
     rule = matching_rule(F.col("host"), F.col("path"), [*allow, *block])
     by_model = F.when(F.col("blocked_score") >= threshold, "block").otherwise("allow")
     verdict = F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow").otherwise(by_model)
     return scored.withColumn("rule", rule).withColumn("verdict", verdict).select(
-        *(F.col(f"`{c}`") for c in kept), "host", "path", "rule", "verdict", "blocked_score"
+        "_row.*", "host", "path", "rule", "verdict", "blocked_score"
     )
