@@ -21,46 +21,16 @@ def ntz(value: dt.datetime | dt.date) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def day_of(ts: Column | str) -> Column:
-    """Calendar date of a timestamp (the time of day dropped)."""
-    return F.to_date(ts)
-
-
 def month_start(d: Column | str) -> Column:
     """First day of the month of a date or timestamp."""
     return F.trunc(F.to_date(d), "month")
 
 
-def shift_date(d: Column | str, days: int = 0, months: int = 0) -> Column:
-    out = F.to_date(d)
-    if months:
-        out = F.add_months(out, months)
-    if days:
-        out = F.date_add(out, days)
-    return out
-
-
-def date_parts(ts: Column | str) -> tuple[Column, Column, Column]:
-    """(year, month, day of month)."""
-    return F.year(ts), F.month(ts), F.dayofmonth(ts)
-
-
 def days_in_month(d: Column | str, months: int = 0) -> Column:
     """Length of the month of ``d`` shifted by ``months``."""
     return F.dayofmonth(F.last_day(F.add_months(F.to_date(d), months)))
 
 
-def day_of_week(ts: Column | str) -> Column:
-    """Weekday number with Sunday = 0 ... Saturday = 6."""
-    return F.dayofweek(ts) - 1
-
-
-def run_clock(run_date: dt.date, loaded_at: dt.datetime | None = None) -> tuple[Column, Column]:
-    """The run's "today" and "now" as literals, so a query never reads the wall clock."""
-    now = loaded_at or dt.datetime(run_date.year, run_date.month, run_date.day)
-    return F.lit(run_date), ntz(now)
-
-
 def cast_value(x: Column | str, type_name: str) -> Column:
     """Cast that rejects bad input: the query fails instead of the value turning into NULL.
 

@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def render_template(template: str, *cols: Column) -> Column:
-    """``format_string`` with NULL arguments printed as empty text."""
-    return F.format_string(template, *[F.coalesce(c.cast("string"), F.lit("")) for c in cols])
-
-
 def optional_line(condition: Column, line: Column) -> Column:
     """``line`` when ``condition`` holds, else the empty string (never NULL)."""
     return F.when(condition, line).otherwise(F.lit(""))

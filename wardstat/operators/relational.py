@@ -11,33 +11,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.functions.dates import exact_ratio, in_day_range, month_end, ntz, previous_month, round_whole
-from wardstat.functions.json import json_text
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+from wardstat.functions.dates import exact_ratio, ntz, round_whole
 
 
 # -- projections and filters ------------------------------------------------
 
 
-def project_alias(df: DataFrame, exprs: Mapping[str, Column | str]) -> DataFrame:
-    """Select expressions under new names, in the given order."""
-    return df.select(*[_col(e).alias(n) for n, e in exprs.items()])
-
-
-def map_to_target(df: DataFrame, ddl_or_schema) -> DataFrame:
-    """Pick, order and cast columns by name to a target schema."""
-    from wardstat.schemas import struct
-
-    schema = struct(ddl_or_schema) if isinstance(ddl_or_schema, str) else ddl_or_schema
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def stamp_run(df: DataFrame, name: str, value) -> DataFrame:
     """Add a constant run field (for example the logical run time) to every row."""
     if isinstance(value, dt.datetime):
@@ -60,58 +42,6 @@ def filter_facilities(df: DataFrame, col: str, codes: Iterable | None) -> DataFr
     return df.where(F.col(col).isin(list(codes)))
 
 
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())
-
-
-def filter_time_range(df: DataFrame, ts: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Half-open range start <= ts < end."""
-    return df.where((F.col(ts) >= ntz(start)) & (F.col(ts) < ntz(end)))
-
-
-def filter_day(df: DataFrame, ts: str, run_date: dt.date, days_back: int = 1) -> DataFrame:
-    """One calendar day, ``days_back`` before the run date."""
-    day = run_date - dt.timedelta(days=days_back)
-    return df.where(in_day_range(ts, day, day))
-
-
-def filter_days(df: DataFrame, ts: str, start: dt.date, end: dt.date) -> DataFrame:
-    """Calendar days start..end inclusive."""
-    return df.where(in_day_range(ts, start, end))
-
-
-def filter_previous_month(df: DataFrame, ts: str, run_date: dt.date, full_last_day: bool = False) -> DataFrame:
-    """From the 1st of last month 00:00 to 00:00 on its last day, both inclusive.
-
-    With ``full_last_day`` the whole last day counts (up to the 1st of the run month).
-    """
-    first = previous_month(run_date)
-    last = month_end(first)
-    if full_last_day:
-        return df.where((F.col(ts) >= ntz(first)) & (F.col(ts) < ntz(run_date.replace(day=1))))
-    return df.where((F.col(ts) >= ntz(first)) & (F.col(ts) <= ntz(last)))
-
-
-def exclude_weekdays(df: DataFrame, ts: str, days: Sequence[int] = (0,)) -> DataFrame:
-    """Drop rows on the given weekdays (Sunday = 0)."""
-    return df.where(~(F.dayofweek(ts) - 1).isin(list(days)))
-
-
-def filter_not_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    """Case-sensitive negated LIKE; NULL text is dropped as well."""
-    return df.where(~F.col(col).like(pattern))
-
-
-def filter_json_path(df: DataFrame, col: str, path: list[str], value: str) -> DataFrame:
-    """Keep rows whose nested JSON field equals ``value`` exactly."""
-    return df.where(json_text(col, path) == F.lit(value))
-
-
-def named_subqueries(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Run SQL whose ``{name}`` placeholders refer to DataFrames (WITH blocks allowed)."""
-    return spark.sql(sql, **frames)
-
-
 # -- joins ------------------------------------------------------------------
 
 
@@ -139,40 +69,11 @@ def join_aggregates(
 # -- aggregations -----------------------------------------------------------
 
 
-def count_rows_by(df: DataFrame, keys: Sequence[Column | str], name: str = "row_count") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def count_values_by(df: DataFrame, col: str, keys: Sequence[Column | str], name: str) -> DataFrame:
     """Non-NULL values per group, repeats included (not distinct)."""
     return df.groupBy(*keys).agg(F.count(col).alias(name))
 
 
-def sum_by(df: DataFrame, col: str, keys: Sequence[Column | str], name: str) -> DataFrame:
-    """Exact sum per group; NULL when every value is NULL."""
-    return df.groupBy(*keys).agg(F.sum(col).alias(name))
-
-
-def count_global(df: DataFrame, col: str | None = None, name: str = "row_count") -> DataFrame:
-    """Ungrouped count: one row even for empty input."""
-    return df.agg((F.count(col) if col else F.count(F.lit(1))).alias(name))
-
-
-def count_of_aggregate(agg_df: DataFrame, name: str = "row_count") -> DataFrame:
-    """Number of rows of an aggregate result."""
-    return count_global(agg_df, name=name)
-
-
-def group_by_calendar(df: DataFrame, ts: str, grains: Sequence[str], keys: Sequence[str], aggs: Sequence[Column]):
-    """Group on derived calendar parts of ``ts`` ('date', 'year', 'month') plus keys."""
-    derived = {
-        "date": F.to_date(ts).alias("report_date"),
-        "year": F.year(ts).alias("year"),
-        "month": F.month(ts).alias("month"),
-    }
-    return df.groupBy(*[derived[g] for g in grains], *keys).agg(*aggs)
-
-
 def per_day_average(measure: Column, days: Column) -> Column:
     """A count or sum divided by a number of days, rounded half away from zero."""
     return round_whole(exact_ratio(measure, days)).cast("bigint")
