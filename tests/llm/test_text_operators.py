@@ -65,6 +65,16 @@ def test_regions_link_like_all_pairs():
     assert [[g == h for h in want] for g in want] == (found[:, None] == found[None]).tolist()
 
 
+def test_a_region_of_distant_points_takes_memory_in_proportion():
+    own = np.arange(1, 27_001, dtype=np.uint64).reshape(3000, 9)
+    sets = np.c_[np.zeros(3000, np.uint64), own]  # one shingle in all of them, nine in one only
+    tracemalloc.start()
+    found = similarity._link_region(np.full(3000, 10), sets.ravel(), 75)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(found.tolist())) == 3000 and peak < 40 * sets.nbytes
+
+
 def test_passages_match_brute_force(odd_documents):
     df, rows = odd_documents
     first = {}

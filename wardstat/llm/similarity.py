@@ -56,43 +56,78 @@ def _needed(size, percent: int):
     return -(-size * percent // 100)
 
 
+class _Holders:
+    """Which points of a region hold which shingles, to count what one of them shares with all others.
+
+    Shingles that more than one in 64 points hold are bits of each point, the others list their holders.
+    Both take no more room than the sets, and a count reads a 64th of them, about.
+    """
+
+    def __init__(self, sizes: np.ndarray, members: np.ndarray):
+        self.sizes = sizes
+        _, shingles, held = np.unique(members, return_inverse=True, return_counts=True)
+        point = np.repeat(np.arange(len(sizes)), sizes)
+        often = held > max(1, len(sizes) // 64)
+        place = np.cumsum(often) - 1
+        some = often[shingles]
+        column = place[shingles[some]]
+        self.bits = np.zeros((int(often.sum()) + 63 >> 6, len(sizes)), np.uint64)
+        np.bitwise_or.at(self.bits, (column >> 6, point[some]), np.uint64(1) << (column & 63).astype(np.uint64))
+        # The others, but not those of a single point, which it shares with none.
+        some = ~some & (held[shingles] > 1)
+        listed, point = shingles[some], point[some]
+        order = np.argsort(listed, kind="stable")
+        self.points = point[order]
+        self.first, self.last = (np.searchsorted(listed[order], listed, side) for side in ("left", "right"))
+        self.starts = np.searchsorted(point, np.arange(len(sizes) + 1))
+
+    def shared(self, one: int) -> np.ndarray:
+        """How many shingles each point shares with this one."""
+        common = np.bitwise_count(self.bits & self.bits[:, one, None]).sum(0, dtype=np.int64)
+        own = slice(self.starts[one], self.starts[one + 1])
+        first, lengths = self.first[own], self.last[own] - self.first[own]
+        listed = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+        common += np.bincount(self.points[listed], minlength=len(common))
+        common[one] = self.sizes[one]
+        return common
+
+
 def _link_region(sizes: np.ndarray, members: np.ndarray, percent: int) -> np.ndarray:
     """The component of each point of a region.
 
-    ``members`` has the points' shingles, one point after the other. Distances from one
-    point to all others take a single pass over them.
+    ``members`` has the points' shingles, one point after the other. Distances are taken
+    from one point to all others at once and aren't kept, so memory grows with the region only.
     """
     count, radius = len(sizes), 1 - percent / 100 + 1e-9
-    _, shingles = np.unique(members, return_inverse=True)
-    starts = np.r_[0, np.cumsum(sizes)]
-    component, flags = np.arange(count), np.zeros(shingles.max(initial=0) + 1, np.int64)
-    measured: dict[int, np.ndarray] = {}
+    holders, component = _Holders(sizes, members), np.arange(count)
+    measured = np.zeros(count, bool)
 
     def measure(pivot: int) -> np.ndarray:
         """Distances to a pivot; joins it with all points within the radius."""
-        own = shingles[starts[pivot] : starts[pivot + 1]]
-        flags[own] = 1
-        common = np.add.reduceat(flags[shingles], starts[:-1])
-        flags[own] = 0
+        common = holders.shared(pivot)
         union = sizes + sizes[pivot] - common
-        near = np.unique(component[100 * common >= percent * union])
-        component[np.isin(component, near)] = near[0]
-        measured[pivot] = 1 - common / union
-        return measured[pivot]
+        if not measured[pivot]:
+            near = np.unique(component[100 * common >= percent * union])
+            if len(near) > 1:
+                component[np.isin(component, near)] = near[0]
+            measured[pivot] = True
+        return 1 - common / union
 
     cell, to_own = np.full(count, -1), np.full(count, 2.0)
-    while (free := np.flatnonzero(to_own > radius)).size:  # pivots until every point is near one
-        pivot = int(free[0])
-        distance = measure(pivot)
-        closer = distance < to_own
-        cell[closer], to_own[closer] = pivot, distance[closer]
-    for pivot in [*measured]:
-        distance, inside = measured[pivot], np.flatnonzero(cell == pivot)
+    for pivot in range(count):  # pivots until every point is near one
+        if to_own[pivot] > radius:
+            distance = measure(pivot)
+            closer = distance < to_own
+            cell[closer], to_own[closer] = pivot, distance[closer]
+    # The neighbours of a pivot are known, so a cell without other points has none left to find.
+    cells, points = np.unique(cell, return_counts=True)
+    for pivot in cells[points > 1].tolist():
+        distance, inside = measure(pivot), np.flatnonzero(cell == pivot)
         # A neighbour of a point in this cell is at most the radius further from the pivot than that point.
-        outside = np.flatnonzero((cell != pivot) & (distance <= to_own[inside].max() + radius))
+        outside = np.flatnonzero((cell != pivot) & ~measured & (distance <= to_own[inside].max() + radius))
         for x in outside[np.argsort(distance[outside], kind="stable")].tolist():
             apart = inside[component[inside] != component[x]]
-            if x not in measured and (np.abs(distance[x] - to_own[apart]) <= radius).any():
+            if (np.abs(distance[x] - to_own[apart]) <= radius).any():
                 measure(x)
     return component
 
