@@ -1,11 +1,14 @@
 """Hand-worked cases for stays, readmissions, silent feeds, surges, drugs, forecasts and repaired nights. All rows are made up."""
 
 import datetime as dt
+import re
 
 from tests.conftest import make
+from tests.test_plans import plan
 from wardstat.jobs import nightly, queries as q, runs, transfer
 from wardstat.jobs.hospital import load_hospital_night
 from wardstat.jobs.store import Store
+from wardstat.operators import relational
 from wardstat.plans import documents, feeds, inpatients, outpatients
 from wardstat.schemas import OUTPUT_DDL
 from wardstat.sinks.partitions import read_target
@@ -145,6 +148,19 @@ def test_waits_end_with_the_first_prescription_of_the_day(spark):
     assert rows(got) == [(1, 2025, 3, 4, 3, 30.5, 60.5), (2, 2025, 3, 1, 0, None, None)]
 
 
+def test_drug_courses_are_compared_by_their_first_and_last_dates(spark, monkeypatch):
+    drug = lambda days: f'{{"drugs":[{{"name":"A","days":{days}}}]}}'
+    courses = [(1, 1, 2), (1, 3, 10), (2, 5, 2), (3, 7, 1), (2, 8, 2),  # 5 to 9 without a break, twice with hospital 2
+               (2, 12, 1), (3, 13, 1), (3, 20, 2), (1, 20, 2), (2, 22, 3)]  # 12 only, as 1 ends there; 22 has one hospital
+    table = make(spark, "prescriptions", [prescription(k, 1, at(first), drug(days), facility=facility) for k, (facility, first, days) in enumerate(courses)])
+    day = lambda n: dt.date(2025, 3, n)
+    monkeypatch.setattr(relational, "TASK_ROWS", 1)
+    found = documents.overlapping_drug_courses(table)
+    assert rows(found) == [(1, "A", day(12), day(12), 1, 2), (1, "A", day(20), day(21), 2, 2), (1, "A", day(5), day(9), 5, 3)]
+    text = plan(found)
+    assert "sequence(" not in text and set(re.findall(r"hashpartitioning\(patient_id.*?, (\d+)\)", text)) == {"10"}
+
+
 def test_drug_courses_overlap_across_hospitals_only(spark):
     drug = lambda name, days: f'{{"drugs":[{{"name":"{name}","days":{days}}}]}}'
     table = [prescription(1, 1, at(1), drug("A", 5)), prescription(2, 1, at(4, 23), drug("A", 3), facility=2), prescription(2, 1, at(4, 23), drug("A", 3), facility=2),

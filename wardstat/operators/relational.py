@@ -90,3 +90,13 @@ def with_result_count(df: DataFrame, name: str = "source_row_count") -> DataFram
     """
     total = df.agg(F.count(F.lit(1)).alias(name)).withColumn("_one", F.lit(1))
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+
+
+#: Rows that one task groups and sorts at a time, about.
+TASK_ROWS = 1_000_000
+
+
+def tasks_for(*sources: DataFrame) -> int:
+    """Tasks among which rows of these tables are dealt, so that a task's memory doesn't grow with the tables."""
+    usual = int(sources[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, sum(source.count() for source in sources) // TASK_ROWS)

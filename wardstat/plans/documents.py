@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions.json import is_json_object
+from wardstat.operators.relational import tasks_for
 
 #: The baseline of a day: this many days before it, to that many.
 BASELINE_DAYS = (9, 3)
@@ -75,9 +76,9 @@ def overlapping_drug_courses(prescriptions: DataFrame) -> DataFrame:
     """Unbroken runs of dates on which a patient holds one drug from two or more hospitals.
 
     A drug entry with a text name and 1 to 366 whole days covers that many dates, from the
-    prescription's on; other entries are skipped. Courses are spread over their dates only for
-    patients who got the drug from several hospitals at all, and copies or further courses
-    of one hospital change nothing.
+    prescription's on; other entries are skipped. Courses of one hospital that touch or overlap are one
+    stretch. Only the dates on which stretches begin and end are compared, so long courses bring no
+    more rows than short ones.
     """
     readable = readable_prescriptions(prescriptions)
     drugs = F.transform(_entries("ehr_json", "drugs"), lambda d: F.struct(
@@ -85,17 +86,31 @@ def overlapping_drug_courses(prescriptions: DataFrame) -> DataFrame:
     courses = readable.select("patient_id", "facility_id", F.to_date("entry_ts").alias("first"), F.inline(drugs))
     courses = courses.where(f"drug_name IS NOT NULL AND days BETWEEN 1 AND {LONGEST_COURSE}")
     drug = ["patient_id", "drug_name"]
-    courses = courses.groupBy(*drug, "facility_id", "first").agg(F.max("days").cast("int").alias("days"))
-    several = lambda *keys: F.min("facility_id").over(Window.partitionBy(*keys)) < F.max("facility_id").over(Window.partitionBy(*keys))
-    shared = courses.withColumn("several", several(*drug)).where("several")
-    dates = F.explode(F.sequence("first", F.date_add("first", F.col("days") - 1))).alias("day")
-    doubled = shared.select(*drug, "facility_id", dates).distinct().withColumn("several", several(*drug, "day")).where("several")
-    # Consecutive dates less their ranks are one date.
-    run = F.date_sub("day", F.dense_rank().over(Window.partitionBy(*drug).orderBy("day")))
-    return doubled.withColumn("run", run).groupBy(*drug, "run").agg(
-        F.min("day").alias("overlap_start"), F.max("day").alias("overlap_end"),
-        (F.datediff(F.max("day"), F.min("day")) + 1).cast("bigint").alias("overlap_days"),
-        F.count_distinct("facility_id").alias("hospital_count")).drop("run")
+    courses = courses.repartition(tasks_for(prescriptions), *drug).groupBy(*drug, "facility_id", "first").agg(F.max("days").cast("int").alias("days"))
+    # ``free`` is the first date that no course so far covers; a later course begins a new stretch.
+    of_hospital = Window.partitionBy(*drug, "facility_id").orderBy("first")
+    free = F.max(F.date_add("first", F.col("days"))).over(of_hospital.rowsBetween(Window.unboundedPreceding, -1))
+    courses = courses.withColumn("free", free).withColumn("is_last", F.lead("first").over(of_hospital).isNull())
+    begins = F.col("free").isNull() | (F.col("first") > F.col("free"))
+    change = lambda when, day, hospitals, free: F.when(when, F.struct(day.alias("day"), F.lit(hospitals).alias("change"), free.alias("free")))
+    none = F.lit(None).cast("date")
+    changes = F.array_compact(F.array(
+        change(begins, F.col("first"), 1, F.col("free")),
+        change(begins & F.col("free").isNotNull(), F.col("free"), -1, none),
+        change(F.col("is_last"), F.greatest("free", F.date_add("first", F.col("days"))), -1, none)))
+    by_date = Window.partitionBy(*drug).orderBy(F.unix_date("day"))
+    held = courses.select(*drug, F.inline(changes)).withColumns({
+        "before": F.coalesce(F.sum("change").over(by_date.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "hospitals": F.sum("change").over(by_date.rangeBetween(Window.unboundedPreceding, Window.currentRow))})
+    start = F.max(F.expr("CASE WHEN before < 2 AND hospitals >= 2 THEN day END")).over(by_date.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    doubled = held.withColumn("overlap_start", start).where("before >= 2 OR hospitals >= 2")
+    # A hospital that joins later counts if its stretch before ended before the run.
+    joins = F.expr("change = 1 AND hospitals >= 2 AND day > overlap_start AND (free IS NULL OR free <= overlap_start)")
+    runs = doubled.groupBy(*drug, "overlap_start").agg(
+        F.date_sub(F.max(F.expr("CASE WHEN hospitals < 2 THEN day END")), 1).alias("overlap_end"),
+        (F.max(F.expr("CASE WHEN day = overlap_start THEN hospitals END")) + F.count_if(joins)).alias("hospital_count"))
+    days = (F.datediff("overlap_end", "overlap_start") + 1).cast("bigint")
+    return runs.select(*drug, "overlap_start", "overlap_end", days.alias("overlap_days"), "hospital_count")
 
 
 def diagnosis_surge_alerts(prescriptions: DataFrame, first_day: dt.date | None, min_cases: int = 3) -> DataFrame:
