@@ -4,13 +4,16 @@ import datetime as dt
 import glob
 import hashlib
 import hmac
+import re
 
 import pytest
 
 from tests.conftest import make
+from tests.test_plans import plan
 from wardstat.jobs import central, queries as q, transfer
 from wardstat.jobs.audited import read_ledger
 from wardstat.jobs.store import Store
+from wardstat.operators import relational
 from wardstat.plans import patients, quality, release
 from wardstat.schemas import SOURCE_DDL
 
@@ -62,6 +65,14 @@ def test_flows_need_a_later_date_within_the_window(spark):
     assert rows(got) == [(1, 3, 2, 1), (2, 3, 1, 0), (3, 1, 1, 0)]
 
 
+def test_flows_of_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "TASK_ROWS", 1)
+    visits = [visit(k, 1, at(1 + k), facility=1 + k % 3) for k in range(20)]
+    found = patients.patient_flows_between_hospitals(make(spark, "episodes", visits), make(spark, "admissions", []), window_days=1)
+    assert set(re.findall(r"hashpartitioning\(patient_id.*?, (\d+)\)", plan(found))) == {"20"}
+    assert rows(found) == [(1, 2, 1, 0), (2, 3, 1, 0), (3, 1, 1, 0)]
+
+
 def test_content_check_names_the_finding_and_the_columns(spark, root):
     paid = lambda number, amount=None, mode=1: {"receipt_no": number, "amount": amount, "mode_id": mode, "receipt_ts": at(1)}
     source = make(spark, "payments", [paid(1), paid(2), paid(3), paid(3), paid(4), paid(5, mode=None), paid(6, mode=1), paid(6, mode=2)])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstat.operators.relational import tasks_for
+
 
 def patient_care_episodes(
     episodes: DataFrame, prescriptions: DataFrame, requisitions: DataFrame, admissions: DataFrame, max_gap: int = 30
@@ -46,19 +48,26 @@ def patient_care_episodes(
 def patient_flows_between_hospitals(episodes: DataFrame, admissions: DataFrame, window_days: int = 30) -> DataFrame:
     """For every two hospitals, how many patients of the first turn up at the second within ``window_days`` after.
 
-    ``admitted_count`` are those admitted there on such a later date. Every date of a patient looks back at the
-    set of hospitals in its window, so contacts aren't paired with each other; what is listed
-    per patient is bounded by the number of hospitals.
+    ``admitted_count`` are those admitted there on such a later date. Dates of a patient at one hospital that lie at most
+    ``window_days`` apart are one spell, after which the window ends as long after its last date. Each two
+    hospitals of a patient are compared once by spells, however often the patient went there.
     """
     known = "is_valid = 1 AND facility_id IS NOT NULL AND patient_id IS NOT NULL"
     contact = lambda rows, ts, admitted: rows.where(known).select(
-        "patient_id", "facility_id", F.to_date(ts).alias("day"), F.lit(admitted).alias("admitted"))
+        "patient_id", "facility_id", F.unix_date(F.to_date(ts)).alias("day"), F.lit(admitted).alias("admitted"))
     contacts = contact(episodes, "entry_ts", False).unionAll(contact(admissions, "admit_ts", True))
-    visits = contacts.groupBy("patient_id", "facility_id", "day").agg(F.max("admitted").alias("admitted"))
-    before = Window.partitionBy("patient_id").orderBy(F.unix_date("day")).rangeBetween(-window_days, -1)
-    moves = visits.withColumn("before", F.array_remove(F.collect_set("facility_id").over(before), F.col("facility_id")))
-    moves = moves.select("patient_id", F.explode("before").alias("from_facility_id"), F.col("facility_id").alias("to_facility_id"), "admitted")
-    hospitals = ["from_facility_id", "to_facility_id"]
-    patients = moves.groupBy("patient_id", *hospitals).agg(F.max("admitted").alias("admitted"))
-    return patients.groupBy(*hospitals).agg(
+    tasks = tasks_for(episodes, admissions)
+    visits = contacts.repartition(tasks, "patient_id", "facility_id").groupBy("patient_id", "facility_id", "day").agg(F.max("admitted").alias("admitted"))
+    seen = visits.groupBy("patient_id", "facility_id").agg(
+        F.array_sort(F.collect_list("day")).alias("days"), F.collect_list(F.when(F.col("admitted"), F.col("day"))).alias("admissions"))
+    spells = F.arrays_zip(
+        F.expr(f"filter(days, (day, i) -> i = 0 OR day > days[i - 1] + {window_days})").alias("first"),
+        F.expr(f"filter(days, (day, i) -> i = size(days) - 1 OR days[i + 1] > day + {window_days})").alias("last"))
+    hospital = F.struct("facility_id", "days", "admissions", spells.alias("spells"))
+    patients = seen.repartition(tasks, "patient_id").groupBy("patient_id").agg(F.collect_list(hospital).alias("hospitals"))
+    follows = lambda days: f"exists(a.spells, spell -> exists(b.{days}, day -> day > spell.first AND day <= spell.last + {window_days}))"
+    moves = patients.select(F.inline(F.expr(f"""flatten(transform(hospitals, a -> transform(
+        filter(hospitals, b -> a.facility_id <> b.facility_id AND {follows("days")}),
+        b -> struct(a.facility_id AS from_facility_id, b.facility_id AS to_facility_id, {follows("admissions")} AS admitted))))""")))
+    return moves.groupBy("from_facility_id", "to_facility_id").agg(
         F.count(F.lit(1)).alias("patient_count"), F.count_if("admitted").alias("admitted_count"))
