@@ -73,6 +73,14 @@ def test_flows_of_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
     assert rows(found) == [(1, 2, 1, 0), (2, 3, 1, 0), (3, 1, 1, 0)]
 
 
+def test_care_episodes_of_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "TASK_ROWS", 1)
+    empty = [make(spark, name, []) for name in ("prescriptions", "lab_requisitions", "admissions")]
+    found = patients.patient_care_episodes(make(spark, "episodes", [visit(k, 1, at(1 + k)) for k in range(20)]), *empty)
+    assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan(found))) == {"20"}
+    assert rows(found) == [(1, day(1), day(20), 20, 0, 0, 0, 1)]
+
+
 def test_content_check_names_the_finding_and_the_columns(spark, root):
     paid = lambda number, amount=None, mode=1: {"receipt_no": number, "amount": amount, "mode_id": mode, "receipt_ts": at(1)}
     source = make(spark, "payments", [paid(1), paid(2), paid(3), paid(3), paid(4), paid(5, mode=None), paid(6, mode=1), paid(6, mode=2)])

@@ -28,14 +28,15 @@ def patient_care_episodes(
         "stay_count": (admissions, admissions.columns, F.to_date("admit_ts"),
                        F.greatest(F.to_date("admit_ts"), F.to_date("discharge_ts"))),
     }
-    contacts = None
+    contacts, tasks = None, tasks_for(episodes, prescriptions, requisitions, admissions)
     for measure, (rows, identity, first, last) in sources.items():
-        once = rows.where("is_valid = 1 AND patient_id IS NOT NULL").dropDuplicates(identity)
+        once = rows.where("is_valid = 1 AND patient_id IS NOT NULL").repartition(tasks, *identity).dropDuplicates(identity)
         part = once.select("patient_id", "facility_id", first.alias("first"), last.alias("last"),
                            *(F.lit(int(name == measure)).alias(name) for name in sources))
         contacts = part if contacts is None else contacts.unionAll(part)
     counts = [F.sum(name).alias(name) for name in sources]
-    spans = contacts.groupBy("patient_id", "facility_id", "first", "last").agg(*counts)
+    spans = contacts.repartition(tasks, "patient_id", "facility_id", "first").groupBy("patient_id", "facility_id", "first", "last").agg(*counts)
+    spans = spans.repartition(tasks, "patient_id")
     by_date = Window.partitionBy("patient_id").orderBy("first")
     covered = F.max("last").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce(F.datediff("first", covered) > max_gap, F.lit(True)).cast("int")
