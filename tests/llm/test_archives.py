@@ -65,6 +65,19 @@ def test_archive_equals_the_library(spark, folder):
     assert sorted(map(tuple, queries.token_archive(spark, path).collect())) == want
 
 
+def test_words_with_marks_are_not_split_by_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.LibraryEncoder(file.read())
+    library, split, calls = encoder.tokenizer, encoder._pieces, []
+    encoder._pieces = lambda text: calls.append(text) or split(text)
+    words = [a + b for a in ("sun", "Été", "œuvre", "it") for b in ("moon", "ñandú", "sea", "İx", "ǆ")]
+    encode = lambda text: np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    text = " ".join(word + mark for word in words for mark in ("", ".", ",", "'s", "...\nThen", "-12", "?!"))
+    assert encoder.encode(text) == encode(text) and len(calls) <= 10
+    for text in ("", " ", " a", "a ", "sunя sun漢. sun\u0301 sun×2 sun\xa0x", "sun \n moon  sea", "sun\x1c x\x85 y \x1cz", "İ ǅ. ɏ ɐ. ª º.", "we'll we'LL 'sun ''s"):
+        assert encoder.encode(text) == encode(text), text
+
+
 def plain_tree(nodes):
     """(root, path of each node) with 16 nodes below each one."""
     paths, places = [[] for _ in nodes], list(range(len(nodes)))

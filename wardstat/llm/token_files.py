@@ -135,11 +135,16 @@ class LibraryEncoder(dict):
     """Encodes texts with a tokenizer of the ``tokenizers`` library, without special tokens.
 
     Most words of a corpus repeat. Where the tokenizer splits at spaces before it merges bytes, a text
-    is cut there too, and the library sees only the stretches that the worker doesn't remember.
+    is cut there too, and the library sees only the stretches that the worker doesn't remember. Of a new
+    stretch, the letters it begins with and the marks behind them are looked up by themselves.
     """
 
     #: A space before anything but white space always begins a new piece.
     _CUT = re.compile(r" (?=[^\s\x1c-\x1f])")
+    #: Any other space. Texts without one are cut at every space.
+    _RUN = re.compile(r" (?![^\s\x1c-\x1f])")
+    #: Latin letters. A character of ASCII behind them is no letter, so a new piece begins there.
+    _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]*")
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -149,6 +154,9 @@ class LibraryEncoder(dict):
         self.splits = parts["normalizer"] is None and splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
         self._pieces = self.tokenizer.pre_tokenizer and self.tokenizer.pre_tokenizer.pre_tokenize_str
         self._merged = lru_cache(REMEMBERED // 3)(self._merge)
+        self._rest = lru_cache(REMEMBERED // 3)(self._stretch)
+        # Byte-level vocabularies write each byte as a character of its own; letters of ASCII stand for themselves.
+        self._symbols = {code: self._pieces(chr(code))[0][0] for code in range(0xC0, 0x250)} if self.splits else {}
         self._older: dict[str, bytes] = {}
 
     def _merge(self, piece: str) -> bytes:
@@ -165,8 +173,13 @@ class LibraryEncoder(dict):
             self.clear()
         ids = self._older.get(word)
         if ids is None:
-            # "Ġ" is how byte-level vocabularies write a space; letters of ASCII stand for themselves.
-            ids = self._merge("Ġ" + word) if word.isascii() and word.isalpha() else self._stretch(" " + word)
+            end = self._LETTERS.match(word).end()
+            if end == len(word):
+                ids = self._merge("Ġ" + word.translate(self._symbols))  # "Ġ" is a space
+            elif end and word[end].isascii():
+                ids = self[word[:end]] + self._rest(word[end:])
+            else:
+                ids = self._stretch(" " + word)
         self[word] = ids
         return ids
 
@@ -174,7 +187,7 @@ class LibraryEncoder(dict):
         """Token ids as little-endian unsigned 32-bit integers."""
         if not self.splits:
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        first, *words = self._CUT.split(text)
+        first, *words = self._CUT.split(text) if self._RUN.search(text) else text.split(" ")
         return b"".join([self._stretch(first), *map(self.__getitem__, words)])
 
 
