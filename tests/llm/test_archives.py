@@ -1,5 +1,6 @@
 """Token files, hash trees and collocations on small made-up tables, against plain versions of the same rules."""
 
+import glob
 import hashlib
 import io
 import os
@@ -10,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -146,6 +148,19 @@ def test_collocations_equal_plain_counts(spark, folder):
     assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_each_shard_is_stored_in_a_row_group_of_its_own(spark, folder, root):
+    phrases.collocations(spark.read.parquet(f"{folder[0]}/documents.parquet"), least=8, most=50).collect()
+    files = [pq.ParquetFile(path).metadata for path in glob.glob(f"{root}/scratch/word-shards-*/*.parquet")]
+    groups = [file.row_group(k).num_rows for file in files for k in range(file.num_row_groups)]
+    assert len(groups) >= 3 and set(groups) == {1}
+
+
+def test_counts_of_equal_keys_leave_a_task_once():
+    records = np.array([(7, 1), (9, 2), (7, 3), (7, 4)], phrases._COUNT)
+    places, sums = phrases._summed(np.array([1, 0, 1, 0], np.int32), records)
+    assert [*zip(places.tolist(), sums.tolist())] == [(0, (7, 4)), (0, (9, 2)), (1, (7, 4))]
+
+
 def test_small_shards_count_the_same(spark, folder):
     documents = spark.read.parquet(f"{folder[0]}/documents.parquet")
     found = [sorted(map(tuple, phrases.count_phrases(phrases.index_shards(documents, 5, size), 5, 8).collect())) for size in (200, 10**6)]

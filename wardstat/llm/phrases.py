@@ -47,7 +47,11 @@ _BREAK[[*BREAKS]] = True
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _COUNT = np.dtype([("key", "<u4"), ("count", "<u4")])
 
-SHARDS = "lang string, shard string, n bigint, words array<string>, bwt binary"
+#: ``words`` are joined by line ends, which no word has.
+SHARDS = "lang string, shard string, n bigint, words string, bwt binary"
+
+#: One shard in each row group: tasks that read a file share it, and hold few shards at a time.
+SHARD_FILES = {"parquet.block.row.count.limit": "1"}
 
 
 def _stable_order(values: np.ndarray) -> np.ndarray:
@@ -94,7 +98,7 @@ class _Shard:
         texts = pa.chunked_array(self.texts).take(pa.array(first)).combine_chunks().cast(pa.string())
         hashes = np.concatenate(self.hashes)
         ids = np.where(hashes > 0, np.searchsorted(known, hashes) + 1, 0).astype(np.uint32)
-        words = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts)
+        words = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), "\n")
         columns = [pa.array([lang]), pa.array([uuid.uuid4().hex]), pa.array([int((ids > 0).sum())]), words, pa.array([transform(ids, longest).astype("<u4").tobytes()])]
         return pa.RecordBatch.from_arrays(columns, ["lang", "shard", "n", "words", "bwt"])
 
@@ -150,7 +154,7 @@ class Phrases:
         # A word's hash must be the same in every shard.
         self.codes = np.r_[np.uint64(0), _text_hashes(words, lang)]
         self.order = _stable_order(bwt)
-        self.interval = np.zeros(len(bwt), np.int64)
+        self.interval = np.zeros(len(bwt), np.int32)
         self.hashes, self.columns = np.zeros(1, np.uint64), []
         self.counts = np.array([len(bwt)])
 
@@ -168,7 +172,7 @@ class Phrases:
         if known is not None:
             passed = known.has(hashes)
             kept, hashes = kept[passed], hashes[passed]
-        sizes, number = np.diff(np.r_[starts, len(word)]), np.full(len(starts), -1)
+        sizes, number = np.diff(np.r_[starts, len(word)]), np.full(len(starts), -1, np.int32)
         number[kept] = np.arange(len(kept))
         self.interval = np.repeat(number, sizes)
         self.columns = [first[kept], *(column[rest[kept]] for column in self.columns)]
@@ -193,7 +197,21 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Phrases]]:
     for batch in batches:
         for row in range(batch.num_rows):
             lang = batch.column("lang")[row].as_py()
-            yield lang, Phrases(lang, batch.column("words")[row].values, np.frombuffer(batch.column("bwt")[row].as_buffer(), "<u4"))
+            words = pc.split_pattern(batch.column("words").slice(row, 1), "\n").values
+            yield lang, Phrases(lang, words, np.frombuffer(batch.column("bwt")[row].as_buffer(), "<u4"))
+
+
+def _summed(places: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the counts of equal keys, so that each leaves a task once."""
+    keys = places.astype(np.uint64) << np.uint64(32) | records["key"]
+    order = np.argsort(keys)
+    starts, _ = runs_of(keys[order])
+    if not len(starts):
+        return places, records
+    sums = np.empty(len(starts), _COUNT)
+    sums["key"] = records["key"][order[starts]]
+    sums["count"] = np.add.reduceat(records["count"][order], starts)
+    return places[order[starts]], sums
 
 
 def _frequent(shards: DataFrame, filters: list, least: int, buckets: int) -> Filter:
@@ -210,11 +228,12 @@ def _frequent(shards: DataFrame, filters: list, least: int, buckets: int) -> Fil
             records["key"], records["count"] = key, phrases.counts
             places.append(bucket.astype(np.int32))
             parts.append(records)
+            del phrases  # before the next shard is opened
             if sum(map(len, parts)) >= SENT_TOGETHER:
-                yield pack(np.concatenate(places), np.concatenate(parts))
+                yield pack(*_summed(np.concatenate(places), np.concatenate(parts)))
                 places, parts = [], []
         if parts:
-            yield pack(np.concatenate(places), np.concatenate(parts))
+            yield pack(*_summed(np.concatenate(places), np.concatenate(parts)))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, list[np.ndarray]] = {}
@@ -253,6 +272,7 @@ def count_phrases(shards: DataFrame, longest: int, least: int) -> DataFrame:
                     some = np.arange(start, min(start + 100_000, len(phrases.counts)))
                     columns = [pa.array([lang] * len(some), pa.string()), phrases.texts(some), pa.array(np.full(len(some), size, np.int32)), pa.array(phrases.counts[some])]
                     yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "a"])
+            del phrases  # before the next shard is opened
 
     found = shards.mapInArrow(listed, "lang string, phrase string, size int, a bigint")
     return found.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
@@ -269,7 +289,7 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, most:
     ``lang``, ``rank`` (from 1), ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score`` of the first ``most``
     phrases, by score, count and text. An empty table gives no row.
     """
-    shards = stored(index_shards(documents, longest), "word-shards")
+    shards = stored(index_shards(documents, longest), "word-shards", **SHARD_FILES)
     counts = stored(count_phrases(shards, longest, least), "phrases")
     totals = shards.groupBy("lang").agg(F.sum("n").alias("n"))
     longer = counts.where("size > 2").withColumn("words", F.split("phrase", " "))
