@@ -161,6 +161,28 @@ def test_counts_of_equal_keys_leave_a_task_once():
     assert [*zip(places.tolist(), sums.tolist())] == [(0, (7, 4)), (0, (9, 2)), (1, (7, 4))]
 
 
+def test_a_task_sends_each_phrase_once_and_compressed(spark, folder, monkeypatch):
+    shards = phrases.index_shards(spark.read.parquet(f"{folder[0]}/documents.parquet").repartition(8), 5).coalesce(1).cache()
+    sent, plain = [], type(shards).mapInArrow
+    monkeypatch.setattr(type(shards), "mapInArrow", lambda df, *args: sent.append(plain(df, *args)) or sent[-1])
+    found = sorted((row.lang, row.phrase, row.a) for row in phrases.count_phrases(shards, 5, 8).collect())
+    assert shards.count() > 16
+    listed = []
+    for row in sent[-1].collect():
+        table = phrases._listed(row.phrases, row.counts)
+        listed += [(row.lang, *pair) for pair in zip(table["phrase"].to_pylist(), table["a"].to_pylist())]
+    assert len({item[:2] for item in listed}) == len(listed)
+    assert sorted(item for item in listed if item[2] >= 8) == found
+
+
+def test_sorted_keys_take_few_bytes():
+    rng = np.random.default_rng(3)
+    records = np.empty(50_000, phrases._COUNT)
+    records["key"], records["count"] = np.sort(rng.choice(1 << phrases.KEY_BITS, 50_000, replace=False)), rng.geometric(0.7, 50_000)
+    payload = phrases._steps(records)
+    assert (phrases._records(payload) == records).all() and len(payload) < records.nbytes / 3
+
+
 def test_small_shards_count_the_same(spark, folder):
     documents = spark.read.parquet(f"{folder[0]}/documents.parquet")
     found = [sorted(map(tuple, phrases.count_phrases(phrases.index_shards(documents, 5, size), 5, 8).collect())) for size in (200, 10**6)]

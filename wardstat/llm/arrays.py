@@ -8,7 +8,7 @@ and bucket instead of one per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -131,17 +131,30 @@ class Words:
 PACKED = "bucket int, payload binary"
 
 
-def pack(buckets: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+def pack(buckets: np.ndarray, records: np.ndarray, encode: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> pa.RecordBatch:
     """One row per bucket with its records as bytes."""
     order = np.argsort(buckets, kind="stable")
     buckets, records = buckets[order], records[order]
     cuts, ends = runs_of(buckets)
     return pa.RecordBatch.from_arrays(
-        [pa.array(buckets[cuts], pa.int32()), pa.array([records[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())],
+        [pa.array(buckets[cuts], pa.int32()), pa.array([encode(records[a:b]) for a, b in zip(cuts, ends)], pa.binary())],
         ["bucket", "payload"],
     )
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Compress an array, first bytes of all values first, so that the zeros of small numbers lie together."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unsqueeze(payload: bytes, dtype: np.dtype | str) -> np.ndarray:
+    """The array that :func:`squeeze` compressed."""
+    count, width = int.from_bytes(payload[:8], "little"), np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(payload[8:], count * width, codec="zstd", asbytes=True), np.uint8)
+    return planes.reshape(width, count).T.copy().view(dtype).ravel()
+
+
 def unpack(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
     """All records of a task's packed rows."""
     parts = [np.frombuffer(x.as_buffer(), dtype) for batch in batches for x in batch.column("payload") if x.is_valid]

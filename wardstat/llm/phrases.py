@@ -10,6 +10,9 @@ the last word is frequent too. Counts of all shards are added up.
 Before a length is listed with its words, the shards agree on which phrases can be frequent: they
 add up counts by hash, and the frequent hashes come back as a filter of fixed size. The filter lets
 some rare phrases through but never drops a frequent one, and exact sums decide at the end.
+
+What the shards send each other is added up in each task first and travels sorted and compressed, so it
+stays far smaller than the texts.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
-from wardstat.llm.arrays import PACKED, SPACE, Words, bucket_count, exchange, mix, pack, runs_of, text_chunks
+from wardstat.llm.arrays import PACKED, SPACE, Words, bucket_count, exchange, mix, pack, runs_of, squeeze, text_chunks, unsqueeze
 from wardstat.llm.storage import stored
 
 #: Bytes that end a piece; no phrase reaches across them.
@@ -34,12 +37,18 @@ SHARD_WORDS = 1_500_000
 #: Counts of small shards that travel in the same rows.
 SENT_TOGETHER = 2_000_000
 
+#: Bytes of listed phrases that a task holds before it adds up equal ones, and sends them if over half is left.
+LISTED_BYTES = 64_000_000
+
 #: Lengths whose frequent phrases are filtered by hash before they are listed.
 FILTERED = 3
 
 #: Bits of a filter, which is all that is shared with every task.
 FILTER_BITS = 1 << 26
 
+#: Bits of a key within its bucket. Fewer make smaller steps between sorted keys, but let more rare phrases through.
+KEY_BITS = 28
+
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, 0x09, *BREAKS]] = True
 _BREAK = np.zeros(256, bool)
@@ -50,8 +59,11 @@ _COUNT = np.dtype([("key", "<u4"), ("count", "<u4")])
 #: ``words`` are joined by line ends, which no word has.
 SHARDS = "lang string, shard string, n bigint, words string, bwt binary"
 
+#: Counts of one language's phrases in one bucket: the phrases in order, joined by line ends, and their counts.
+LISTED = "bucket int, lang string, phrases binary, counts binary"
+
 #: One shard in each row group: tasks that read a file share it, and hold few shards at a time.
-SHARD_FILES = {"parquet.block.row.count.limit": "1"}
+SHARD_FILES = {"parquet.block.row.count.limit": "1", "compression": "zstd"}
 
 
 def _stable_order(values: np.ndarray) -> np.ndarray:
@@ -131,8 +143,8 @@ class Filter:
 
     @staticmethod
     def places(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-        """(bucket, 32-bit key) of each hash."""
-        return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), hashes.astype(np.uint32)
+        """(bucket, key of ``KEY_BITS`` bits) of each hash."""
+        return ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), hashes.astype(np.uint32) >> np.uint32(32 - KEY_BITS)
 
     @staticmethod
     def width(buckets: int) -> int:
@@ -142,7 +154,7 @@ class Filter:
     def has(self, hashes: np.ndarray) -> np.ndarray:
         bucket, key = self.places(hashes, self.buckets)
         width = self.width(self.buckets)
-        place = bucket * width + (key.astype(np.int64) * width >> 32)
+        place = bucket * width + (key.astype(np.int64) * width >> KEY_BITS)
         return (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
@@ -214,6 +226,20 @@ def _summed(places: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.nda
     return places[order[starts]], sums
 
 
+def _steps(records: np.ndarray) -> bytes:
+    """Compress the records of one bucket, which have ascending keys, as steps from key to key."""
+    steps = records.copy()
+    steps["key"][1:] -= records["key"][:-1]
+    return squeeze(steps)
+
+
+def _records(payload: bytes) -> np.ndarray:
+    """The records that :func:`_steps` compressed."""
+    records = unsqueeze(payload, _COUNT)
+    records["key"] = np.cumsum(records["key"], dtype=np.uint32)
+    return records
+
+
 def _frequent(shards: DataFrame, filters: list, least: int, buckets: int) -> Filter:
     """The filter of the next length: phrases whose hash has a high enough sum over all shards."""
     width = Filter.width(buckets)
@@ -230,25 +256,25 @@ def _frequent(shards: DataFrame, filters: list, least: int, buckets: int) -> Fil
             parts.append(records)
             del phrases  # before the next shard is opened
             if sum(map(len, parts)) >= SENT_TOGETHER:
-                yield pack(*_summed(np.concatenate(places), np.concatenate(parts)))
+                yield pack(*_summed(np.concatenate(places), np.concatenate(parts)), _steps)
                 places, parts = [], []
         if parts:
-            yield pack(*_summed(np.concatenate(places), np.concatenate(parts)))
+            yield pack(*_summed(np.concatenate(places), np.concatenate(parts)), _steps)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[np.ndarray]] = {}
+        parts: dict[int, list[bytes]] = {}
         for batch in batches:
-            for bucket, payload in zip(batch.column("bucket").to_pylist(), batch.column("payload")):
-                parts.setdefault(bucket, []).append(np.frombuffer(payload.as_buffer(), _COUNT))
+            for bucket, payload in zip(batch.column("bucket").to_pylist(), batch.column("payload").to_pylist()):
+                parts.setdefault(bucket, []).append(payload)
         for bucket in [*parts]:
-            records = np.concatenate(parts.pop(bucket))
+            records = np.concatenate([_records(payload) for payload in parts.pop(bucket)])
             records = records[np.argsort(records["key"])]
             starts, _ = runs_of(records["key"])
             if not len(starts):
                 continue
             sums = np.add.reduceat(records["count"].astype(np.int64), starts)
             flags = np.zeros(width, bool)
-            flags[records["key"][starts[sums >= least]].astype(np.int64) * width >> 32] = True
+            flags[records["key"][starts[sums >= least]].astype(np.int64) * width >> KEY_BITS] = True
             yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([np.packbits(flags, bitorder="little").tobytes()])], ["bucket", "payload"])
 
     bits = np.zeros(buckets * width // 8, np.uint8)
@@ -257,6 +283,29 @@ def _frequent(shards: DataFrame, filters: list, least: int, buckets: int) -> Fil
     return Filter(buckets, bits)
 
 
+def _added_up(parts: list[pa.Table], keys: list[str]) -> pa.Table:
+    """One row for equal ``keys`` with the sum of their counts ``a``."""
+    summed = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([("a", "sum")])
+    return summed.select([*keys, "a_sum"]).rename_columns([*keys, "a"])
+
+
+def _listing(lang: str, parts: list[pa.Table]) -> pa.RecordBatch:
+    """The phrases of one language, each once, as one row for each bucket."""
+    found = _added_up(parts, ["bucket", "phrase"]).sort_by([("bucket", "ascending"), ("phrase", "ascending")]).combine_chunks()
+    buckets, counts = found["bucket"].to_numpy(), found["a"].to_numpy()
+    starts, ends = runs_of(buckets)
+    lists = pa.ListArray.from_arrays(pa.array(np.r_[starts, len(found)], pa.int32()), found["phrase"].combine_chunks())
+    texts = [squeeze(np.frombuffer(text.as_buffer(), np.uint8)) for text in pc.binary_join(lists, "\n")]
+    columns = [pa.array(buckets[starts]), pa.array([lang] * len(starts), pa.string()), pa.array(texts, pa.binary())]
+    return pa.RecordBatch.from_arrays([*columns, pa.array([squeeze(counts[a:b]) for a, b in zip(starts, ends)], pa.binary())], ["bucket", "lang", "phrases", "counts"])
+
+
+def _listed(texts: bytes, counts: bytes) -> pa.Table:
+    """The phrases and counts of one row of :func:`_listing`."""
+    joined = pa.array([unsqueeze(texts, np.uint8).tobytes()], pa.binary()).cast(pa.string())
+    return pa.table({"phrase": pc.split_pattern(joined, "\n").values, "a": unsqueeze(counts, np.int64)})
+
+
 def count_phrases(shards: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` (its words) and ``a`` (its count) of all phrases of 1 to ``longest`` words that occur ``least`` times or more."""
     context, filters = shards.sparkSession.sparkContext, []
@@ -265,17 +314,36 @@ def count_phrases(shards: DataFrame, longest: int, least: int) -> DataFrame:
         filters.append(context.broadcast(_frequent(shards, filters, least, buckets)))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[str, list[pa.Table]] = {}
+        size_of = lambda: sum(part.nbytes for found in parts.values() for part in found)
         for lang, phrases in _opened(batches):
             for size in range(1, longest + 1):
                 phrases.extend(filters[size - 1].value if size <= len(filters) else None)
-                for start in range(0, len(phrases.counts), 100_000):
-                    some = np.arange(start, min(start + 100_000, len(phrases.counts)))
-                    columns = [pa.array([lang] * len(some), pa.string()), phrases.texts(some), pa.array(np.full(len(some), size, np.int32)), pa.array(phrases.counts[some])]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "a"])
+                bucket = Filter.places(phrases.hashes, buckets)[0].astype(np.int32)
+                for start in range(0, len(bucket), 100_000):
+                    some = np.arange(start, min(start + 100_000, len(bucket)))
+                    parts.setdefault(lang, []).append(pa.table({"bucket": bucket[some], "phrase": phrases.texts(some), "a": phrases.counts[some]}))
+                    if size_of() >= LISTED_BYTES:
+                        parts = {name: [_added_up(found, ["bucket", "phrase"])] for name, found in parts.items()}
+                        if size_of() >= LISTED_BYTES // 2:
+                            yield from (_listing(*item) for item in parts.items())
+                            parts = {}
             del phrases  # before the next shard is opened
-
-    found = shards.mapInArrow(listed, "lang string, phrase string, size int, a bigint")
-    return found.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+        yield from (_listing(*item) for item in parts.items())
+
+    def add(rows: pa.Table) -> pa.Table:
+        parts, most = [], SENT_TOGETHER
+        for texts, counts in zip(rows["phrases"].to_pylist(), rows["counts"].to_pylist()):
+            parts.append(_listed(texts, counts))
+            if sum(map(len, parts)) >= most:
+                parts = [_added_up(parts, ["phrase"])]
+                most = max(SENT_TOGETHER, 2 * len(parts[0]))
+        found = _added_up(parts, ["phrase"])
+        found = found.filter(pc.greater_equal(found["a"], least))
+        size = pc.add(pc.count_substring(found["phrase"], " "), 1).cast(pa.int32())
+        return pa.table({"lang": pa.array([rows["lang"][0].as_py()] * len(found), pa.string()), "phrase": found["phrase"], "size": size, "a": found["a"]})
+
+    return shards.mapInArrow(listed, LISTED).groupBy("bucket", "lang").applyInArrow(add, "lang string, phrase string, size int, a bigint")
 
 
 def collocations(documents: DataFrame, longest: int = 5, least: int = 100, most: int = 2000) -> DataFrame:
